@@ -83,7 +83,7 @@ def bind_parameters(conditions: Sequence[Condition], params: Mapping[str, Any])
             bound.append(c)
             continue
         value = params.get(m.group(1))
-        if value is None or value == "":
+        if value is None or (isinstance(value, str) and value == ""):
             continue
         bound.append(Condition(c.column, c.comparator, value))
     return bound

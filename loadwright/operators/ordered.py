@@ -33,14 +33,14 @@ def global_row_index(df: DataFrame, order_by: Sequence[Column | str], index_col:
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     ids = ranged.withColumn("__mid", F.monotonically_increasing_id())
     ids = ids.withColumn("__pid", F.shiftright(F.col("__mid"), _ROW_BITS)).withColumn(
-        "__ix", F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+        "__rix", F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )
-    sizes = ids.groupBy("__pid").agg((F.max("__ix") + 1).alias("__n"))
+    sizes = ids.groupBy("__pid").agg((F.max("__rix") + 1).alias("__n"))
     offsets = sizes.withColumn(
         "__off", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("__pid", "__off")
-    return ids.join(F.broadcast(offsets), "__pid").withColumn(index_col, F.col("__off") + F.col("__ix")).drop(
-        "__mid", "__pid", "__ix", "__off"
+    return ids.join(F.broadcast(offsets), "__pid").withColumn(index_col, F.col("__off") + F.col("__rix")).drop(
+        "__mid", "__pid", "__rix", "__off"
     )
 
 
@@ -129,3 +129,17 @@ def richest_record(df: DataFrame, by: Sequence[str], order_by: Sequence[Column],
         F.max(F.struct(F.col("__filled").alias("f"), (-F.col("__rank")).alias("r"), F.col(id_col).alias("id"))).alias("__b")
     )
     return best.select(*by, F.col("__b.id").alias(id_col), F.col("__b.f").cast("int").alias("filled"))
+
+
+def lower_median(df: DataFrame, by: str, value: str, tie: str) -> DataFrame:
+    """Per group, the exact lower median of ``value`` (the lower middle value for an even count).
+
+    Rows are placed in one distributed order (group, value, tie); the median's
+    position is the group's first position plus (n - 1) // 2. A large group is
+    spread over many range partitions instead of being sorted in one task.
+    """
+    indexed = global_row_index(df.select(by, value, tie), [by, value, tie], "__g")
+    bounds = indexed.groupBy(by).agg(F.min("__g").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    target = bounds.select(F.col(by).alias("__by"), (F.col("__first") + F.floor((F.col("__n") - 1) / 2)).alias("__at"))
+    picked = indexed.join(target, (indexed[by].eqNullSafe(target["__by"])) & (indexed["__g"] == target["__at"]), "inner")
+    return picked.select(by, value)
