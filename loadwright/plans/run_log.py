@@ -225,3 +225,161 @@ def top_error_messages(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("occurrences").desc(), F.col("message").asc())).cast("int")).select(
         "rank", "message", "occurrences", "steps", "flows", "last_seen"
     )
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables: what the reports above compute.
+_CLOCK_SQL = "TIMESTAMP '2026-07-01 00:00:00'"
+
+FLOW_RUN_SUMMARY_SQL = f"""
+SELECT flow_run_oid, flow_oid,
+  count(*) AS steps_started,
+  sum(success_flag + error_flag) AS steps_run,
+  sum(error_flag) AS errors, sum(step_disabled_flag) AS steps_disabled, sum(skipped_flag) AS steps_skipped,
+  sum(invalidated_flag) AS steps_invalidated,
+  count(*) FILTER (WHERE success_flag = 0 AND end_time IS NULL AND start_time + to_seconds(timeout_seconds) >= {_CLOCK_SQL}) AS running,
+  count(*) FILTER (WHERE success_flag = 0 AND end_time IS NULL AND start_time + to_seconds(timeout_seconds) < {_CLOCK_SQL}) AS timed_out,
+  sum(success_flag + step_disabled_flag + skipped_flag - invalidated_flag) = count(*) AS valid,
+  CASE WHEN sum(success_flag + step_disabled_flag + skipped_flag - invalidated_flag) = count(*) THEN coalesce(sum(result_count), 0) ELSE 0 END AS valid_rows,
+  min(start_time) AS start_time, max(end_time) AS end_time,
+  CAST(trunc(date_diff('microsecond', min(start_time), max(end_time)) / 1000000) AS BIGINT) AS duration_seconds,
+  max(error_message) AS error_message
+FROM step_runs GROUP BY flow_run_oid, flow_oid
+"""
+
+LATEST_FLOW_RUN_SQL = """
+SELECT flow_oid, max(flow_run_oid) AS flow_run_oid, start_time
+FROM (SELECT flow_oid, flow_run_oid, start_time, max(start_time) OVER (PARTITION BY flow_oid) AS m FROM step_runs)
+WHERE start_time = m GROUP BY flow_oid, start_time
+"""
+
+DAILY_RUN_STATS_SQL = f"""
+WITH runs AS (
+  SELECT flow_run_oid, flow_oid, min(start_time) AS s, max(end_time) AS e,
+         sum(success_flag + step_disabled_flag + skipped_flag) - sum(invalidated_flag) = count(*) AS valid,
+         sum(result_count) AS rows_sum
+  FROM step_runs GROUP BY flow_run_oid, flow_oid)
+SELECT CAST(s AS DATE) AS day,
+  count(*) FILTER (WHERE valid) AS valid_runs, count(*) FILTER (WHERE NOT valid) AS invalid_runs,
+  coalesce(sum(CASE WHEN valid THEN rows_sum ELSE 0 END), 0) AS valid_rows,
+  avg(trunc(date_diff('microsecond', s, e) / 1000000)) AS mean_duration_seconds
+FROM runs WHERE s >= {_CLOCK_SQL} - INTERVAL 30 DAY GROUP BY 1
+"""
+
+FLOW_OVERVIEW_SQL = """
+WITH latest AS (
+  SELECT flow_oid, max(flow_run_oid) AS latest_run_oid
+  FROM (SELECT flow_oid, flow_run_oid, start_time, max(start_time) OVER (PARTITION BY flow_oid) AS m FROM step_runs)
+  WHERE start_time = m GROUP BY flow_oid)
+SELECT f.oid AS flow_oid, f.alias, f.version,
+  (SELECT count(*) FROM flow_steps s WHERE s.flow_oid = f.oid) AS steps,
+  (SELECT count(*) FROM flow_steps s WHERE s.flow_oid = f.oid AND s.disabled = 1) AS disabled_steps,
+  (SELECT count(*) FROM service_routes r WHERE r.flow_oid = f.oid) AS routes,
+  l.latest_run_oid
+FROM flows f LEFT JOIN latest l ON l.flow_oid = f.oid
+"""
+
+INVALIDATE_RUNS_SQL = """
+WITH latest AS (
+  SELECT flow_oid, max(flow_run_oid) AS run
+  FROM (SELECT flow_oid, flow_run_oid, start_time, max(start_time) OVER (PARTITION BY flow_oid) AS m FROM step_runs)
+  WHERE start_time = m GROUP BY flow_oid)
+SELECT oid, CASE WHEN flow_run_oid IN (SELECT run FROM latest) THEN 1 ELSE invalidated_flag END AS invalidated_flag FROM step_runs
+"""
+
+REWIND_MARKS_AFTER_INVALIDATION_SQL = """
+WITH busiest AS (SELECT flow_oid FROM step_runs GROUP BY flow_oid ORDER BY count(*) DESC, flow_oid DESC LIMIT 1),
+runs AS (SELECT * FROM step_runs WHERE flow_oid = (SELECT flow_oid FROM busiest)),
+scope AS (SELECT flow_run_oid FROM runs GROUP BY flow_run_oid HAVING min(start_time) >= TIMESTAMP '2026-06-01 00:00:00'),
+changed AS (
+  SELECT *, CASE WHEN flow_run_oid IN (SELECT flow_run_oid FROM scope) THEN 1 ELSE invalidated_flag END AS inv,
+         (flow_run_oid IN (SELECT flow_run_oid FROM scope) AND invalidated_flag <> 1) AS newly FROM runs)
+SELECT step_oid,
+  arg_max(increment_value, (start_time, oid)) FILTER (WHERE success_flag = 1 AND inv = 0) AS mark,
+  count(*) FILTER (WHERE newly) AS invalidated_runs
+FROM changed GROUP BY step_oid
+"""
+
+LAST_GOOD_MARKS_SQL = """
+SELECT step_oid, oid AS run_oid, increment_value AS mark, start_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY step_oid ORDER BY start_time DESC, oid DESC) AS rn
+  FROM step_runs WHERE success_flag = 1 AND invalidated_flag = 0) WHERE rn = 1
+"""
+
+STALE_INCREMENTAL_STEPS_SQL = f"""
+WITH marks AS (
+  SELECT step_oid, increment_value FROM (
+    SELECT *, row_number() OVER (PARTITION BY step_oid ORDER BY start_time DESC, oid DESC) AS rn
+    FROM step_runs WHERE success_flag = 1 AND invalidated_flag = 0) WHERE rn = 1),
+inc AS (SELECT oid, flow_oid FROM flow_steps
+        WHERE json_valid(config_uxon) AND json_type(config_uxon::JSON, '$.incremental') = 'BOOLEAN'
+          AND json_extract(config_uxon::JSON, '$.incremental')::BOOLEAN)
+SELECT i.oid AS step_oid, i.flow_oid, TRY_CAST(m.increment_value AS TIMESTAMP) AS mark
+FROM inc i LEFT JOIN marks m ON m.step_oid = i.oid
+WHERE TRY_CAST(m.increment_value AS TIMESTAMP) IS NULL OR TRY_CAST(m.increment_value AS TIMESTAMP) < {_CLOCK_SQL} - INTERVAL 7 DAY
+"""
+
+STEP_DURATION_PROFILE_SQL = f"""
+WITH d AS (SELECT *, date_diff('microsecond', start_time, end_time) / 1000000.0 AS dur,
+                  success_flag = 0 AND end_time IS NULL AS open_, start_time + to_seconds(timeout_seconds) AS deadline FROM step_runs),
+ranked AS (SELECT step_oid, dur, row_number() OVER (PARTITION BY step_oid ORDER BY dur, oid) - 1 AS i, count(*) OVER (PARTITION BY step_oid) AS n
+           FROM d WHERE end_time IS NOT NULL),
+med AS (SELECT step_oid, dur AS median_seconds FROM ranked WHERE i = (n - 1) // 2)
+SELECT d.step_oid, count(*) AS runs, count(*) FILTER (WHERE error_flag = 1) AS errors,
+  count(*) FILTER (WHERE open_ AND deadline < {_CLOCK_SQL}) AS timed_out,
+  count(*) FILTER (WHERE open_ AND deadline >= {_CLOCK_SQL}) AS running,
+  avg(dur) AS mean_seconds, max(dur) AS max_seconds, any_value(med.median_seconds) AS median_seconds
+FROM d LEFT JOIN med ON med.step_oid = d.step_oid GROUP BY d.step_oid
+"""
+
+AGGREGATE_SQL = """
+SELECT flow_oid, count(*) AS runs, count(*) FILTER (WHERE error_flag = 1) AS errors, sum(result_count) AS rows_sum,
+  avg(result_count) AS rows_avg, min(start_time) AS first_start, max(end_time) AS last_end
+FROM step_runs GROUP BY flow_oid
+"""
+
+RELATED_COLUMNS_SQL = """
+SELECT r.oid, s.name AS step_name, f.alias AS flow_alias
+FROM step_runs r LEFT JOIN flow_steps s ON s.oid = r.step_oid LEFT JOIN flows f ON f.oid = s.flow_oid
+"""
+
+RELATED_AGGREGATES_SQL = """
+SELECT f.oid AS flow_oid,
+  (SELECT count(*) FROM flow_steps s WHERE s.flow_oid = f.oid) AS step_count,
+  (SELECT count(*) FROM step_runs r WHERE r.flow_oid = f.oid) AS step_runs,
+  (SELECT coalesce(sum(result_count), 0) FROM step_runs r WHERE r.flow_oid = f.oid) AS rows_processed
+FROM flows f
+"""
+
+DERIVE_COLUMNS_SQL = """
+SELECT oid, CAST(trunc(date_diff('microsecond', start_time, end_time) / 1000000) AS BIGINT) AS duration_seconds,
+  'pos ' || flow_run_pos || ': ' || CASE error_flag WHEN 1 THEN 'error' ELSE 'ok' END AS label
+FROM step_runs
+"""
+
+FILTER_ROWS_SQL = """
+SELECT oid, result_count FROM step_runs
+WHERE success_flag = 1 AND timeout_seconds IN (300, 600) AND increment_value IS NOT NULL AND result_count BETWEEN 10 AND 1000
+"""
+
+READ_TABLE_SQL = """
+SELECT oid, step_oid, start_time, error_message FROM step_runs
+WHERE error_flag = 1 AND start_time >= TIMESTAMP '2026-06-01 00:00:00' AND start_time < TIMESTAMP '2026-07-01 00:00:00'
+ORDER BY start_time, oid
+"""
+
+EVALUATE_RUN_VIEW_SQL = """
+SELECT count(*) AS view_rows FROM step_runs WHERE end_time IS NOT NULL
+"""
+
+INCREMENTAL_BY_QUERY_SQL = """
+SELECT oid, (SELECT max(modified_on) FROM step_runs) AS current_mark FROM step_runs
+WHERE modified_on > TIMESTAMP '2026-06-20 00:00:00' AND modified_on <= (SELECT max(modified_on) FROM step_runs)
+"""
+
+TOP_ERROR_MESSAGES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, message) AS INTEGER) AS rank, * FROM (
+  SELECT error_message AS message, count(*) AS occurrences, count(DISTINCT step_oid) AS steps, count(DISTINCT flow_oid) AS flows,
+         max(start_time) AS last_seen
+  FROM step_runs WHERE error_flag = 1 AND error_message IS NOT NULL GROUP BY error_message)
+ORDER BY occurrences DESC, message LIMIT 20
+"""
