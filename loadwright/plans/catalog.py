@@ -85,3 +85,49 @@ def merge_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     second = names(F.col("type") == "L").join(flows.select(F.col("oid").alias("flow_oid"), F.col("alias").alias("name")), "flow_oid", "inner")
     return merge(first, second.select("flow_oid", "name", "steps"), "flow_oid", ["steps"], ["name"]).select("flow_oid", "name", "steps")
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables.
+_ROLES = """
+WITH ends AS (
+  SELECT flow_oid, type, from_object_oid AS object_oid, 'read' AS e FROM flow_steps WHERE type <> 'G'
+  UNION ALL SELECT flow_oid, type, to_object_oid, 'write' FROM flow_steps WHERE type <> 'G'),
+roles AS (
+  SELECT flow_oid, object_oid,
+    CASE WHEN bool_or(type = 'E' AND e = 'read') THEN 'E'
+         WHEN bool_or(type = 'L' AND e = 'write') THEN 'L'
+         WHEN bool_or(type = 'T' AND e = 'read') AND NOT bool_or(e = 'write') THEN 'L'
+         ELSE 'T' END AS role
+  FROM ends WHERE object_oid IS NOT NULL GROUP BY 1, 2),
+leveled AS (SELECT *, CAST(CASE role WHEN 'E' THEN 1 WHEN 'L' THEN 3 ELSE 2 END AS INTEGER) AS level FROM roles)
+"""
+
+OBJECT_ROLES_SQL = _ROLES + "SELECT flow_oid, object_oid, role, level FROM leveled"
+
+LINEAGE_EDGES_SQL = _ROLES + """,
+steps AS (
+  SELECT s.oid, s.flow_oid, s.from_object_oid, s.to_object_oid, a.level AS sl, b.level AS tl
+  FROM flow_steps s LEFT JOIN leveled a ON a.flow_oid = s.flow_oid AND a.object_oid = s.from_object_oid
+  LEFT JOIN leveled b ON b.flow_oid = s.flow_oid AND b.object_oid = s.to_object_oid WHERE s.type <> 'G'),
+bounds AS (SELECT flow_oid, min(level) AS lo, max(level) AS hi FROM leveled GROUP BY 1),
+svc AS (SELECT r.oid, r.flow_oid, w.flow_direction FROM service_routes r JOIN web_services w ON w.oid = r.webservice_oid)
+SELECT DISTINCT * FROM (
+  SELECT flow_oid, 'object' AS source_type, from_object_oid AS source_oid, 'object' AS target_type, to_object_oid AS target_oid,
+         sl AS source_level, tl AS target_level, oid AS step_oid FROM steps WHERE sl IS NOT NULL AND tl IS NOT NULL
+  UNION ALL
+  SELECT s.flow_oid, 'object', s.to_object_oid, 'route', v.oid, b.hi, b.hi + 1, NULL
+  FROM steps s JOIN bounds b ON b.flow_oid = s.flow_oid JOIN svc v ON v.flow_oid = s.flow_oid AND v.flow_direction = 'OUT' WHERE s.tl = b.hi
+  UNION ALL
+  SELECT s.flow_oid, 'route', v.oid, 'object', s.from_object_oid, b.lo - 1, b.lo, NULL
+  FROM steps s JOIN bounds b ON b.flow_oid = s.flow_oid JOIN svc v ON v.flow_oid = s.flow_oid AND v.flow_direction = 'IN' WHERE s.sl = b.lo
+  UNION ALL
+  SELECT s.flow_oid, 'upload', f.oid, 'object', s.from_object_oid, b.lo - 1, b.lo, NULL
+  FROM steps s JOIN bounds b ON b.flow_oid = s.flow_oid JOIN file_flows f ON f.flow_oid = s.flow_oid WHERE s.sl = b.lo)
+"""
+
+AGGREGATE_LIST_SQL = """
+SELECT w.oid AS webservice_oid,
+  (SELECT string_agg(DISTINCT route, ', ' ORDER BY route) FROM service_routes r WHERE r.webservice_oid = w.oid AND route IS NOT NULL) AS routes,
+  (SELECT count(*) FROM service_routes r WHERE r.webservice_oid = w.oid) AS route_count
+FROM web_services w
+"""

@@ -64,3 +64,59 @@ def note_counter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = notes.join(runs, notes["step_run_oid"] == runs["__run"], "inner")
     sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c.removeprefix("count_")) for c in COUNTERS]
     return joined.groupBy("flow_oid", month_start(F.col("created_on")).alias("month")).agg(F.count(F.lit(1)).alias("notes"), *sums)
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables.
+_DISTINCT_NOTES = "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY oid) AS __rn FROM step_notes) WHERE __rn = 1)"
+
+GROUP_ERRORS_SQL = f"""
+WITH e AS (SELECT * FROM {_DISTINCT_NOTES} WHERE message_type = 'error'),
+t AS (SELECT step_run_oid, count(*) AS n FROM e GROUP BY step_run_oid)
+SELECT e.step_run_oid, e.message, 1 AS occurrences, false AS grouped
+FROM e JOIN t ON t.step_run_oid IS NOT DISTINCT FROM e.step_run_oid WHERE t.n <= 5
+UNION ALL
+SELECT e.step_run_oid, e.message, count(*) AS occurrences, true AS grouped
+FROM e JOIN t ON t.step_run_oid IS NOT DISTINCT FROM e.step_run_oid WHERE t.n > 5 GROUP BY e.step_run_oid, e.message
+"""
+
+LATEST_NOTES_SQL = f"""
+SELECT flow_run_oid, note_oid, rank FROM (
+  SELECT flow_run_oid, oid AS note_oid,
+         CAST(row_number() OVER (PARTITION BY flow_run_oid ORDER BY created_on DESC, oid DESC) AS INTEGER) AS rank
+  FROM {_DISTINCT_NOTES}) WHERE rank <= 500
+"""
+
+STITCHED_RECORD_SQL = """
+SELECT step_run_oid,
+  arg_max(message_code, (created_on, oid)) FILTER (WHERE message_code IS NOT NULL) AS message_code,
+  arg_max(context_data, (created_on, oid)) FILTER (WHERE context_data IS NOT NULL) AS context_data,
+  arg_max(count_reads, (created_on, oid)) FILTER (WHERE count_reads IS NOT NULL) AS count_reads
+FROM step_notes GROUP BY step_run_oid
+"""
+
+TRANSPOSE_COLUMNS_SQL = """
+SELECT note_oid, counter, value FROM (
+  SELECT oid AS note_oid, 'reads' AS counter, count_reads AS value FROM step_notes
+  UNION ALL SELECT oid, 'writes', count_writes FROM step_notes
+  UNION ALL SELECT oid, 'creates', count_creates FROM step_notes
+  UNION ALL SELECT oid, 'updates', count_updates FROM step_notes
+  UNION ALL SELECT oid, 'deletes', count_deletes FROM step_notes
+  UNION ALL SELECT oid, 'errors', count_errors FROM step_notes
+  UNION ALL SELECT oid, 'warnings', count_warnings FROM step_notes) WHERE value IS NOT NULL
+"""
+
+NOTE_COUNTER_TOTALS_SQL = f"""
+SELECT r.flow_oid, CAST(date_trunc('month', n.created_on) AS DATE) AS month, count(*) AS notes,
+  coalesce(sum(count_reads), 0) AS reads, coalesce(sum(count_writes), 0) AS writes, coalesce(sum(count_creates), 0) AS creates,
+  coalesce(sum(count_updates), 0) AS updates, coalesce(sum(count_deletes), 0) AS deletes, coalesce(sum(count_errors), 0) AS errors,
+  coalesce(sum(count_warnings), 0) AS warnings
+FROM {_DISTINCT_NOTES} n JOIN step_runs r ON r.oid = n.step_run_oid GROUP BY 1, 2
+"""
+
+AFFECTED_ROWS_SQL = f"""
+SELECT oid AS note_oid,
+  CAST(least(coalesce(json_array_length(context_data::JSON, '$.rows'), 0), 10) AS INTEGER) AS sample_size,
+  coalesce(list_sort(list_distinct(list_filter(
+     list_transform(CAST(json_extract(context_data::JSON, '$.row_numbers[*]') AS JSON[]), lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL))), []) AS row_numbers
+FROM {_DISTINCT_NOTES} WHERE message_type IN ('error', 'warning') AND json_valid(context_data)
+"""

@@ -21,8 +21,8 @@ from loadwright.sources.jdbc import write_jdbc_batches
 from loadwright.sources.tables import table
 
 ORDER_CHECKS = [
-    Check("negative_total", F.col("total") < 0, stop_on_check_failed=True),
-    Check("no_supplier", F.col("supplier_uid").isNull()),
+    Check("negative_total", "total < 0", stop_on_check_failed=True),
+    Check("no_supplier", "supplier_uid IS NULL"),
 ]
 
 
@@ -182,3 +182,75 @@ def write_orders_jdbc(spark: SparkSession, tables_dir: str, url: str | None = No
     back = spark.read.format("jdbc").option("url", url).option("dbtable", table_name).option("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver").option("preferTimestampNTZ", "true").load()
     lower = {c.lower(): c for c in back.columns}
     return back.select(*[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in src.schema.fields])
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables.
+CHECK_MARK_SQL = """
+SELECT number, NOT (coalesce(total < 0, false) OR supplier_uid IS NULL) AS is_valid,
+  list_filter([CASE WHEN total < 0 THEN 'negative_total' END, CASE WHEN supplier_uid IS NULL THEN 'no_supplier' END], lambda x: x IS NOT NULL) AS failed_checks
+FROM order_target
+"""
+
+CHECK_REMOVE_SQL = """
+SELECT number, removed_by IS NULL AS kept, removed_by FROM (
+  SELECT number, CASE WHEN total < 0 THEN 'negative_total' WHEN supplier_uid IS NULL THEN 'no_supplier' END AS removed_by FROM order_target)
+"""
+
+CHECK_REPORT_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE total < 0) AS neg,
+                  count(*) FILTER (WHERE NOT coalesce(total < 0, false) AND supplier_uid IS NULL) AS nos,
+                  count(*) FILTER (WHERE NOT coalesce(total < 0, false) AND supplier_uid IS NOT NULL) AS kept FROM order_target)
+SELECT 'negative_total' AS check_name, neg AS failures, (neg > 0 OR kept = 0) AS stop FROM c
+UNION ALL SELECT 'no_supplier', nos, (neg > 0 OR kept = 0) FROM c
+"""
+
+RUN_SQL_CHECKS_SQL = """
+WITH m AS (
+  SELECT 'no_supplier' AS check_name, number FROM order_target WHERE supplier_uid IS NULL
+  UNION ALL SELECT 'no_total', number FROM order_target WHERE total IS NULL
+  UNION ALL SELECT 'negative_total', number FROM order_target WHERE total < 0)
+SELECT check_name, number, 'Order ' || number || ' failed ' || check_name AS message, (SELECT count(*) > 0 FROM m) AS stop_flow FROM m
+"""
+
+LOOKUP_SCALAR_SQL = """
+SELECT number, (SELECT min(uid) FROM partners WHERE partner_no = 'K-100000') AS default_partner_uid FROM order_target
+"""
+
+PAGINATE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY modified_on DESC, order_uid) AS INTEGER) AS row_no, order_uid, number, modified_on FROM (
+  SELECT * FROM order_target ORDER BY modified_on DESC, order_uid LIMIT 50 OFFSET 100)
+"""
+
+SET_ADDITIONAL_COLUMNS_SQL = """
+SELECT number, 'EUR' AS currency, upper(status) AS status, coalesce(number, '') || '/' || coalesce(status, '') AS label FROM order_target
+"""
+
+STAMP_RUN_IDS_SQL = """
+SELECT number, 'run-A' AS flow_run_oid, 'step-A' AS step_run_oid FROM order_target WHERE modified_on >= TIMESTAMP '2026-06-01 00:00:00'
+"""
+
+SQL_TRANSFORM_SQL = """
+SELECT o.number, p.partner_no, 'run-B' AS run_id FROM order_target o JOIN partners p ON p.uid = o.supplier_uid
+WHERE o.modified_on >= TIMESTAMP '2026-05-01 00:00:00'
+"""
+
+INCREMENTAL_ORDER_TRANSFER_SQL = """
+SELECT *, TIMESTAMP '2026-06-30 23:00:00' AS next_mark FROM order_target WHERE modified_on >= TIMESTAMP '2026-06-01 00:00:00'
+"""
+
+INCREMENTAL_CATCH_UP_SQL = """
+WITH runs AS (
+  SELECT TIMESTAMP '2026-06-02 00:00:00' + to_days(CAST(k AS INTEGER)) AS run_time,
+         CASE WHEN k = 0 THEN TIMESTAMP '2026-06-01 00:00:00' ELSE TIMESTAMP '2026-06-02 00:00:00' + to_days(CAST(k - 1 AS INTEGER)) - INTERVAL 60 MINUTE END AS mark
+  FROM range(0, 30) t(k))
+SELECT o.order_uid, CAST(count(*) AS INTEGER) AS reads, CAST(min(r.run_time) AS DATE) AS first_run
+FROM order_target o JOIN runs r ON o.modified_on >= r.mark AND o.modified_on < r.run_time GROUP BY o.order_uid
+"""
+
+WRITE_ORDERS_JDBC_SQL = "SELECT * FROM order_target"
+
+JSON_EXPORT_RECORD_SQL = """
+SELECT o.number, json_object('Number', o.number, 'Date', strftime(o.order_date, '%Y-%m-%d'), 'Supplier', p.name,
+  'Total', o.total, 'Open', coalesce(o.status = 'open', false))::VARCHAR AS record
+FROM order_target o LEFT JOIN partners p ON p.uid = o.supplier_uid
+"""

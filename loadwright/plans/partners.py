@@ -59,3 +59,46 @@ def render_insert_statements(spark: SparkSession, tables_dir: str, rows_per_quer
         ["uid"],
         rows_per_query,
     )
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables.
+MAP_COLUMNS_SQL = "SELECT uid AS PARTNER_UID, partner_no AS NO, upper(name) AS NAME, 'partners' AS SOURCE FROM partners"
+
+FILL_BASE_COLUMNS_SQL = """
+WITH b AS (SELECT country AS c, count(*) FILTER (WHERE country IS NOT NULL AND country <> '') AS fc,
+                  count(*) FILTER (WHERE vat_id IS NOT NULL AND vat_id <> '') AS fv FROM partners GROUP BY country)
+SELECT p.uid, CASE WHEN b.fc = 0 THEN 'Unknown' ELSE p.country END AS country,
+       CASE WHEN b.fv = 0 THEN 'none' ELSE p.vat_id END AS vat_id, 'EU' AS region
+FROM partners p JOIN b ON b.c IS NOT DISTINCT FROM p.country
+"""
+
+NORMALIZE_EMPTY_SQL = """
+SELECT uid, 'as_null' AS mode, CASE WHEN city IS NULL OR city IN ('', '#NULL#') THEN NULL ELSE city END AS city,
+       CASE WHEN vat_id IS NULL OR vat_id IN ('', '#NULL#') THEN NULL ELSE vat_id END AS vat_id FROM partners
+UNION ALL
+SELECT uid, 'as_string', CASE WHEN city IS NULL OR city IN ('', '#NULL#') THEN '' ELSE city END,
+       CASE WHEN vat_id IS NULL OR vat_id IN ('', '#NULL#') THEN '' ELSE vat_id END FROM partners
+UNION ALL
+SELECT uid, 'as_is', CASE WHEN city = '#NULL#' THEN NULL ELSE city END, CASE WHEN vat_id = '#NULL#' THEN NULL ELSE vat_id END FROM partners
+"""
+
+MASK_VALUES_SQL = r"""
+SELECT uid,
+  regexp_replace(regexp_replace(regexp_replace(name, '\p{Lu}', 'X', 'g'), '\p{Ll}', 'x', 'g'), '\p{Nd}', 'n', 'g') AS name_masked,
+  regexp_replace(regexp_replace(regexp_replace(vat_id, '\p{Lu}', 'X', 'g'), '\p{Ll}', 'x', 'g'), '\p{Nd}', 'n', 'g') AS vat_masked
+FROM partners
+"""
+
+RENDER_INSERT_STATEMENTS_SQL = """
+WITH r AS (
+  SELECT uid, (row_number() OVER (ORDER BY uid) - 1) AS i,
+    '(' || concat_ws(', ',
+      CASE WHEN uid IS NULL OR uid = '' THEN 'NULL' ELSE '''' || replace(uid, '''', '''''') || '''' END,
+      CASE WHEN partner_no IS NULL OR partner_no = '' THEN 'NULL' ELSE '''' || replace(partner_no, '''', '''''') || '''' END,
+      CASE WHEN name IS NULL OR name = '' THEN 'NULL' ELSE '''' || replace(name, '''', '''''') || '''' END,
+      CASE WHEN country IS NULL OR country = '' THEN 'NULL' ELSE '''' || replace(country, '''', '''''') || '''' END) || ')' AS v
+  FROM partners)
+SELECT CAST(i // 500 AS INTEGER) AS batch_no, CAST(count(*) AS INTEGER) AS row_count,
+  'INSERT INTO partner (uid, partner_no, name, country) VALUES ' || string_agg(v, ', ' ORDER BY i) || ';' AS statement
+FROM r GROUP BY 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loadwright.plans import run_log
+from loadwright.plans import catalog, notes, order_table, partners, request_log, run_log
 from tests.oracle import compare, duck
 
 CASES = {
@@ -31,6 +31,46 @@ CASES = {
 ORDERED = {"read_table", "top_error_messages"}
 
 
+CASES.update({
+    "group_errors": (notes.group_errors, notes.GROUP_ERRORS_SQL),
+    "latest_notes": (notes.latest_notes, notes.LATEST_NOTES_SQL),
+    "stitched_record": (notes.stitched_record, notes.STITCHED_RECORD_SQL),
+    "transpose_columns": (notes.transpose_columns, notes.TRANSPOSE_COLUMNS_SQL),
+    "note_counter_totals": (notes.note_counter_totals, notes.NOTE_COUNTER_TOTALS_SQL),
+    "affected_rows": (notes.affected_rows, notes.AFFECTED_ROWS_SQL),
+    "check_mark": (order_table.check_mark, order_table.CHECK_MARK_SQL),
+    "check_remove": (order_table.check_remove, order_table.CHECK_REMOVE_SQL),
+    "check_report": (order_table.check_report, order_table.CHECK_REPORT_SQL),
+    "run_sql_checks": (order_table.run_sql_checks, order_table.RUN_SQL_CHECKS_SQL),
+    "lookup_scalar": (order_table.lookup_scalar, order_table.LOOKUP_SCALAR_SQL),
+    "paginate": (order_table.paginate, order_table.PAGINATE_SQL),
+    "set_additional_columns": (order_table.set_additional_columns, order_table.SET_ADDITIONAL_COLUMNS_SQL),
+    "stamp_run_ids": (order_table.stamp_run_ids, order_table.STAMP_RUN_IDS_SQL),
+    "sql_transform": (order_table.sql_transform, order_table.SQL_TRANSFORM_SQL),
+    "incremental_order_transfer": (order_table.incremental_order_transfer, order_table.INCREMENTAL_ORDER_TRANSFER_SQL),
+    "incremental_catch_up": (order_table.incremental_catch_up, order_table.INCREMENTAL_CATCH_UP_SQL),
+    "write_orders_jdbc": (order_table.write_orders_jdbc, order_table.WRITE_ORDERS_JDBC_SQL),
+    "map_columns": (partners.map_columns, partners.MAP_COLUMNS_SQL),
+    "fill_base_columns": (partners.fill_base_columns, partners.FILL_BASE_COLUMNS_SQL),
+    "normalize_empty": (partners.normalize_empty, partners.NORMALIZE_EMPTY_SQL),
+    "mask_values": (partners.mask_values, partners.MASK_VALUES_SQL),
+    "render_insert_statements": (partners.render_insert_statements, partners.RENDER_INSERT_STATEMENTS_SQL),
+    "daily_request_health": (request_log.daily_request_health, request_log.DAILY_REQUEST_HEALTH_SQL),
+    "payload_shape_profile": (request_log.payload_shape_profile, request_log.PAYLOAD_SHAPE_PROFILE_SQL),
+    "purge_request_log": (request_log.purge_request_log, request_log.PURGE_REQUEST_LOG_SQL),
+    "purge_request_log_batch": (request_log.purge_request_log_batch, request_log.PURGE_REQUEST_LOG_BATCH_SQL),
+    "incremental_by_time": (request_log.incremental_by_time, request_log.INCREMENTAL_BY_TIME_SQL),
+    "filter_by_parameters": (request_log.filter_by_parameters, request_log.FILTER_BY_PARAMETERS_SQL),
+    "richest_record": (request_log.richest_record, request_log.RICHEST_RECORD_SQL),
+    "route_examples": (request_log.route_examples, request_log.ROUTE_EXAMPLES_SQL),
+    "request_to_run_latency": (request_log.request_to_run_latency, request_log.REQUEST_TO_RUN_LATENCY_SQL),
+    "route_requests_to_flows": (request_log.route_requests_to_flows, request_log.ROUTE_REQUESTS_TO_FLOWS_SQL),
+    "object_roles": (catalog.object_roles, catalog.OBJECT_ROLES_SQL),
+    "lineage_edges": (catalog.lineage_edges, catalog.LINEAGE_EDGES_SQL),
+    "aggregate_list": (catalog.aggregate_list, catalog.AGGREGATE_LIST_SQL),
+})
+
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
