@@ -234,13 +234,13 @@ def cast_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_complex(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines as a delimited list of materials and CustomAttributes as JSON text."""
+    """Lines as a delimited list of materials and CustomAttributes as JSON text (keys in their original order)."""
     lines = F.try_variant_get(F.col("f.Lines"), "$", "array<variant>")
     materials = F.array_join(F.transform(lines, lambda x: F.try_variant_get(x, "$.Material", "string")), ",")
     attrs = F.col("f.CustomAttributes")
     return _all_records(spark, tables_dir, [
         "request_oid", "position", materials.alias("materials"),
-        F.when(J.filled(attrs), F.to_json(attrs)).alias("attributes"),
+        F.when(J.filled(attrs), F.col("t.CustomAttributes")).alias("attributes"),
     ])
 
 
@@ -353,3 +353,175 @@ def insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = _number_status_source(spark, tables_dir).where(F.col("number").isNotNull())
     out = insert_ignore_op(src, _order_status_target(spark, tables_dir), ["number"], ["__t", "__r", "__p"])
     return out.select("number", "status", "note")
+
+
+# Reference SQL (DuckDB dialect) over views named like the tables.
+_ALL = R.ORDER_RECORDS_SQL.replace("{requests}", "web_requests")
+_ORDERS = R.ORDER_RECORDS_SQL.replace("{requests}", R.ORDER_ROUTE_REQUESTS_SQL)
+_IMPORTABLE = R.ORDER_RECORDS_SQL.replace("{requests}", f"(SELECT * FROM {R.ORDER_ROUTE_REQUESTS_SQL} WHERE status <> 90)")
+_CANDIDATES = "(SELECT partner_no, count(*) AS n, min(uid) AS uid, arg_min(country, uid) AS country FROM partners GROUP BY partner_no)"
+_TOTAL_OK = "(total_kind IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'VARCHAR') AND coalesce(TRY_CAST(total_text AS DOUBLE) >= 0, false))"
+
+PAYLOAD_RECORDS_SQL = _ALL + """
+SELECT request_oid, position, rec->>'Number' AS Number, rec->>'Date' AS Date, rec->>'SupplierNo' AS SupplierNo,
+  rec->>'Country' AS Country, rec->>'Status' AS Status, rec->>'Total' AS Total, rec->>'Currency' AS Currency,
+  json_exists(rec, '$.Number') AS has_number
+FROM records
+"""
+
+LOOKUP_REPLACE_SQL = _ALL + f"""
+SELECT r.request_oid, r.position, CASE WHEN c.n = 1 THEN c.uid END AS supplier_uid, coalesce(c.n > 1, false) AS ambiguous
+FROM records r LEFT JOIN {_CANDIDATES} c ON c.partner_no = r.supplier_no
+"""
+
+LOOKUP_ADD_SQL = _ALL + f"""
+SELECT r.request_oid, r.position, r.supplier_no, CASE WHEN c.n = 1 THEN c.uid END AS supplier_uid
+FROM records r LEFT JOIN {_CANDIDATES} c ON c.partner_no = r.supplier_no
+"""
+
+DUPLICATE_KEYS_SQL = _ALL + """
+SELECT request_oid, position, number, occurrences FROM (
+  SELECT request_oid, position, number, count(*) OVER (PARTITION BY number) AS occurrences FROM records WHERE number IS NOT NULL)
+WHERE occurrences > 1
+"""
+
+GENERATE_IDS_SQL = _ALL + """
+SELECT request_oid, position, number, md5('order|' || number) AS record_id FROM records WHERE coalesce(number, '') <> ''
+"""
+
+SUPPLIER_LOOKUP_MISSES_SQL = _ALL + """
+SELECT supplier_no, count(*) AS records, count(DISTINCT request_oid) AS requests,
+  upper(trim(supplier_no)) IN (SELECT upper(trim(partner_no)) FROM partners) AS fixable
+FROM records WHERE supplier_no IS NOT NULL AND supplier_no NOT IN (SELECT partner_no FROM partners) GROUP BY supplier_no
+"""
+
+REPLAY_FAILED_REQUESTS_SQL = R.ORDER_RECORDS_SQL.replace("{requests}", f"(SELECT * FROM {R.ORDER_ROUTE_REQUESTS_SQL} WHERE status = 70)") + """
+SELECT request_oid, position, number, 'replay-2026-07-01' AS run_id FROM records
+"""
+
+ORDER_PAYLOAD_REJECTS_SQL = _IMPORTABLE + f"""
+SELECT request_oid, position, number, reasons FROM (
+  SELECT r.request_oid, r.position, r.number,
+    list_filter([CASE WHEN number_missing THEN 'number' END, CASE WHEN NOT date_ok THEN 'date' END,
+                 CASE WHEN NOT {_TOTAL_OK} THEN 'total' END, CASE WHEN c.n > 1 THEN 'supplier' END], lambda x: x IS NOT NULL) AS reasons
+  FROM records r LEFT JOIN {_CANDIDATES} c ON c.partner_no = r.supplier_no)
+WHERE len(reasons) > 0
+"""
+
+ORDER_IMPORT_OUTCOMES_SQL = _IMPORTABLE + f"""
+SELECT CASE WHEN c.n = 1 THEN c.country END AS country,
+  count(*) FILTER (WHERE NOT (number_missing OR NOT date_ok) AND r.number NOT IN (SELECT number FROM order_target)) AS created,
+  count(*) FILTER (WHERE NOT (number_missing OR NOT date_ok) AND r.number IN (SELECT number FROM order_target)) AS updated,
+  count(*) FILTER (WHERE number_missing OR NOT date_ok) AS rejected
+FROM records r LEFT JOIN {_CANDIDATES} c ON c.partner_no = r.supplier_no GROUP BY 1
+"""
+
+LOAD_COUNTERS_SQL = _ORDERS + """
+SELECT request_oid, count(*) AS reads,
+  count(*) FILTER (WHERE NOT (number_missing OR NOT date_ok) AND number NOT IN (SELECT number FROM order_target)) AS creates,
+  count(*) FILTER (WHERE NOT (number_missing OR NOT date_ok) AND number IN (SELECT number FROM order_target)) AS updates,
+  count(*) FILTER (WHERE NOT (number_missing OR NOT date_ok)) AS writes, 0 AS deletes,
+  count(*) FILTER (WHERE number_missing OR NOT date_ok) AS errors
+FROM records GROUP BY request_oid
+"""
+
+IMPORT_ORDER_PAYLOADS_SQL = _IMPORTABLE + f""",
+accepted AS (
+  SELECT r.*, CASE WHEN c.n = 1 THEN c.uid END AS supplier_uid FROM records r LEFT JOIN {_CANDIDATES} c ON c.partner_no = r.supplier_no
+  WHERE NOT number_missing AND date_ok AND {_TOTAL_OK} AND coalesce(c.n, 0) <= 1),
+last AS (
+  SELECT number, arg_max(struct_pack(d := CAST(strptime(date_text, '%d.%m.%Y') AS DATE), s := supplier_uid, st := status,
+                                     t := TRY_CAST(total_text AS DECIMAL(14,2)), c := currency), (created_on, request_oid, position)) AS v
+  FROM accepted GROUP BY number)
+SELECT coalesce(o.order_uid, CASE WHEN o.number IS NULL THEN
+         substr(md5('order|' || l.number), 1, 8) || '-' || substr(md5('order|' || l.number), 9, 4) || '-' || substr(md5('order|' || l.number), 13, 4)
+         || '-' || substr(md5('order|' || l.number), 17, 4) || '-' || substr(md5('order|' || l.number), 21, 12) END) AS order_uid,
+  coalesce(o.number, l.number) AS number,
+  CASE WHEN l.number IS NOT NULL THEN l.v.d ELSE o.order_date END AS order_date,
+  CASE WHEN l.number IS NOT NULL THEN l.v.s ELSE o.supplier_uid END AS supplier_uid,
+  CASE WHEN l.number IS NOT NULL THEN l.v.st ELSE o.status END AS status,
+  CASE WHEN l.number IS NOT NULL THEN l.v.t ELSE o.total END AS total,
+  CASE WHEN l.number IS NOT NULL THEN l.v.c ELSE o.currency END AS currency,
+  o.note,
+  CASE WHEN l.number IS NOT NULL THEN 'import-2026-07-01' ELSE o.flow_run_oid END AS flow_run_oid,
+  CASE WHEN l.number IS NOT NULL THEN TIMESTAMP '2026-07-01 00:00:00' ELSE o.modified_on END AS modified_on
+FROM order_target o FULL OUTER JOIN last l ON l.number = o.number
+"""
+
+_SOURCE = _ALL + """,
+src AS (SELECT number, status, row_number() OVER (ORDER BY created_on, request_oid, position) AS seq FROM records)
+"""
+
+INSERT_OR_UPDATE_SQL = _SOURCE + """,
+last AS (SELECT number, arg_max(status, seq) AS status FROM src WHERE number IS NOT NULL GROUP BY number)
+SELECT coalesce(o.number, l.number) AS number, CASE WHEN l.number IS NOT NULL THEN l.status ELSE o.status END AS status, o.note
+FROM (SELECT number, status, note FROM order_target) o FULL OUTER JOIN last l ON l.number = o.number
+UNION ALL SELECT number, status, NULL FROM src WHERE number IS NULL
+"""
+
+REPLACE_ROWS_SQL = _SOURCE + """,
+last AS (SELECT number, arg_max(status, seq) AS status FROM src WHERE number IS NOT NULL GROUP BY number)
+SELECT number, status, note FROM order_target WHERE number NOT IN (SELECT number FROM last)
+UNION ALL SELECT number, status, NULL FROM last
+"""
+
+INSERT_IGNORE_SQL = _SOURCE + """,
+first AS (SELECT number, arg_min(status, seq) AS status FROM src WHERE number IS NOT NULL GROUP BY number)
+SELECT number, status, note FROM order_target
+UNION ALL SELECT number, status, NULL FROM first WHERE number NOT IN (SELECT number FROM order_target)
+"""
+
+_DOT_NUMBER = r"regexp_full_match(rec->>'Total', '\s*[+-]?([0-9]+\.[0-9]*|\.[0-9]+)\s*')"
+
+CAST_TO_SCHEMA_SQL = _ALL + f""",
+c AS (
+  SELECT request_oid, position, number,
+    CASE WHEN date_ok THEN CAST(strptime(date_text, '%d.%m.%Y') AS DATE) END AS order_date,
+    CASE WHEN json_type(rec, '$.Total') IN ('DOUBLE', 'UBIGINT', 'BIGINT') OR (json_type(rec, '$.Total') = 'VARCHAR' AND {_DOT_NUMBER})
+         THEN TRY_CAST(rec->>'Total' AS DOUBLE) END AS total,
+    rec FROM records)
+SELECT request_oid, position, number, order_date, total,
+  list_filter([
+    CASE WHEN json_type(rec, '$.Date') NOT IN ('NULL') AND rec->>'Date' <> '' AND order_date IS NULL THEN 'Date' END,
+    CASE WHEN json_type(rec, '$.Total') NOT IN ('NULL') AND rec->>'Total' <> '' AND total IS NULL THEN 'Total' END,
+    CASE WHEN json_type(rec, '$.Lines') NOT IN ('NULL', 'ARRAY') AND coalesce(rec->>'Lines', 'x') <> '' THEN 'Lines' END], lambda x: x IS NOT NULL) AS errors
+FROM c
+"""
+
+QUARANTINE_INVALID_SQL = _ALL + f"""
+SELECT request_oid, position, len(reasons) > 0 AS quarantined, reasons FROM (
+  SELECT request_oid, position, list_filter([
+    CASE WHEN json_type(rec, '$.Date') <> 'NULL' AND rec->>'Date' <> '' AND NOT date_ok THEN 'date' END,
+    CASE WHEN json_type(rec, '$.Total') <> 'NULL' AND NOT (json_type(rec, '$.Total') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+         OR (json_type(rec, '$.Total') = 'VARCHAR' AND {_DOT_NUMBER})) THEN 'total' END], lambda x: x IS NOT NULL) AS reasons
+  FROM records)
+"""
+
+FLATTEN_COMPLEX_SQL = _ALL + """
+SELECT request_oid, position,
+  CASE WHEN json_type(rec, '$.Lines') = 'ARRAY' THEN
+    array_to_string(list_filter(list_transform(CAST(json_extract(rec, '$.Lines[*]') AS JSON[]), lambda l: l->>'Material'), lambda m: m IS NOT NULL), ',') END AS materials,
+  CASE WHEN json_type(rec, '$.CustomAttributes') NOT IN ('NULL') THEN json_extract(rec, '$.CustomAttributes')::VARCHAR END AS attributes
+FROM records
+"""
+
+EXPAND_ATTRIBUTE_GROUP_SQL = _ALL + """
+SELECT request_oid, position,
+  CASE WHEN json_type(rec, '$.CustomAttributes.cost_center') = 'VARCHAR' THEN rec->'CustomAttributes'->>'cost_center' END AS cost_center,
+  CASE WHEN json_type(rec, '$.CustomAttributes.priority') IN ('UBIGINT', 'BIGINT') THEN CAST(rec->'CustomAttributes'->>'priority' AS BIGINT)
+       WHEN json_type(rec, '$.CustomAttributes.priority') = 'DOUBLE' AND CAST(rec->'CustomAttributes'->>'priority' AS DOUBLE) = floor(CAST(rec->'CustomAttributes'->>'priority' AS DOUBLE))
+       THEN CAST(CAST(rec->'CustomAttributes'->>'priority' AS DOUBLE) AS BIGINT) END AS priority,
+  CASE WHEN json_type(rec, '$.CustomAttributes.incoterm') = 'VARCHAR' THEN rec->'CustomAttributes'->>'incoterm' END AS incoterm
+FROM records WHERE TRUE
+"""
+
+NESTED_CHILD_ROWS_SQL = _ALL + """,
+lines AS (SELECT request_oid, position, number, CAST(json_extract(rec, '$.Lines[*]') AS JSON[]) AS ls FROM records WHERE json_type(rec, '$.Lines') = 'ARRAY'),
+x AS (SELECT request_oid, position, number, unnest(ls) AS l, CAST(generate_subscripts(ls, 1) - 1 AS INTEGER) AS line_index FROM lines)
+SELECT request_oid, position, number, line_index,
+  CASE WHEN json_type(l, '$.Pos') IN ('UBIGINT', 'BIGINT') THEN CAST(l->>'Pos' AS BIGINT) END AS pos,
+  CASE WHEN json_type(l, '$.Material') = 'VARCHAR' THEN l->>'Material' END AS material,
+  CASE WHEN json_type(l, '$.Qty') IN ('UBIGINT', 'BIGINT') THEN CAST(l->>'Qty' AS BIGINT) END AS qty,
+  CASE WHEN json_type(l, '$.Price') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(l->>'Price' AS DOUBLE) END AS price
+FROM x
+"""

@@ -96,3 +96,29 @@ def order_fields(extra: list[Column | str] | None = None) -> list[Column | str]:
 def order_records(requests: DataFrame, extra: list[Column | str] | None = None) -> DataFrame:
     """Order records of the given requests with the common fields, copies read once."""
     return payload_records(requests, select=order_fields(extra))
+
+
+# Reference SQL (DuckDB dialect): the order records of request bodies, one row per record, copies read
+# once. ``{requests}`` is replaced by the request rows to read (a table name or a subquery).
+ORDER_RECORDS_SQL = """
+WITH req AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY oid) AS __rn FROM {requests}) WHERE __rn = 1),
+body AS (
+  SELECT *, http_body::JSON AS j FROM req
+  WHERE http_body IS NOT NULL AND json_valid(http_body)
+    AND coalesce(starts_with(lower(trim(http_content_type)), 'application/json'), false)),
+payload AS (
+  SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_exists(j, '$.orders') THEN json_extract(j, '$.orders') ELSE j END AS p FROM body),
+elems AS (
+  SELECT *, CASE WHEN json_type(p) = 'ARRAY' THEN CAST(json_extract(p, '$[*]') AS JSON[])
+                 WHEN json_type(p) = 'OBJECT' THEN [p] ELSE CAST([] AS JSON[]) END AS arr FROM payload),
+exploded AS (SELECT *, unnest(arr) AS rec, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS position FROM elems),
+records AS (
+  SELECT oid AS request_oid, position, created_on, route_oid, status AS request_status, rec,
+    rec->>'Number' AS number, rec->>'Date' AS date_text, rec->>'SupplierNo' AS supplier_no, rec->>'Status' AS status,
+    rec->>'Currency' AS currency, rec->>'Total' AS total_text, json_type(rec, '$.Total') AS total_kind,
+    coalesce(rec->>'Number', '') = '' AS number_missing,
+    coalesce(regexp_full_match(rec->>'Date', '[0-9]{2}[.][0-9]{2}[.][0-9]{4}') AND try_strptime(rec->>'Date', '%d.%m.%Y') IS NOT NULL, false) AS date_ok
+  FROM exploded WHERE json_type(rec) = 'OBJECT')
+"""
+
+ORDER_ROUTE_REQUESTS_SQL = "(SELECT * FROM web_requests WHERE route_oid IN (SELECT oid FROM service_routes WHERE route = 'orders'))"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loadwright.plans import catalog, notes, order_table, partners, request_log, run_log
+from loadwright.plans import order_imports as OI
 from tests.oracle import compare, duck
 
 CASES = {
@@ -71,6 +72,19 @@ CASES.update({
 })
 
 
+
+
+CASES.update({
+    name: (getattr(OI, name), getattr(OI, name.upper() + "_SQL"))
+    for name in [
+        "payload_records", "lookup_replace", "lookup_add", "duplicate_keys", "generate_ids", "supplier_lookup_misses",
+        "replay_failed_requests", "order_payload_rejects", "order_import_outcomes", "load_counters", "import_order_payloads",
+        "insert_or_update", "replace_rows", "insert_ignore", "cast_to_schema", "quarantine_invalid", "flatten_complex",
+        "expand_attribute_group", "nested_child_rows",
+    ]
+})
+
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
