@@ -383,3 +383,40 @@ SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, message) AS INTEGER) A
   FROM step_runs WHERE error_flag = 1 AND error_message IS NOT NULL GROUP BY error_message)
 ORDER BY occurrences DESC, message LIMIT 20
 """
+
+
+def run_log_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar days spanning the run log, each with the flow runs and step runs started that day.
+
+    The span comes from the log itself (first to last start day); days without
+    runs are kept with zero counts, which is what a daily dashboard needs.
+    """
+    from loadwright.sources.calendar import calendar_between
+
+    runs = step_runs(spark, tables_dir)
+    bounds = runs.agg(F.min("start_time").alias("first"), F.max("start_time").alias("last"))
+    days = calendar_between(bounds, "first", "last")
+    flow_starts = runs.groupBy("flow_run_oid").agg(F.to_date(F.min("start_time")).alias("__d")).groupBy("__d").agg(
+        F.count(F.lit(1)).alias("flow_runs")
+    )
+    step_starts = runs.groupBy(F.to_date("start_time").alias("__d2")).agg(F.count(F.lit(1)).alias("step_runs"))
+    out = days.join(flow_starts, days["date"] == flow_starts["__d"], "left").join(step_starts, days["date"] == step_starts["__d2"], "left")
+    return out.select(
+        "id", "date", "year", "month", "day", "quarter", "week_no", "weekday_no", "weekend_flag",
+        F.coalesce("flow_runs", F.lit(0)).cast("bigint").alias("flow_runs"),
+        F.coalesce("step_runs", F.lit(0)).cast("bigint").alias("step_runs"),
+    )
+
+
+RUN_LOG_CALENDAR_SQL = """
+WITH b AS (SELECT CAST(min(start_time) AS DATE) AS f, CAST(max(start_time) AS DATE) AS l FROM step_runs),
+d AS (SELECT CAST(unnest(generate_series(b.f, b.l, INTERVAL 1 DAY)) AS DATE) AS date FROM b),
+fr AS (SELECT CAST(min(start_time) AS DATE) AS d, flow_run_oid FROM step_runs GROUP BY flow_run_oid),
+frc AS (SELECT d, count(*) AS n FROM fr GROUP BY d),
+src AS (SELECT CAST(start_time AS DATE) AS d, count(*) AS n FROM step_runs GROUP BY 1)
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS id, date, year(date) AS year, month(date) AS month, day(date) AS day,
+  quarter(date) AS quarter, weekofyear(date) AS week_no, isodow(date) - 1 AS weekday_no,
+  CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS weekend_flag,
+  coalesce(frc.n, 0) AS flow_runs, coalesce(src.n, 0) AS step_runs
+FROM d LEFT JOIN frc ON frc.d = d.date LEFT JOIN src ON src.d = d.date
+"""

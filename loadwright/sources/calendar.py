@@ -17,7 +17,22 @@ def date_dimension(spark: SparkSession, today: dt.date | str, days_back: int = 0
     """
     start = F.date_sub(F.lit(str(today)).cast("date"), days_back)
     days = spark.range(0, days_back + days_forward + 1).select(F.date_add(start, F.col("id").cast("int")).alias("date"))
-    d = F.col("date")
+    return calendar_columns(days, "date")
+
+
+def calendar_between(bounds: DataFrame, start_col: str, end_col: str) -> DataFrame:
+    """Calendar rows for every day from ``start_col`` to ``end_col`` of a one-row frame (both included).
+
+    The days are generated from the bounds inside the job, so the span can
+    come from data (for example the first and last day of a log).
+    """
+    days = bounds.select(F.explode(F.sequence(F.col(start_col).cast("date"), F.col(end_col).cast("date"))).alias("date"))
+    return calendar_columns(days, "date")
+
+
+def calendar_columns(days: DataFrame, date_col: str = "date") -> DataFrame:
+    """The calendar columns of a frame of dates."""
+    d = F.col(date_col)
     return days.select(
         F.date_format(d, "yyyyMMdd").cast("int").alias("id"),
         d.alias("date"),

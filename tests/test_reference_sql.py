@@ -27,6 +27,7 @@ CASES = {
     "evaluate_run_view": (run_log.evaluate_run_view, run_log.EVALUATE_RUN_VIEW_SQL),
     "incremental_by_query": (run_log.incremental_by_query, run_log.INCREMENTAL_BY_QUERY_SQL),
     "top_error_messages": (run_log.top_error_messages, run_log.TOP_ERROR_MESSAGES_SQL),
+    "run_log_calendar": (run_log.run_log_calendar, run_log.RUN_LOG_CALENDAR_SQL),
 }
 
 ORDERED = {"read_table", "top_error_messages"}
