@@ -197,12 +197,17 @@ def read_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_run_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of the run-duration view, computing every column (strict division fails the job)."""
+    """Row count of the run-duration view, computing every column.
+
+    Strict arithmetic: a finished run of zero whole seconds makes
+    ``rows_per_second`` a division by zero, the evaluation fails and the
+    result has no row.
+    """
     finished = step_runs(spark, tables_dir).where(F.col("end_time").isNotNull())
     view = finished.select(
         "oid", "result_count", whole_seconds_between(F.col("start_time"), F.col("end_time")).alias("duration_seconds"),
     ).withColumn("rows_per_second", F.col("result_count") / F.col("duration_seconds"))
-    return evaluate_view(view)
+    return evaluate_view(view, on_error="empty")
 
 
 def incremental_by_query(spark: SparkSession, tables_dir: str, last_mark: str | None = "2026-06-20 00:00:00") -> DataFrame:
@@ -369,6 +374,7 @@ ORDER BY start_time, oid
 
 EVALUATE_RUN_VIEW_SQL = """
 SELECT count(*) AS view_rows FROM step_runs WHERE end_time IS NOT NULL
+HAVING count(*) FILTER (WHERE trunc(date_diff('microsecond', start_time, end_time) / 1000000) = 0) = 0
 """
 
 INCREMENTAL_BY_QUERY_SQL = """
