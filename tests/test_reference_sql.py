@@ -95,3 +95,23 @@ def con(sf001):
 def test_matches_reference_sql(name, spark, sf001, con):
     fn, sql = CASES[name]
     compare(fn(spark, sf001), con, sql, ordered=name in ORDERED)
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    from tests.conftest import data_dir
+
+    return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_tables(name, spark, odd_dir, odd_con):
+    fn, sql = CASES[name]
+    compare(fn(spark, odd_dir), odd_con, sql, ordered=name in ORDERED)
