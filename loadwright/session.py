@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are planned for: adaptive execution re-plans joins and
 # partition counts from runtime sizes, splits skewed partitions, and timestamps
@@ -53,3 +53,17 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder below the shared root that no earlier run used."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least the session's default parallelism before CPU-heavy work.
+
+    A small table stored as one file is scanned by one task; parsing its JSON
+    or workbooks there would leave every other core idle. When the scan yields
+    fewer partitions than there are cores, rows are redistributed round-robin;
+    a large input already has enough splits and is left as it is (no shuffle).
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

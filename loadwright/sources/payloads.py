@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions import json as J
+from loadwright.session import spread
 
 # Declared properties of an order record, in schema order.
 ORDER_FIELDS = ("Number", "Date", "SupplierNo", "Country", "Status", "Total", "Currency", "Lines", "CustomAttributes")
@@ -47,6 +48,7 @@ def payload_records(
     body_col: str = "http_body",
     content_type_col: str | None = "http_content_type",
     dedupe: bool = True,
+    spread_input: bool = True,
 ) -> DataFrame:
     """Records of JSON bodies, one row each.
 
@@ -61,13 +63,16 @@ def payload_records(
 
     ``select`` picks the output columns (default: request_oid, position and
     the texts of the declared fields). Copies are then dropped on
-    (request_oid, position).
+    (request_oid, position). With ``spread_input`` a small input held in few
+    partitions is spread over all cores before parsing (see ``session.spread``).
     """
     body = F.col(body_col)
     df = requests
     if content_type_col is not None:
         df = df.where(json_content(F.col(content_type_col)))
     df = df.where(body.isNotNull())
+    if spread_input:
+        df = spread(df)
     parsed = J.parse(body)
     df = df.withColumn("_v", parsed).where(F.col("_v").isNotNull())
     if key:
