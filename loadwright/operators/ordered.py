@@ -117,14 +117,18 @@ def filled_count(columns: Sequence[str]) -> Column:
     return sum((F.col(c).isNotNull().cast("int") for c in columns), F.lit(0))
 
 
-def richest_record(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], id_col: str, sample: int = 40, columns: Sequence[str] | None = None) -> DataFrame:
+def richest_record(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], id_col: str, sample: int = 40,
+                   columns: Sequence[str] | None = None, filled_col: str | None = None) -> DataFrame:
     """Per group, among its ``sample`` newest rows, the one with the most filled columns (W5).
 
     The newer row wins ties. The sample is a group limit; the pick is an
-    aggregate over (filled, newness).
+    aggregate over (filled, newness). ``filled_col`` names a precomputed count.
     """
-    cols = list(columns or df.columns)
-    ranked = newest_n(df.withColumn("__filled", filled_count(cols)), by, order_by, sample, "__rank")
+    if filled_col is None:
+        df = df.withColumn("__filled", filled_count(list(columns or df.columns)))
+    elif filled_col != "__filled":
+        df = df.withColumnRenamed(filled_col, "__filled")
+    ranked = newest_n(df, by, order_by, sample, "__rank")
     best = ranked.groupBy(*by).agg(
         F.max(F.struct(F.col("__filled").alias("f"), (-F.col("__rank")).alias("r"), F.col(id_col).alias("id"))).alias("__b")
     )

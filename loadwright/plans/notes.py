@@ -15,12 +15,16 @@ from loadwright.sources.tables import table
 COUNTERS = ["count_reads", "count_writes", "count_creates", "count_updates", "count_deletes", "count_errors", "count_warnings"]
 
 
-def distinct_notes(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Step notes with copies (same oid) read once, cut to ``columns`` before the shuffle."""
+def distinct_notes(spark: SparkSession, tables_dir: str, columns: list | None = None) -> DataFrame:
+    """Step notes with copies (same oid) read once.
+
+    Copies are exact, so rows are cut to ``columns`` (possibly derived on the
+    map side) and made distinct with a hash aggregate over those columns only.
+    """
     notes = table(spark, tables_dir, "step_notes")
-    if columns is not None:
-        notes = notes.select(*columns)
-    return notes.dropDuplicates(["oid"])
+    if columns is None:
+        return notes.dropDuplicates(["oid"])
+    return notes.select(*columns).distinct()
 
 
 def group_errors(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
@@ -31,10 +35,9 @@ def group_errors(spark: SparkSession, tables_dir: str, threshold: int = 5) -> Da
 
 def affected_rows(spark: SparkSession, tables_dir: str, sample: int = 10) -> DataFrame:
     """Per error or warning note: sample size and all failing row numbers."""
-    notes = distinct_notes(spark, tables_dir, ["oid", "message_type", "context_data"])
-    ctx = F.try_parse_json(F.col("context_data"))
-    notes = notes.where(F.col("message_type").isin("error", "warning")).withColumn("__ctx", ctx).where(F.col("__ctx").isNotNull())
-    return affected(notes, F.col("__ctx"), sample, keep=[F.col("oid").alias("note_oid")])
+    notes = table(spark, tables_dir, "step_notes").where(F.col("message_type").isin("error", "warning"))
+    notes = notes.withColumn("__ctx", F.try_parse_json(F.col("context_data"))).where(F.col("__ctx").isNotNull())
+    return affected(notes, F.col("__ctx"), sample, keep=[F.col("oid").alias("note_oid")]).distinct()
 
 
 def latest_notes(spark: SparkSession, tables_dir: str, limit: int = 500) -> DataFrame:

@@ -110,5 +110,25 @@ def payload_records(
         select = ["request_oid", "position"] + [F.col(f"t.`{f}`").alias(f) for f in fields if f in ORDER_SCALARS]
     out = recs.select(*select)
     if dedupe:
-        out = out.dropDuplicates(list(RECORD_KEY))
+        out = _distinct_records(out)
     return out
+
+
+def _groupable(dt) -> bool:
+    from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+
+    if isinstance(dt, (MapType, VariantType)):
+        return False
+    if isinstance(dt, ArrayType):
+        return _groupable(dt.elementType)
+    if isinstance(dt, StructType):
+        return all(_groupable(f.dataType) for f in dt.fields)
+    return True
+
+
+def _distinct_records(df: DataFrame) -> DataFrame:
+    """Copies of a request give identical records: a hash ``distinct`` when every column can be grouped on,
+    else one row per (request_oid, position)."""
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
+    return df.dropDuplicates(list(RECORD_KEY))
