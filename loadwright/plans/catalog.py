@@ -131,3 +131,26 @@ SELECT w.oid AS webservice_oid,
   (SELECT count(*) FROM service_routes r WHERE r.webservice_oid = w.oid) AS route_count
 FROM web_services w
 """
+
+BEST_VERSION_SQL = r"""
+WITH v AS (
+  SELECT oid, alias, version,
+    CASE WHEN version IS NULL THEN 0 WHEN regexp_full_match(version, '[0-9]+(\.[0-9]+)*') THEN 2 ELSE 1 END AS klass,
+    CASE WHEN regexp_full_match(version, '[0-9]+(\.[0-9]+)*')
+         THEN list_transform(string_split(version, '.'), lambda p: CAST(p AS DECIMAL(38,0))) END AS parts FROM flows),
+p AS (SELECT *, CASE WHEN parts IS NOT NULL THEN list_concat(parts, list_transform(range(greatest(0, 16 - len(parts))), lambda i: CAST(0 AS DECIMAL(38,0)))) END AS padded FROM v)
+SELECT alias, oid AS flow_oid, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY alias ORDER BY klass DESC, padded DESC NULLS LAST, oid DESC) AS rn FROM p) WHERE rn = 1
+"""
+
+LINEAGE_CLOSURE_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT from_object_oid AS f, to_object_oid AS t FROM flow_steps
+  WHERE type <> 'G' AND from_object_oid IS NOT NULL AND to_object_oid IS NOT NULL AND from_object_oid <> to_object_oid),
+n AS (SELECT count(DISTINCT x) AS c FROM (SELECT f AS x FROM e UNION SELECT t FROM e)),
+paths(object_oid, upstream_oid, hops) AS (
+  SELECT t, f, 1 FROM e
+  UNION
+  SELECT p.object_oid, e.f, p.hops + 1 FROM paths p JOIN e ON e.t = p.upstream_oid WHERE p.hops < (SELECT c FROM n))
+SELECT object_oid, upstream_oid, CAST(min(hops) AS INTEGER) AS hops FROM paths GROUP BY 1, 2
+"""

@@ -525,3 +525,33 @@ SELECT request_oid, position, number, line_index,
   CASE WHEN json_type(l, '$.Price') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(l->>'Price' AS DOUBLE) END AS price
 FROM x
 """
+
+VALIDATE_SCHEMA_SQL = _ALL + r""",
+k AS (SELECT request_oid, position, rec,
+        json_type(rec, '$.Number') AS tn, json_type(rec, '$.Date') AS td, json_type(rec, '$.Total') AS tt,
+        json_type(rec, '$.Lines') AS tl, json_type(rec, '$.CustomAttributes') AS tc,
+        json_type(rec, '$.SupplierNo') AS ts, json_type(rec, '$.Country') AS tco, json_type(rec, '$.Status') AS tst,
+        json_type(rec, '$.Currency') AS tcu FROM records),
+v AS (
+  SELECT request_oid, position, 'Number' AS property, 'required' AS rule FROM k WHERE tn IS NULL
+  UNION ALL SELECT request_oid, position, 'Date', 'required' FROM k WHERE td IS NULL
+  UNION ALL SELECT request_oid, position, 'Total', 'required' FROM k WHERE tt IS NULL
+  UNION ALL SELECT request_oid, position, p, 'nullable' FROM k, (VALUES ('Number'), ('Date'), ('SupplierNo'), ('Country'), ('Status'),
+            ('Total'), ('Currency'), ('Lines'), ('CustomAttributes')) AS props(p)
+            WHERE json_type(rec, '$.' || p) = 'NULL'
+  UNION ALL SELECT request_oid, position, 'Number', 'type' FROM k WHERE tn NOT IN ('NULL', 'VARCHAR')
+  UNION ALL SELECT request_oid, position, 'Date', 'type' FROM k WHERE td NOT IN ('NULL', 'VARCHAR')
+  UNION ALL SELECT request_oid, position, 'Total', 'type' FROM k WHERE tt NOT IN ('NULL', 'DOUBLE', 'UBIGINT', 'BIGINT')
+  UNION ALL SELECT request_oid, position, 'Lines', 'type' FROM k WHERE tl NOT IN ('NULL', 'ARRAY')
+  UNION ALL SELECT request_oid, position, 'CustomAttributes', 'type' FROM k WHERE tc NOT IN ('NULL', 'OBJECT')
+  UNION ALL SELECT request_oid, position, 'Date', 'pattern' FROM k WHERE td = 'VARCHAR' AND NOT regexp_full_match(rec->>'Date', '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
+  UNION ALL SELECT request_oid, position, 'Total', 'minimum' FROM k WHERE tt IN ('DOUBLE', 'UBIGINT', 'BIGINT') AND CAST(rec->>'Total' AS DOUBLE) < 0
+  UNION ALL SELECT request_oid, position, 'Status', 'enum' FROM k
+            WHERE tst IS NOT NULL AND tst <> 'NULL' AND NOT (tst = 'VARCHAR' AND rec->>'Status' IN ('open', 'confirmed', 'shipped', 'cancelled', 'invoiced'))
+  UNION ALL SELECT request_oid, position, 'Currency', 'enum' FROM k
+            WHERE tcu IS NOT NULL AND tcu <> 'NULL' AND NOT (tcu = 'VARCHAR' AND rec->>'Currency' IN ('EUR', 'USD', 'PLN'))
+  UNION ALL SELECT request_oid, position, key, 'additionalProperties' FROM (SELECT request_oid, position, unnest(json_keys(rec)) AS key FROM k)
+            WHERE key NOT IN ('Number', 'Date', 'SupplierNo', 'Country', 'Status', 'Total', 'Currency', 'Lines', 'CustomAttributes'))
+SELECT request_oid, position AS row_no, property, rule FROM v
+"""
+

@@ -6,6 +6,7 @@ import pytest
 
 from loadwright.plans import catalog, notes, order_table, partners, request_log, run_log
 from loadwright.plans import order_imports as OI
+from loadwright.plans import uploads
 from tests.oracle import compare, duck
 
 CASES = {
@@ -81,9 +82,14 @@ CASES.update({
         "payload_records", "lookup_replace", "lookup_add", "duplicate_keys", "generate_ids", "supplier_lookup_misses",
         "replay_failed_requests", "order_payload_rejects", "order_import_outcomes", "load_counters", "import_order_payloads",
         "insert_or_update", "replace_rows", "insert_ignore", "cast_to_schema", "quarantine_invalid", "flatten_complex",
-        "expand_attribute_group", "nested_child_rows",
+        "expand_attribute_group", "nested_child_rows", "validate_schema",
     ]
 })
+CASES.update({
+    "best_version": (catalog.best_version, catalog.BEST_VERSION_SQL),
+    "lineage_closure": (catalog.lineage_closure, catalog.LINEAGE_CLOSURE_SQL),
+    "upload_integrity_check": (uploads.upload_integrity_check, uploads.UPLOAD_INTEGRITY_CHECK_SQL),
+})
 
 
 @pytest.fixture(scope="module")
