@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import traceback
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -23,7 +22,6 @@ from loadwright.operators.ordered import last_good_marks
 from loadwright.operators.quality import group_errors
 from loadwright.plans import order_imports, order_rules as R
 from loadwright.session import new_work_dir
-from loadwright.sources.payloads import payload_records
 from loadwright.sources.tables import table
 
 RUN_LOG_SCHEMA = (

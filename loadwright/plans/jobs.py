@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from loadwright.functions.values import ts
 from loadwright.operators.incremental import incremental_by_time
 from loadwright.operators.mapping import stamp_run_ids
 from loadwright.operators.ordered import last_good_marks

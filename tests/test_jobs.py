@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from loadwright.plans import jobs, order_imports, request_log
+from loadwright.plans import jobs, order_imports
 
 
 def test_purge_job_writes_remaining_log(spark, sf001):
