@@ -1,0 +1,85 @@
+"""Spreadsheet-style formulas of flow configurations (F1 to F3), as Spark column expressions.
+
+Each entry builds a built-in Spark expression, so formulas stay inside
+whole-stage code generation; use them with ``derive_columns`` or
+``set_additional_columns``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def concatenate(*parts: Column, separator: str = "") -> Column:
+    """``Concatenate(a, b, ...)`` / ``CONCAT``: NULL parts are skipped."""
+    return F.concat_ws(separator, *parts)
+
+
+def left(text: Column, n: int) -> Column:
+    """``Left(text, n)``."""
+    return F.substring(text, 1, n)
+
+
+def substitute(text: Column, old: str, new: str) -> Column:
+    """``Substitute(text, old, new)``: every occurrence replaced."""
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
+def format_number(value: Column, decimals: int = 2) -> Column:
+    """``Format(number, decimals)``."""
+    return F.format_number(value, decimals)
+
+
+def date(text: Column, pattern: str = "dd.MM.yyyy") -> Column:
+    """``Date(text)``: parses dd.MM.yyyy by default, NULL when it does not parse."""
+    return F.try_to_date(text, pattern)
+
+
+def date_time(value: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """``DateTime(value, format)``: a timestamp rendered as text."""
+    return F.date_format(value, pattern)
+
+
+def date_add(value: Column, amount: int, unit: str = "day") -> Column:
+    """``DateAdd(value, amount, unit)`` for day, hour, minute or second."""
+    unit = unit.lower()
+    if unit in ("d", "day", "days"):
+        return value + F.make_dt_interval(days=F.lit(amount))
+    if unit in ("h", "hour", "hours"):
+        return value + F.make_dt_interval(hours=F.lit(amount))
+    if unit in ("m", "minute", "minutes"):
+        return value + F.make_dt_interval(mins=F.lit(amount))
+    if unit in ("s", "second", "seconds"):
+        return value + F.make_dt_interval(secs=F.lit(amount))
+    raise ValueError(f"unknown unit {unit!r}")
+
+
+def today() -> Column:
+    """``Today()``: the query's current date (fixed for the whole query)."""
+    return F.current_date()
+
+
+def now() -> Column:
+    """``Now()``: the query's current time without zone."""
+    return F.localtimestamp()
+
+
+def calc(condition: Column, then: Column, otherwise: Column) -> Column:
+    """``Calc(c ? a : b)``."""
+    return F.when(condition, then).otherwise(otherwise)
+
+
+def is_null(value: Column) -> Column:
+    """``IsNull(value)``."""
+    return value.isNull()
+
+
+def not_(value: Column) -> Column:
+    """``Not(value)``."""
+    return ~value
+
+
+def json_extract(text: Column, path: str) -> Column:
+    """``JsonExtract(column, path)``; a trailing ``[:]`` (whole array) is dropped, the path then returns the array."""
+    return F.get_json_object(text, path[:-3] if path.endswith("[:]") else path)
