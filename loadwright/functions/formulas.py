@@ -1,4 +1,4 @@
-"""Spreadsheet-style formulas of flow configurations (F1 to F3), as Spark column expressions.
+"""Spreadsheet-style formulas of flow configurations, as Spark column expressions.
 
 Each entry builds a built-in Spark expression, so formulas stay inside
 whole-stage code generation; use them with ``derive_columns`` or

@@ -1,4 +1,4 @@
-"""Stable ids (F5) and masking (F6)."""
+"""Stable ids and masking."""
 
 from __future__ import annotations
 

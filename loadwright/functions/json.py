@@ -1,4 +1,4 @@
-"""JSON helpers (F4) built on Spark's variant type and JSON functions.
+"""JSON helpers built on Spark's variant type and JSON functions.
 
 A parsed value is a ``VARIANT``. Looking up a key gives SQL NULL when the key
 is absent and a variant null when the JSON holds ``null``, so both cases stay

@@ -1,4 +1,4 @@
-"""User SQL over named tables with bound parameters (P15)."""
+"""User SQL over named tables with bound parameters."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Casting raw values to declared types (P10), recording each failed cast on its row.
+"""Casting raw values to declared types, recording each failed cast on its row.
 
 ANSI mode makes a bad cast fail the whole job, so every cast here is a
 ``try_*`` form: a value that was filled before the cast and is NULL after it

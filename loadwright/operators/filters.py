@@ -1,4 +1,4 @@
-"""Condition groups (P3) and parameter-bound conditions (P4)."""
+"""Condition groups and parameter-bound conditions."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def combine(conditions: Sequence[Column], operator: str = "AND") -> Column:
 
 
 def filter_rows(df: DataFrame, conditions: Sequence[Condition | Column], operator: str = "AND") -> DataFrame:
-    """Keeps rows meeting the condition group (P3); one ``where`` that reaches the scan."""
+    """Keeps rows meeting the condition group; one ``where`` that reaches the scan."""
     cols = [c if isinstance(c, Column) else condition_column(c) for c in conditions]
     return df.where(combine(cols, operator))
 
@@ -90,5 +90,5 @@ def bind_parameters(conditions: Sequence[Condition], params: Mapping[str, Any])
 
 
 def filter_by_parameters(df: DataFrame, conditions: Sequence[Condition], params: Mapping[str, Any], operator: str = "AND") -> DataFrame:
-    """Binds run parameters into conditions and filters (P4)."""
+    """Binds run parameters into conditions and filters."""
     return filter_rows(df, bind_parameters(conditions, params), operator)

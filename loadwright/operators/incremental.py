@@ -1,4 +1,4 @@
-"""Incremental reads by stored high-water marks (I1, I2) and payload replay (I4)."""
+"""Incremental reads by stored high-water marks and payload replay."""
 
 from __future__ import annotations
 

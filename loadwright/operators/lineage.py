@@ -1,4 +1,4 @@
-"""Lineage of tables across flows (A9, A10) and its transitive closure.
+"""Lineage of tables across flows and its transitive closure.
 
 The step table is scanned once: each step is exploded into its two ends and
 the roles are conditional aggregates per (flow, object).
@@ -13,7 +13,7 @@ ROLE_LEVELS = {"E": 1, "T": 2, "L": 3}
 
 
 def object_roles(steps: DataFrame) -> DataFrame:
-    """Classifies each object of a flow as E (level 1), T (2) or L (3) (A9).
+    """Classifies each object of a flow as E (level 1), T (2) or L (3).
 
     First match wins: read by an E step gives E; written by an L step gives L;
     read by a T step and never written gives L; anything else gives T. Group
@@ -44,7 +44,7 @@ def object_roles(steps: DataFrame) -> DataFrame:
 
 
 def lineage_edges(steps: DataFrame, services: DataFrame, routes: DataFrame, file_flows: DataFrame) -> DataFrame:
-    """Edge list with levels (A10).
+    """Edge list with levels.
 
     Step edges link classified objects; routes of OUT services follow steps
     writing to an object at the flow's top level; routes of IN services and

@@ -1,4 +1,4 @@
-"""Lookups and relations (J1 to J5, J7).
+"""Lookups and relations.
 
 Lookup tables are first reduced to one row per key (with the number of
 candidates), so a join never multiplies rows and an ambiguous key is a flag,
@@ -62,18 +62,18 @@ def lookup_values(
 
 
 def lookup_replace(df: DataFrame, lookup: DataFrame, matches: Mapping[str, str], lookup_column: str, to: str, **kw) -> DataFrame:
-    """Replaces the natural key by the looked-up value (J1): the source columns are dropped."""
+    """Replaces the natural key by the looked-up value: the source columns are dropped."""
     out = lookup_values(df, lookup, matches, lookup_column, to, **kw)
     return out.drop(*[s for s in matches if s != to])
 
 
 def lookup_add(df: DataFrame, lookup: DataFrame, matches: Mapping[str, str], lookup_column: str, to: str, **kw) -> DataFrame:
-    """As ``lookup_replace`` but keeps the incoming value beside the result (J2)."""
+    """As ``lookup_replace`` but keeps the incoming value beside the result."""
     return lookup_values(df, lookup, matches, lookup_column, to, **kw)
 
 
 def lookup_scalar(df: DataFrame, lookup: DataFrame, column: str, where: Column | str | None, to: str, pick: str = "min") -> DataFrame:
-    """The ``=Lookup(...)`` formula (J3): one value from another table on every row.
+    """The ``=Lookup(...)`` formula: one value from another table on every row.
 
     The value is a one-row aggregate, so broadcasting it is bounded by construction.
     """
@@ -94,7 +94,7 @@ class Hop:
 
 
 def related_columns(df: DataFrame, hops: Sequence[Hop]) -> DataFrame:
-    """Follows many-to-one relations over several hops (J4); all left rows are kept.
+    """Follows many-to-one relations over several hops; all left rows are kept.
 
     Each related table is reduced to one row per key first, so a duplicated
     key could never multiply rows.
@@ -121,7 +121,7 @@ class ChildAggregate:
 
 
 def related_aggregates(parent: DataFrame, key: str, children: Sequence[ChildAggregate]) -> DataFrame:
-    """Aggregates one-to-many relations onto the parent (J5).
+    """Aggregates one-to-many relations onto the parent.
 
     Each child is aggregated on its own before the join, so children never
     multiply each other and the aggregation combines on the map side.
@@ -138,5 +138,5 @@ def related_aggregates(parent: DataFrame, key: str, children: Sequence[ChildAggr
 
 
 def trace_source_rows(rejected: DataFrame, source: DataFrame, keys: Sequence[str], source_cols: Sequence[str]) -> DataFrame:
-    """Finds the original row of each rejected row (J7) by its carried position keys."""
+    """Finds the original row of each rejected row by its carried position keys."""
     return rejected.join(source.select(*keys, *source_cols), list(keys), "left")

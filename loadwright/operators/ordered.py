@@ -1,4 +1,4 @@
-"""Ordered operations (W1 to W5): pages, newest rows, best versions, samples.
+"""Ordered operations: pages, newest rows, best versions, samples.
 
 Nothing here uses a window over the whole table or over a group that may be
 huge. Per-group "newest n" filters are written as ``row_number() <= n``, which
@@ -45,7 +45,7 @@ def global_row_index(df: DataFrame, order_by: Sequence[Column | str], index_col:
 
 
 def paginate(df: DataFrame, uid: str, limit: int | None = None, offset: int = 0, order_by: Sequence[Column | str] | None = None, row_col: str = "row_no") -> DataFrame:
-    """One sorted page (W1); sorts by ``uid`` when no order is given, ``uid`` breaks ties.
+    """One sorted page; sorts by ``uid`` when no order is given, ``uid`` breaks ties.
 
     With a limit this is a top-(offset+limit) per partition, never a full sort.
     Without a limit every row after the offset is returned, numbered by a
@@ -75,7 +75,7 @@ def newest_per_group(
 
 
 def last_good_marks(step_runs: DataFrame, step_col: str = "step_oid") -> DataFrame:
-    """Per step, the newest successful, non-invalidated run (W2): its id, mark and start."""
+    """Per step, the newest successful, non-invalidated run: its id, mark and start."""
     good = (F.col("success_flag") == 1) & (F.col("invalidated_flag") == 0)
     out = newest_per_group(step_runs, [step_col], ["start_time", "oid"], ["oid", "increment_value", "start_time"], where=good)
     return out.select(step_col, F.col("oid").alias("run_oid"), F.col("increment_value").alias("mark"), "start_time")
@@ -96,14 +96,14 @@ def version_rank(version: Column, width: int = 16) -> Column:
 
 
 def best_version(df: DataFrame, key: str, version_col: str, id_col: str, prefix: str | None = None) -> DataFrame:
-    """Per key, the row with the highest semantic version (W3); ties go to the greatest id."""
+    """Per key, the row with the highest semantic version; ties go to the greatest id."""
     src = df.where(F.col(key).startswith(prefix)) if prefix else df
     ranked = src.withColumn("__rank", version_rank(F.col(version_col)))
     return newest_per_group(ranked, [key], ["__rank", id_col], [id_col, version_col])
 
 
 def newest_n(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
-    """Numbers rows within each group from the first by ``order_by`` and keeps ranks up to ``n`` (W4).
+    """Numbers rows within each group from the first by ``order_by`` and keeps ranks up to ``n``.
 
     ``row_number() <= n`` lets Spark cut each group to n rows per partition
     before the shuffle, so a hot group costs at most n rows per map task.
@@ -119,7 +119,7 @@ def filled_count(columns: Sequence[str]) -> Column:
 
 def richest_record(df: DataFrame, by: Sequence[str], order_by: Sequence[Column], id_col: str, sample: int = 40,
                    columns: Sequence[str] | None = None, filled_col: str | None = None) -> DataFrame:
-    """Per group, among its ``sample`` newest rows, the one with the most filled columns (W5).
+    """Per group, among its ``sample`` newest rows, the one with the most filled columns.
 
     The newer row wins ties. The sample is a group limit; the pick is an
     aggregate over (filled, newness). ``filled_col`` names a precomputed count.

@@ -1,4 +1,4 @@
-"""Run-log analytics (A1 to A8, A11): summaries, latest runs, daily stats, invalidation.
+"""Run-log analytics: summaries, latest runs, daily stats, invalidation.
 
 Everything is one ``groupBy`` with conditional sums or a ``max`` of a struct,
 which Spark combines map-side; one flow holding a large share of the log
@@ -17,19 +17,19 @@ from loadwright.operators.ordered import newest_per_group
 
 
 def aggregate(df: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    """Grouped SUM, COUNT, COUNT_IF, AVG, MIN, MAX (A1)."""
+    """Grouped SUM, COUNT, COUNT_IF, AVG, MIN, MAX."""
     return df.groupBy(*by).agg(*[c.alias(n) for n, c in aggregates.items()])
 
 
 def aggregate_list(df: DataFrame, by: Sequence[str], column: str, distinct: bool = True, delimiter: str = ", ", alias: str = "list") -> DataFrame:
-    """LIST / LIST_DISTINCT (A2): values sorted by code point and joined; NULL when there are none."""
+    """LIST / LIST_DISTINCT: values sorted by code point and joined; NULL when there are none."""
     values = F.collect_set(column) if distinct else F.collect_list(column)
     joined = F.array_join(F.array_sort(values), delimiter)
     return df.groupBy(*by).agg(F.when(F.size(values) > 0, joined).alias(alias))
 
 
 def load_counters(changes: DataFrame, by: Sequence[str], op_col: str = "_op") -> DataFrame:
-    """Audit row per load (A3): reads, creates, updates, writes, deletes and errors from tagged rows.
+    """Audit row per load: reads, creates, updates, writes, deletes and errors from tagged rows.
 
     ``op_col`` holds create, update, delete or error for each row read.
     """
@@ -51,7 +51,7 @@ def _unfinished(now: Column) -> tuple[Column, Column]:
 
 
 def flow_run_summary(step_runs: DataFrame, now: Column) -> DataFrame:
-    """Per flow run (A4): step counts by outcome, validity, valid rows, times and greatest error.
+    """Per flow run: step counts by outcome, validity, valid rows, times and greatest error.
 
     A run is valid when success + disabled + skipped - invalidated equals the
     steps started; an unfinished step is running until start + timeout passes
@@ -86,12 +86,12 @@ def flow_run_summary(step_runs: DataFrame, now: Column) -> DataFrame:
 
 
 def latest_flow_run(step_runs: DataFrame) -> DataFrame:
-    """Per flow, the run owning the latest step start (A5); ties go to the greatest run id."""
+    """Per flow, the run owning the latest step start; ties go to the greatest run id."""
     return newest_per_group(step_runs, ["flow_oid"], ["start_time", "flow_run_oid"], ["flow_run_oid", "start_time"])
 
 
 def daily_run_stats(summary: DataFrame, now: Column, days: int = 30) -> DataFrame:
-    """Per start date (A6): valid and invalid runs, rows processed and mean duration, over the last ``days``."""
+    """Per start date: valid and invalid runs, rows processed and mean duration, over the last ``days``."""
     since = now - F.make_dt_interval(days=F.lit(days))
     recent = summary.where(F.col("start_time") >= since)
     return recent.groupBy(F.to_date("start_time").alias("day")).agg(
@@ -103,7 +103,7 @@ def daily_run_stats(summary: DataFrame, now: Column, days: int = 30) -> DataFram
 
 
 def flow_overview(flows: DataFrame, steps: DataFrame, routes: DataFrame, step_runs: DataFrame) -> DataFrame:
-    """Per flow (A7): steps, disabled steps, routes and the latest run."""
+    """Per flow: steps, disabled steps, routes and the latest run."""
     step_counts = steps.groupBy(F.col("flow_oid").alias("__f1")).agg(
         F.count(F.lit(1)).alias("steps"), F.count_if(F.col("disabled") == 1).alias("disabled_steps")
     )
@@ -124,7 +124,7 @@ def flow_overview(flows: DataFrame, steps: DataFrame, routes: DataFrame, step_ru
 
 
 def invalidate_runs(step_runs: DataFrame, scope: DataFrame, run_col: str = "flow_run_oid") -> DataFrame:
-    """Flags every step run of the runs in ``scope`` as invalidated (A8); other columns stay.
+    """Flags every step run of the runs in ``scope`` as invalidated; other columns stay.
 
     ``scope`` holds the flow run ids to invalidate; it is made distinct before
     the join so rows are never multiplied.
@@ -144,7 +144,7 @@ def latest_runs_scope(step_runs: DataFrame, flows: DataFrame | None = None) -> D
 
 
 def stitched_record(df: DataFrame, by: Sequence[str], order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group, the newest non-NULL value of each column (A11), all columns in one pass.
+    """Per group, the newest non-NULL value of each column, all columns in one pass.
 
     Each column is a ``max_by`` of the value over the ordering, taken only
     where the value is present.

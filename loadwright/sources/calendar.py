@@ -1,4 +1,4 @@
-"""Date dimension (S5): one row per day from a generated range."""
+"""Date dimension: one row per day from a generated range."""
 
 from __future__ import annotations
 

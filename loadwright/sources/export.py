@@ -1,4 +1,4 @@
-"""JSON export (S8), paged envelopes (S9) and envelope merging (S10)."""
+"""JSON export, paged envelopes and envelope merging."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def record_struct(properties: Mapping[str, Column]) -> Column:
 
 
 def json_export(df: DataFrame, properties: Mapping[str, Column], keep: Sequence[str] = (), record_col: str = "record") -> DataFrame:
-    """One JSON object per row with only the declared properties (S8); NULLs are written as null."""
+    """One JSON object per row with only the declared properties; NULLs are written as null."""
     return df.select(*keep, F.to_json(record_struct(properties), {"ignoreNullFields": "false"}).alias(record_col))
 
 
@@ -29,7 +29,7 @@ def json_envelope(
     rows_field: str = "rows",
     doc_col: str = "doc",
 ) -> DataFrame:
-    """One document per key: the ordered records under ``rows_field`` beside typed constants (S9).
+    """One document per key: the ordered records under ``rows_field`` beside typed constants.
 
     Records are collected per key with their order columns and sorted, so the
     order never depends on partitioning. Keys must bound the group size (use
@@ -42,7 +42,7 @@ def json_envelope(
 
 
 def paged_documents(records: DataFrame, order_by: Sequence[str], row: Column, limit: int, rows_col: str = "rows") -> DataFrame:
-    """Records in ``order_by`` order cut into pages of ``limit`` (S9 with paging).
+    """Records in ``order_by`` order cut into pages of ``limit``.
 
     One row per non-empty page: page_offset, page_limit and the page's rows.
     Positions come from a distributed global index, so every page collects at
@@ -55,7 +55,7 @@ def paged_documents(records: DataFrame, order_by: Sequence[str], row: Column, li
 
 
 def merge_envelopes(first: DataFrame, second: DataFrame, on: str, arrays: Sequence[str], scalars: Sequence[str]) -> DataFrame:
-    """Combines two exports of the same documents (S10).
+    """Combines two exports of the same documents.
 
     Arrays concatenate (first, then second); a scalar takes the second's value
     where the second has the document; documents found on one side only stay.

@@ -1,4 +1,4 @@
-"""JSON payload records (S2): one row per record of stored request bodies.
+"""JSON payload records: one row per record of stored request bodies.
 
 A body is read when its content type announces JSON and it parses. The records
 sit under a first-level key (``orders``) when the body has it, else the body

@@ -1,4 +1,4 @@
-"""SQL statements rendered from rows (S7), written as text for another database."""
+"""SQL statements rendered from rows, written as text for another database."""
 
 from __future__ import annotations
 

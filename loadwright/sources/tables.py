@@ -1,4 +1,4 @@
-"""Reading stored tables (S1) with projection, filter and sort left to Catalyst."""
+"""Reading stored tables with projection, filter and sort left to Catalyst."""
 
 from __future__ import annotations
 

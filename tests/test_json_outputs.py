@@ -7,7 +7,7 @@ import json
 import pytest
 
 from loadwright.plans import catalog, order_imports, order_rules, order_table
-from tests.oracle import duck
+from tests.sqlcompare import duck
 
 
 def _json_map(rows, key_cols, json_col):

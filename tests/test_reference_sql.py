@@ -7,7 +7,7 @@ import pytest
 from loadwright.plans import catalog, notes, order_table, partners, request_log, run_log
 from loadwright.plans import order_imports as OI
 from loadwright.plans import uploads
-from tests.oracle import compare, duck
+from tests.sqlcompare import compare, duck
 
 CASES = {
     "flow_run_summary": (run_log.flow_run_summary, run_log.FLOW_RUN_SUMMARY_SQL),
