@@ -85,7 +85,7 @@ def import_order_payloads(spark: SparkSession, tables_dir: str, run_id: str = IM
     """
     target = table(spark, tables_dir, "order_target")
     changes = order_changes(spark, tables_dir, run_id, now)
-    merged = upsert_matching(changes, target, ["number"])
+    merged = upsert_matching(changes, target, ["number"], unique=True)
     return merged.withColumn("order_uid", F.coalesce(F.col("order_uid"), uuid_text(stable_id(F.lit("order"), F.col("number"))))).select(
         *target.columns
     )
