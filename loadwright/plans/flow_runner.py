@@ -138,7 +138,7 @@ def run_flow(
 
 
 def order_import_steps(tables_dir: str, staging: str) -> list[Step]:
-    """The order import as a flow: extract records incrementally, check them, load the order table."""
+    """The order import as a flow: extract records incrementally, check them, load the order table, set request statuses."""
 
     def extract(ctx: StepContext) -> StepResult:
         requests = R.order_requests(ctx.spark, tables_dir).where(F.col("status") != R.CANCELED)
@@ -174,7 +174,17 @@ def order_import_steps(tables_dir: str, staging: str) -> list[Step]:
         written = ctx.spark.read.parquet(path).where(F.col("flow_run_oid") == ctx.flow_run_oid).count()
         return StepResult(written, None, [Note(f"{written} orders written", "success", writes=written)])
 
-    return [Step("extract order records", extract, incremental=True), Step("check order records", check), Step("load orders", load)]
+    def set_status(ctx: StepContext) -> StepResult:
+        statuses = order_imports.request_status_after_import(ctx.spark, tables_dir)
+        path = f"{staging}/request_status"
+        statuses.withColumn("flow_run_oid", F.lit(ctx.flow_run_oid)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("flow_run_oid").parquet(path)
+        changed = ctx.spark.read.parquet(path).where(
+            (F.col("flow_run_oid") == ctx.flow_run_oid) & (F.col("old_status") != F.col("new_status"))).count()
+        return StepResult(changed, None, [Note(f"{changed} request statuses changed", "info", writes=changed)])
+
+    return [Step("extract order records", extract, incremental=True), Step("check order records", check), Step("load orders", load),
+            Step("set request status", set_status)]
 
 
 def run_flow_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from loadwright.operators.quality import FieldRule, duplicate_keys as duplicate_
 from loadwright.operators.quality import quarantine_invalid as quarantine
 from loadwright.operators.quality import validate_schema as validate
 from loadwright.plans import order_rules as R
-from loadwright.sources.payloads import payload_records as read_payload_records
+from loadwright.sources.payloads import json_content, payload_records as read_payload_records
 from loadwright.sources.tables import table
 
 IMPORT_RUN_ID = "import-2026-07-01"
@@ -554,3 +554,52 @@ v AS (
 SELECT request_oid, position AS row_no, property, rule FROM v
 """
 
+
+
+def request_status_after_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status each order request takes after one import of all order requests.
+
+    Canceled requests (90) keep their status. Otherwise a request is done (99)
+    when its body was read as JSON and none of its records was rejected, and
+    failed (70) when the body could not be read (wrong content type, invalid
+    JSON) or any record was rejected. One row per request: request_oid,
+    old_status, new_status, records, rejected.
+    """
+    requests = R.order_requests(spark, tables_dir)
+    distinct = requests.select("oid", "status").distinct()
+    recs = checked_order_records(spark, tables_dir)
+    per_request = recs.groupBy("request_oid").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.size("reasons") > 0).alias("rejected")
+    )
+    readable = requests.where(
+        F.col("http_body").isNotNull() & json_content(F.col("http_content_type")) & J.parse(F.col("http_body")).isNotNull()
+    ).select(F.col("oid").alias("__readable")).distinct()
+    out = (distinct.join(per_request, distinct["oid"] == per_request["request_oid"], "left")
+           .join(readable, distinct["oid"] == readable["__readable"], "left"))
+    new_status = (
+        F.when(F.col("status") == R.CANCELED, F.col("status"))
+        .when(F.col("__readable").isNull() | (F.coalesce(F.col("rejected"), F.lit(0)) > 0), F.lit(R.FAILED))
+        .otherwise(F.lit(99))
+    )
+    return out.select(
+        F.col("oid").alias("request_oid"), F.col("status").alias("old_status"), new_status.cast("int").alias("new_status"),
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+    )
+
+
+REQUEST_STATUS_AFTER_IMPORT_SQL = _IMPORTABLE.replace(
+    "WITH req AS", "WITH readable AS (SELECT DISTINCT oid FROM web_requests WHERE http_body IS NOT NULL AND json_valid(http_body) "
+    "AND coalesce(starts_with(lower(trim(http_content_type)), 'application/json'), false)), req AS", 1) + f""",
+checked AS (
+  SELECT r.request_oid,
+    NOT (NOT number_missing AND date_ok AND {_TOTAL_OK} AND coalesce(c.n, 0) <= 1) AS bad
+  FROM records r LEFT JOIN {_CANDIDATES} c ON c.partner_no = r.supplier_no),
+per AS (SELECT request_oid, count(*) AS records, count(*) FILTER (WHERE bad) AS rejected FROM checked GROUP BY 1),
+q AS (SELECT DISTINCT oid, status FROM {R.ORDER_ROUTE_REQUESTS_SQL})
+SELECT q.oid AS request_oid, q.status AS old_status,
+  CAST(CASE WHEN q.status = 90 THEN q.status
+            WHEN q.oid NOT IN (SELECT oid FROM readable) OR coalesce(per.rejected, 0) > 0 THEN 70 ELSE 99 END AS INTEGER) AS new_status,
+  coalesce(per.records, 0) AS records, coalesce(per.rejected, 0) AS rejected
+FROM q LEFT JOIN per ON per.request_oid = q.oid
+"""

@@ -82,7 +82,7 @@ CASES.update({
         "payload_records", "lookup_replace", "lookup_add", "duplicate_keys", "generate_ids", "supplier_lookup_misses",
         "replay_failed_requests", "order_payload_rejects", "order_import_outcomes", "load_counters", "import_order_payloads",
         "insert_or_update", "replace_rows", "insert_ignore", "cast_to_schema", "quarantine_invalid", "flatten_complex",
-        "expand_attribute_group", "nested_child_rows", "validate_schema",
+        "expand_attribute_group", "nested_child_rows", "validate_schema", "request_status_after_import",
     ]
 })
 CASES.update({
