@@ -100,3 +100,54 @@ def incremental_transfer_job(spark: SparkSession, tables_dir: str, staging: str,
            None, None, dt.datetime.now())
     spark.createDataFrame([row], RUN_LOG_SCHEMA).write.mode("append").parquet(run_log)
     return spark.read.parquet(run_log).where(F.col("flow_run_oid") == run_id)
+
+
+class FlowStopped(RuntimeError):
+    """Raised after a job has saved its messages, when its checks decide that the flow stops."""
+
+
+def activity_import_job(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[int, int]:
+    """Writes the typed activity rows of all uploads to staging and one error note per unreadable upload.
+
+    The workbooks are decoded once (cached) for both outputs. Returns (rows, notes).
+    """
+    from loadwright.plans.uploads import activity_sheet_rows, typed_activities, workbook_problems
+
+    decoded, events = activity_sheet_rows(spark, tables_dir)
+    decoded = decoded.cache()
+    try:
+        typed_activities(decoded, events).write.parquet(f"{out_dir}/activities")
+        workbook_problems(decoded).write.parquet(f"{out_dir}/notes")
+    finally:
+        decoded.unpersist()
+    return spark.read.parquet(f"{out_dir}/activities").count(), spark.read.parquet(f"{out_dir}/notes").count()
+
+
+def sql_checks_job(spark: SparkSession, tables_dir: str, out_dir: str) -> int:
+    """Saves one message per offending row of every SQL check, then stops the flow when a check hit."""
+    messages = order_table.run_sql_checks(spark, tables_dir)
+    messages.write.parquet(f"{out_dir}/check_messages")
+    saved = spark.read.parquet(f"{out_dir}/check_messages")
+    if saved.where("stop_flow").limit(1).count() > 0:
+        raise FlowStopped(f"{saved.count()} check messages saved; the flow stops")
+    return saved.count()
+
+
+def check_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> list:
+    """Writes one note per check with its failure count; after all checks ran, stops the step when asked to."""
+    report = order_table.check_report(spark, tables_dir)
+    report.select(F.concat(F.col("check_name"), F.lit(": "), F.col("failures"), F.lit(" rows failed")).alias("message"),
+                  F.when(F.col("failures") > 0, "warning").otherwise("info").alias("message_type"),
+                  F.col("failures").cast("int").alias("count_errors"), "stop").write.parquet(f"{out_dir}/check_notes")
+    notes_written = spark.read.parquet(f"{out_dir}/check_notes").collect()
+    if any(r["stop"] for r in notes_written):
+        raise FlowStopped("row checks failed; the step stops")
+    return notes_written
+
+
+def invalidate_runs_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Writes the run log with every flow's latest run invalidated, as a new table."""
+    from loadwright.operators import runlog
+
+    runs = table(spark, tables_dir, "step_runs")
+    runlog.invalidate_runs(runs, runlog.latest_runs_scope(runs)).write.parquet(f"{out_dir}/step_runs")

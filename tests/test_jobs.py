@@ -52,3 +52,21 @@ def test_incremental_transfer_reads_from_the_stored_mark(spark, sf001):
     expected = orders.where(F.col("modified_on") >= F.lit("2026-06-14 23:00:00").cast("timestamp_ntz")).count()
     assert second["result_count"] == expected
     assert first["result_count"] == orders.count()
+
+
+def test_activity_import_and_gates(spark, sf001):
+    import pytest
+
+    out = tempfile.mkdtemp(prefix="activities-")
+    rows, problems = jobs.activity_import_job(spark, sf001, out)
+    assert rows > 0 and problems > 0
+    uploads = spark.read.parquet(f"{sf001}/file_uploads.parquet").count()
+    assert spark.read.parquet(f"{out}/activities").select("upload_oid").distinct().count() + problems <= uploads
+    with pytest.raises(jobs.FlowStopped):
+        jobs.sql_checks_job(spark, sf001, out)
+    assert spark.read.parquet(f"{out}/check_messages").count() > 0
+    with pytest.raises(jobs.FlowStopped):
+        jobs.check_report_job(spark, sf001, out)
+    assert spark.read.parquet(f"{out}/check_notes").count() == 2
+    jobs.invalidate_runs_job(spark, sf001, out)
+    assert spark.read.parquet(f"{out}/step_runs").count() == spark.read.parquet(f"{sf001}/step_runs.parquet").count()
