@@ -6,7 +6,7 @@ import pytest
 
 from loadwright.plans import catalog, notes, order_table, partners, request_log, run_log
 from loadwright.plans import order_imports as OI
-from loadwright.plans import uploads
+from loadwright.plans import integrity, uploads
 from tests.sqlcompare import compare, duck
 
 CASES = {
@@ -86,6 +86,8 @@ CASES.update({
     ]
 })
 CASES.update({
+    "dangling_references": (integrity.dangling_references, integrity.DANGLING_REFERENCES_SQL),
+    "ambiguous_partner_numbers": (integrity.ambiguous_partner_numbers, integrity.AMBIGUOUS_PARTNER_NUMBERS_SQL),
     "best_version": (catalog.best_version, catalog.BEST_VERSION_SQL),
     "lineage_closure": (catalog.lineage_closure, catalog.LINEAGE_CLOSURE_SQL),
     "upload_integrity_check": (uploads.upload_integrity_check, uploads.UPLOAD_INTEGRITY_CHECK_SQL),
