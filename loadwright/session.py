@@ -57,14 +57,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least the session's default parallelism before CPU-heavy work.
+    """``df`` spread over the session's cores before CPU-heavy work, when its scan would leave most of them idle.
 
     A small table stored as one file is scanned by one task; parsing its JSON
     or workbooks there would leave every other core idle. When the scan yields
-    fewer partitions than there are cores, rows are redistributed round-robin;
-    a large input already has enough splits and is left as it is (no shuffle).
+    fewer than a quarter as many partitions as there are cores, rows are
+    redistributed round-robin over all cores. A large input already has enough
+    splits and is left as it is, so it is never shuffled for this.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 4 >= cores:
         return df
-    return df.repartition(want)
+    return df.repartition(cores)
