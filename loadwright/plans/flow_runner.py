@@ -155,15 +155,16 @@ def order_import_steps(tables_dir: str, staging: str) -> list[Step]:
     def check(ctx: StepContext) -> StepResult:
         recs = ctx.spark.read.parquet(ctx.outputs["records"]).where(F.col("flow_run_oid") == ctx.flow_run_oid)
         checked = order_imports._reasons(R.with_supplier(recs, table(ctx.spark, tables_dir, "partners")))
-        rejects = checked.where(F.size("reasons") > 0).select("request_oid", "position", "number", "reasons")
-        rejects.write.mode("overwrite").parquet(f"{staging}/quarantine")
-        ctx.outputs["checked"] = checked
-        reasons = ctx.spark.read.parquet(f"{staging}/quarantine").select(
+        rejects = checked.where(F.size("reasons") > 0).select(
+            "request_oid", "position", "number", "reasons", F.lit(ctx.flow_run_oid).alias("flow_run_oid"))
+        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("flow_run_oid").parquet(f"{staging}/quarantine")
+        quarantined = ctx.spark.read.parquet(f"{staging}/quarantine").where(F.col("flow_run_oid") == ctx.flow_run_oid)
+        reasons = quarantined.select(
             F.lit(ctx.step_run_oid).alias("step_run_oid"), F.explode("reasons").alias("reason"))
         messages = group_errors(reasons.withColumn("message", F.concat(F.lit("Rejected: "), F.col("reason"))), ["step_run_oid"], "message")
         notes = [Note(r["message"] + (f" ({r['occurrences']} records)" if r["grouped"] else ""), "error", errors=int(r["occurrences"]))
                  for r in messages.collect()]
-        n = ctx.spark.read.parquet(f"{staging}/quarantine").count()
+        n = quarantined.count()
         return StepResult(n, None, notes)
 
     def load(ctx: StepContext) -> StepResult:

@@ -103,7 +103,7 @@ def export_orders_json(spark: SparkSession, tables_dir: str, limit: int = 1000)
 
 def write_pages(pages: DataFrame, path: str) -> None:
     """Writes one JSON document per page, nulls kept."""
-    pages.select(F.to_json(F.struct("page_offset", "page_limit", "rows"), {"ignoreNullFields": "false"}).alias("value")).write.mode("overwrite").text(path)
+    pages.select(F.to_json(F.struct("page_offset", "page_limit", "rows"), {"ignoreNullFields": "false"}).alias("value")).write.mode("errorifexists").text(path)
 
 
 def set_additional_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,4 +46,4 @@ def render_row_batches(
 
 def write_statements(statements: DataFrame, path: str) -> None:
     """Writes one statement per line as text files, ordered by batch within each file."""
-    statements.sortWithinPartitions("batch_no").select("statement").write.mode("overwrite").text(path)
+    statements.sortWithinPartitions("batch_no").select("statement").write.mode("errorifexists").text(path)
