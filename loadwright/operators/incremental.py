@@ -26,9 +26,9 @@ def incremental_by_query(df: DataFrame, time_col: str, current_mark: DataFrame,
     """Rows with ``last_mark < time <= current_mark``; the current mark is a one-value query.
 
     ``current_mark`` is a one-row frame with column ``current_mark``; it is
-    joined as a broadcast constant so the whole read is one job.
+    used as a scalar subquery, computed once.
     """
-    rows = df.crossJoin(F.broadcast(current_mark))
+    rows = df.withColumn("current_mark", current_mark.select("current_mark").scalar())
     cond = F.col(time_col) <= F.col("current_mark")
     if last_mark is not None:
         cond = cond & (F.col(time_col) > ts(last_mark))

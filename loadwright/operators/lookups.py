@@ -75,12 +75,11 @@ def lookup_add(df: DataFrame, lookup: DataFrame, matches: Mapping[str, str], loo
 def lookup_scalar(df: DataFrame, lookup: DataFrame, column: str, where: Column | str | None, to: str, pick: str = "min") -> DataFrame:
     """The ``=Lookup(...)`` formula: one value from another table on every row.
 
-    The value is a one-row aggregate, so broadcasting it is bounded by construction.
+    The value is a scalar subquery (a one-row aggregate computed once).
     """
     src = lookup.where(F.expr(where) if isinstance(where, str) else where) if where is not None else lookup
     agg = F.min(column) if pick == "min" else F.max(column)
-    value = src.agg(agg.alias(to))
-    return df.crossJoin(F.broadcast(value))
+    return df.withColumn(to, src.agg(agg).scalar())
 
 
 @dataclass(frozen=True)

@@ -144,27 +144,34 @@ def incremental_order_transfer(spark: SparkSession, tables_dir: str, last_mark:
 
 
 def catch_up_runs(spark: SparkSession, first_mark: str, first_run: str, runs: int, every_hours: int = 24, offset_minutes: int = -60) -> DataFrame:
-    """The schedule of incremental runs: run time and the mark each run starts from.
+    """The schedule of incremental runs: run number, run time and the mark each run starts from.
 
     The first run starts at ``first_mark``; each later run starts at the previous
     run's time plus the (negative) offset. Its size is the number of runs.
     """
     start = ts(first_run)
-    ids = spark.range(0, runs).select(F.col("id").cast("int").alias("__k"))
-    run_time = start + F.make_dt_interval(hours=F.col("__k") * every_hours)
-    prev = start + F.make_dt_interval(hours=(F.col("__k") - 1) * every_hours) + F.make_dt_interval(mins=F.lit(offset_minutes))
-    return ids.select(run_time.alias("run_time"), F.when(F.col("__k") == 0, ts(first_mark)).otherwise(prev).alias("mark"))
+    ids = spark.range(0, runs).select(F.col("id").cast("int").alias("run_no"))
+    run_time = start + F.make_dt_interval(hours=F.col("run_no") * every_hours)
+    prev = start + F.make_dt_interval(hours=(F.col("run_no") - 1) * every_hours) + F.make_dt_interval(mins=F.lit(offset_minutes))
+    return ids.select("run_no", run_time.alias("run_time"), F.when(F.col("run_no") == 0, ts(first_mark)).otherwise(prev).alias("mark"))
 
 
-def incremental_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replays June's daily incremental transfers: per order, how many runs read it and the first run's date.
+def incremental_catch_up(spark: SparkSession, tables_dir: str, first_mark: str = "2026-06-01 00:00:00",
+                         first_run: str = "2026-06-02 00:00:00", runs: int = 30, every_hours: int = 24,
+                         offset_minutes: int = -60) -> DataFrame:
+    """Replays daily incremental transfers: per order, how many runs read it and the first run's date.
 
-    Each row is compared with the schedule, a broadcast of one row per run
-    (its size is the run count, a parameter), so the log is read once.
+    A row changed at time m can only be read by the run whose period holds m
+    and its neighbours (the offset is shorter than a period), so each row is
+    paired with those candidate run numbers and equi-joined to the schedule;
+    the exact window test then decides. No row is compared with every run.
     """
-    schedule = catch_up_runs(spark, "2026-06-01 00:00:00", "2026-06-02 00:00:00", 30)
+    schedule = catch_up_runs(spark, first_mark, first_run, runs, every_hours, offset_minutes)
     o = orders(spark, tables_dir).select("order_uid", "modified_on")
-    hits = o.join(F.broadcast(schedule), (o["modified_on"] >= F.col("mark")) & (o["modified_on"] < F.col("run_time")), "inner")
+    period = every_hours * 3600
+    k = F.floor(F.timestamp_diff("SECOND", ts(first_run), F.col("modified_on")) / period).cast("int") + 1
+    candidates = o.select("order_uid", "modified_on", F.explode(F.array(k - 1, k, k + 1)).alias("run_no"))
+    hits = candidates.join(schedule, "run_no").where((F.col("modified_on") >= F.col("mark")) & (F.col("modified_on") < F.col("run_time")))
     return hits.groupBy("order_uid").agg(F.count(F.lit(1)).cast("int").alias("reads"), F.to_date(F.min("run_time")).alias("first_run"))
 
 
