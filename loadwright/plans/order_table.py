@@ -16,7 +16,7 @@ from loadwright.operators.ordered import paginate as page_of
 from loadwright.operators.quality import Check, SqlCheck, check_mark as mark, check_remove as remove, check_report as report, sql_checks
 from loadwright.session import new_work_dir
 from loadwright.sources.export import json_export as export_json, paged_documents
-from loadwright.sources.jdbc import write_jdbc_batches
+from loadwright.sources.jdbc import read_jdbc, write_jdbc_batches
 from loadwright.sources.tables import table
 
 ORDER_CHECKS = [
@@ -180,12 +180,20 @@ def write_orders_jdbc(spark: SparkSession, tables_dir: str, url: str | None = No
 
     Without ``url`` an in-memory Derby database inside this JVM is used
     (embedded, no server); on a cluster pass the URL of a shared database.
+    The read-back is split into ``order_date`` ranges (bounds from a one-row
+    aggregate), one connection per range, instead of one task reading all rows.
     """
     src = orders(spark, tables_dir)
     url = url or f"jdbc:derby:memory:loadwright_{uuid.uuid4().hex[:12]};create=true"
-    write_jdbc_batches(src, url, table_name, rows_per_query, mode="overwrite",
-                       properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
-    back = spark.read.format("jdbc").option("url", url).option("dbtable", table_name).option("driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver").option("preferTimestampNTZ", "true").load()
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    write_jdbc_batches(src, url, table_name, rows_per_query, mode="overwrite", properties=driver)
+    bounds = src.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).collect()[0]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if bounds["lo"] is not None and bounds["lo"] < bounds["hi"]:
+        back = read_jdbc(spark, url, table_name, driver, partition_column="order_date", lower_bound=str(bounds["lo"]),
+                         upper_bound=str(bounds["hi"]), num_partitions=partitions, ntz=True)
+    else:
+        back = read_jdbc(spark, url, table_name, driver, ntz=True)
     lower = {c.lower(): c for c in back.columns}
     return back.select(*[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in src.schema.fields])
 
