@@ -78,3 +78,17 @@ def test_mask_keeps_length_and_classes(spark, text):
     got = spark.range(1).select(mask_text(F.lit(text)).alias("m")).collect()[0]["m"]
     want = "".join("X" if c.isupper() else "x" if c.islower() else "n" if c.isdecimal() else c for c in text)
     assert got == want
+
+
+def test_row_template_quotes_and_nulls(spark):
+    df = spark.createDataFrame([("u1", "O'Neil", 5), ("u2", "", None)], "uid string, name string, n int")
+    out = render_row_batches(df, "INSERT INTO p VALUES ", "('[#uid#]', '[#name#]', [#n#])", ["uid"], 500).collect()[0]
+    assert out["statement"] == "INSERT INTO p VALUES ('u1', 'O''Neil', 5), ('u2', NULL, NULL);"
+
+
+def test_zero_parameter_is_kept(spark):
+    from loadwright.operators.filters import Condition, filter_by_parameters
+
+    df = spark.createDataFrame([(0, "a"), (1, "b")], "status int, m string")
+    out = filter_by_parameters(df, [Condition("status", "==", "[#s#]"), Condition("m", "==", "[#m#]")], {"s": 0, "m": ""})
+    assert [r["m"] for r in out.collect()] == ["a"]
