@@ -16,6 +16,7 @@ from loadwright.operators.loads import upsert_matching
 from loadwright.operators.lookups import lookup_values
 from loadwright.operators.mapping import expand_attribute_group as expand_attributes
 from loadwright.operators.quality import FieldRule, duplicate_keys as duplicate_key_rows
+from loadwright.operators.runlog import load_counters as audit_counters
 from loadwright.operators.quality import quarantine_invalid as quarantine
 from loadwright.operators.quality import validate_schema as validate
 from loadwright.plans import order_rules as R
@@ -110,17 +111,10 @@ def load_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = R.order_records(R.order_requests(spark, tables_dir))
     numbers = table(spark, tables_dir, "order_target").select(F.col("number").alias("__existing")).distinct()
     tagged = recs.join(numbers, recs["number"] == numbers["__existing"], "left")
-    error = F.col("number_missing") | ~F.col("date_ok")
-    create = ~error & F.col("__existing").isNull()
-    update = ~error & F.col("__existing").isNotNull()
-    return tagged.groupBy("request_oid").agg(
-        F.count(F.lit(1)).alias("reads"),
-        F.count_if(create).alias("creates"),
-        F.count_if(update).alias("updates"),
-        F.count_if(create | update).alias("writes"),
-        F.lit(0).cast("bigint").alias("deletes"),
-        F.count_if(error).alias("errors"),
-    )
+    op = (F.when(F.col("number_missing") | ~F.col("date_ok"), F.lit("error"))
+          .when(F.col("__existing").isNotNull(), F.lit("update")).otherwise(F.lit("create")))
+    counters = audit_counters(tagged.withColumn("_op", op), ["request_oid"])
+    return counters.select("request_oid", "reads", "creates", "updates", "writes", "deletes", "errors")
 
 
 def replay_failed_requests(spark: SparkSession, tables_dir: str, run_id: str = REPLAY_RUN_ID) -> DataFrame:
