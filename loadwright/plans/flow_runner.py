@@ -191,8 +191,8 @@ def order_import_steps(tables_dir: str, staging: str) -> list[Step]:
 def run_flow_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the order import flow once and returns the run-log rows it appended."""
     work = new_work_dir(spark, "flow-run")
-    routes = table(spark, tables_dir, "service_routes").where(F.col("route") == R.ORDER_ROUTE).select("flow_oid").collect()
-    flow_oid = routes[0]["flow_oid"] if routes else _id("orders")
+    route = table(spark, tables_dir, "service_routes").where(F.col("route") == R.ORDER_ROUTE).select("flow_oid").first()
+    flow_oid = route["flow_oid"] if route else _id("orders")
     flow_run_oid = _id(flow_oid, work)
     steps = order_import_steps(tables_dir, f"{work}/staging")
     return run_flow(spark, flow_oid, steps, f"{work}/step_runs", f"{work}/step_notes", flow_run_oid,
