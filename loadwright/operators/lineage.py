@@ -6,9 +6,7 @@ the roles are conditional aggregates per (flow, object).
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROLE_LEVELS = {"E": 1, "T": 2, "L": 3}
@@ -99,19 +97,18 @@ def lineage_closure(edges: DataFrame, checkpoint: bool = True, max_rounds: int =
 
     ``edges`` has ``from_oid`` and ``to_oid``. Each round extends the newest
     paths by one edge and keeps only pairs not seen before, so the loop ends
-    after the longest shortest path; an object on a cycle reaches itself.
-    Every round's new pairs are checkpointed to the shared checkpoint folder;
-    the known pairs are the union of those pieces, so plans stay short and a
-    lost executor costs at most one round. The driver only reads one
-    emptiness test per round.
+    after the longest shortest path; an object on a cycle reaches itself. The
+    known pairs are checkpointed every round to keep plans short; the driver
+    only reads one count per round.
     """
+    spark: SparkSession = edges.sparkSession
     e = edges.select(F.col("from_oid").alias("__from"), F.col("to_oid").alias("__to")).distinct()
-    first = e.select(F.col("__to").alias("object_oid"), F.col("__from").alias("upstream_oid"), F.lit(1).alias("hops"))
-    first = first.checkpoint() if checkpoint else first.cache()
-    parts = [first]
-    frontier = first
+    known = e.select(F.col("__to").alias("object_oid"), F.col("__from").alias("upstream_oid"), F.lit(1).alias("hops"))
+    frontier = known
+    if checkpoint:
+        known = known.checkpoint()
+        frontier = known
     for _ in range(max_rounds):
-        known = reduce(lambda a, b: a.unionByName(b), parts)
         step = frontier.join(e, frontier["upstream_oid"] == e["__to"], "inner").select(
             "object_oid", F.col("__from").alias("upstream_oid"), (F.col("hops") + 1).alias("hops")
         ).dropDuplicates(["object_oid", "upstream_oid"])
@@ -119,6 +116,8 @@ def lineage_closure(edges: DataFrame, checkpoint: bool = True, max_rounds: int =
         new = new.checkpoint() if checkpoint else new.cache()
         if new.isEmpty():
             break
-        parts.append(new)
+        known = known.unionByName(new)
+        if checkpoint:
+            known = known.checkpoint()
         frontier = new
-    return reduce(lambda a, b: a.unionByName(b), parts).withColumn("hops", F.col("hops").cast("int"))
+    return known.withColumn("hops", F.col("hops").cast("int"))
