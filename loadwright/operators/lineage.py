@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.session import work_root
+
 ROLE_LEVELS = {"E": 1, "T": 2, "L": 3}
 
 
@@ -102,6 +104,8 @@ def lineage_closure(edges: DataFrame, checkpoint: bool = True, max_rounds: int =
     only reads one count per round.
     """
     spark: SparkSession = edges.sparkSession
+    if checkpoint:
+        work_root(spark)
     e = edges.select(F.col("from_oid").alias("__from"), F.col("to_oid").alias("__to")).distinct()
     known = e.select(F.col("__to").alias("object_oid"), F.col("__from").alias("upstream_oid"), F.lit(1).alias("hops"))
     frontier = known
