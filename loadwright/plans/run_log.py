@@ -426,3 +426,27 @@ SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS id, date, year(date) AS year
   coalesce(frc.n, 0) AS flow_runs, coalesce(src.n, 0) AS step_runs
 FROM d LEFT JOIN frc ON frc.d = d.date LEFT JOIN src ON src.d = d.date
 """
+
+
+def flow_run_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per step run, where it sits on its flow run's timeline: seconds from the run's first start, and its duration.
+
+    The run starts are one aggregate joined back on the run id, so a flow with
+    many runs is never gathered into one task. Unfinished steps have no duration.
+    """
+    runs = step_runs(spark, tables_dir)
+    starts = runs.groupBy(F.col("flow_run_oid").alias("__run")).agg(F.min("start_time").alias("__run_start"))
+    joined = runs.join(starts, runs["flow_run_oid"] == starts["__run"], "inner")
+    return joined.select(
+        "flow_run_oid", "flow_oid", F.col("oid").alias("step_run_oid"), "step_oid", "flow_run_pos",
+        seconds_between(F.col("__run_start"), F.col("start_time")).alias("offset_seconds"),
+        seconds_between(F.col("start_time"), F.col("end_time")).alias("duration_seconds"),
+    )
+
+
+FLOW_RUN_TIMELINE_SQL = """
+SELECT r.flow_run_oid, r.flow_oid, r.oid AS step_run_oid, r.step_oid, r.flow_run_pos,
+  date_diff('microsecond', s.st, r.start_time) / 1000000.0 AS offset_seconds,
+  date_diff('microsecond', r.start_time, r.end_time) / 1000000.0 AS duration_seconds
+FROM step_runs r JOIN (SELECT flow_run_oid, min(start_time) AS st FROM step_runs GROUP BY 1) s ON s.flow_run_oid = r.flow_run_oid
+"""

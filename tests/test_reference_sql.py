@@ -29,6 +29,7 @@ CASES = {
     "incremental_by_query": (run_log.incremental_by_query, run_log.INCREMENTAL_BY_QUERY_SQL),
     "top_error_messages": (run_log.top_error_messages, run_log.TOP_ERROR_MESSAGES_SQL),
     "run_log_calendar": (run_log.run_log_calendar, run_log.RUN_LOG_CALENDAR_SQL),
+    "flow_run_timeline": (run_log.flow_run_timeline, run_log.FLOW_RUN_TIMELINE_SQL),
 }
 
 ORDERED = {"read_table", "top_error_messages"}
