@@ -92,3 +92,40 @@ def test_zero_parameter_is_kept(spark):
     df = spark.createDataFrame([(0, "a"), (1, "b")], "status int, m string")
     out = filter_by_parameters(df, [Condition("status", "==", "[#s#]"), Condition("m", "==", "[#m#]")], {"s": 0, "m": ""})
     assert [r["m"] for r in out.collect()] == ["a"]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["DE", "PL", "", None]), st.sampled_from(["v1", "", None])), min_size=1, max_size=12))
+def test_batch_defaults_match_the_rule(spark, rows):
+    from loadwright.operators.mapping import fill_base_columns
+
+    data = [(i, c, v) for i, (c, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, country string, vat string")
+    got = {r["id"]: (r["country"], r["vat"], r["region"]) for r in
+           fill_base_columns(df, {"country": "Unknown", "vat": "none", "region": "EU"}, scope=["country"]).collect()}
+    want = {}
+    for i, c, v in data:
+        batch = [r for r in data if r[1] == c]
+        empty = lambda x: x is None or x == ""
+        fill_c = all(empty(r[1]) for r in batch)
+        fill_v = all(empty(r[2]) for r in batch)
+        want[i] = ("Unknown" if fill_c else c, "none" if fill_v else v, "EU")
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.sampled_from(["s", None])), min_size=1, max_size=12))
+def test_checks_remove_in_order(spark, rows):
+    from loadwright.operators.quality import Check, check_remove, check_report
+
+    data = [(i, t, s) for i, (t, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id int, total int, supplier string")
+    checks = [Check("negative_total", "total < 0", stop_on_check_failed=True), Check("no_supplier", "supplier IS NULL")]
+    got = {r["id"]: r["removed_by"] for r in check_remove(df, checks).collect()}
+    want = {i: ("negative_total" if t is not None and t < 0 else "no_supplier" if s is None else None) for i, t, s in data}
+    assert got == want
+    report = {r["check_name"]: (r["failures"], r["stop"]) for r in check_report(df, checks).collect()}
+    neg = sum(1 for v in want.values() if v == "negative_total")
+    nos = sum(1 for v in want.values() if v == "no_supplier")
+    stop = neg > 0 or all(v is not None for v in want.values())
+    assert report == {"negative_total": (neg, stop), "no_supplier": (nos, stop)}
