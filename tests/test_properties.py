@@ -129,3 +129,28 @@ def test_checks_remove_in_order(spark, rows):
     nos = sum(1 for v in want.values() if v == "no_supplier")
     stop = neg > 0 or all(v is not None for v in want.values())
     assert report == {"negative_total": (neg, stop), "no_supplier": (nos, stop)}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["g1", "g2", None]), st.integers(0, 5), st.booleans(), st.booleans()), min_size=1, max_size=15),
+       st.integers(1, 3))
+def test_newest_n_and_richest(spark, rows, n):
+    from loadwright.operators.ordered import newest_n, richest_record
+
+    data = [(f"id{i:02d}", g, t, "a" if a else None, "b" if b else None) for i, (g, t, a, b) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id string, g string, t int, a string, b string")
+    order = [F.col("t").desc(), F.col("id").desc()]
+    got = {r["id"]: r["rank"] for r in newest_n(df, ["g"], order, n).collect()}
+    want = {}
+    for g in {r[1] for r in data}:
+        members = sorted((r for r in data if r[1] == g), key=lambda r: (r[2], r[0]), reverse=True)
+        for rank, r in enumerate(members[:n], start=1):
+            want[r[0]] = rank
+    assert got == want
+    picked = {r["g"]: (r["id"], r["filled"]) for r in richest_record(df, ["g"], order, "id", n, ["a", "b"]).collect()}
+    expect = {}
+    for g in {r[1] for r in data}:
+        members = sorted((r for r in data if r[1] == g), key=lambda r: (r[2], r[0]), reverse=True)[:n]
+        best = max(enumerate(members), key=lambda p: ((p[1][3] is not None) + (p[1][4] is not None), -p[0]))[1]
+        expect[g] = (best[0], (best[3] is not None) + (best[4] is not None))
+    assert picked == expect
