@@ -154,3 +154,37 @@ def test_newest_n_and_richest(spark, rows, n):
         best = max(enumerate(members), key=lambda p: ((p[1][3] is not None) + (p[1][4] is not None), -p[0]))[1]
         expect[g] = (best[0], (best[3] is not None) + (best[4] is not None))
     assert picked == expect
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["r1", "r2", None]), st.sampled_from(["e1", "e2"])), min_size=1, max_size=20))
+def test_error_grouping(spark, rows):
+    from collections import Counter
+
+    from loadwright.operators.quality import group_errors
+
+    df = spark.createDataFrame(rows, "step_run_oid string, message string")
+    got = Counter(tuple(r) for r in group_errors(df, ["step_run_oid"]).collect())
+    want: Counter = Counter()
+    for scope in {r[0] for r in rows}:
+        msgs = [m for s, m in rows if s == scope]
+        if len(msgs) <= 5:
+            want.update((scope, m, 1, False) for m in msgs)
+        else:
+            want.update((scope, m, c, True) for m, c in Counter(msgs).items())
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["s1", "s2", "s3"]), st.integers(0, 9)), min_size=1, max_size=25))
+def test_lower_median(spark, rows):
+    from loadwright.operators.ordered import lower_median
+
+    data = [(s, float(v), f"o{i:02d}") for i, (s, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "step string, d double, oid string")
+    got = {r["step"]: r["d"] for r in lower_median(df, "step", "d", "oid").collect()}
+    want = {}
+    for s in {r[0] for r in data}:
+        vals = sorted(v for t, v, _ in data if t == s)
+        want[s] = vals[(len(vals) - 1) // 2]
+    assert got == want
