@@ -188,3 +188,25 @@ def test_lower_median(spark, rows):
         vals = sorted(v for t, v, _ in data if t == s)
         want[s] = vals[(len(vals) - 1) // 2]
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 4), st.sampled_from(["x", "y", None]),
+                          st.one_of(st.none(), st.integers(0, 9))), min_size=1, max_size=15))
+def test_stitched_record_and_latest_run(spark, rows):
+    from loadwright.operators.runlog import latest_flow_run, stitched_record
+
+    data = [(g, t, f"n{i:02d}", c, r) for i, (g, t, c, r) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g string, t int, oid string, code string, reads int")
+    got = {r["g"]: (r["code"], r["reads"]) for r in stitched_record(df, ["g"], ["t", "oid"], ["code", "reads"]).collect()}
+    want = {}
+    for g in {r[0] for r in data}:
+        members = sorted((r for r in data if r[0] == g), key=lambda r: (r[1], r[2]), reverse=True)
+        want[g] = (next((r[3] for r in members if r[3] is not None), None), next((r[4] for r in members if r[4] is not None), None))
+    assert got == want
+    runs = spark.createDataFrame([(g or "f", f"run{t}", t) for g, t, _, _, _ in data], "flow_oid string, flow_run_oid string, start_time int")
+    latest = {r["flow_oid"]: r["flow_run_oid"] for r in latest_flow_run(runs).collect()}
+    expect = {}
+    for g in {(r[0] or "f") for r in data}:
+        expect[g] = max(((t, f"run{t}") for gg, t, _, _, _ in data if (gg or "f") == g))[1]
+    assert latest == expect
