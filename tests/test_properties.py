@@ -210,3 +210,17 @@ def test_stitched_record_and_latest_run(spark, rows):
     for g in {(r[0] or "f") for r in data}:
         expect[g] = max(((t, f"run{t}") for gg, t, _, _, _ in data if (gg or "f") == g))[1]
     assert latest == expect
+
+
+@SETTINGS
+@given(st.lists(st.integers(0, 5), min_size=0, max_size=30), st.integers(0, 10), st.one_of(st.none(), st.integers(1, 8)))
+def test_paginate(spark, values, offset, limit):
+    from loadwright.operators.ordered import paginate
+
+    data = [(f"u{i:02d}", v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(data, "uid string, v int")
+    got = [(r["row_no"], r["uid"]) for r in paginate(df, "uid", limit, offset, [F.col("v").desc()]).orderBy("row_no").collect()]
+    ordered = sorted(data, key=lambda r: (-r[1], r[0]))[offset:]
+    if limit is not None:
+        ordered = ordered[:limit]
+    assert got == [(i + 1, r[0]) for i, r in enumerate(ordered)]
