@@ -224,3 +224,29 @@ def test_paginate(spark, values, offset, limit):
     if limit is not None:
         ordered = ordered[:limit]
     assert got == [(i + 1, r[0]) for i, r in enumerate(ordered)]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(-2, 32), st.sampled_from([0, 1, 59 * 60, 60 * 60 - 1, 23 * 3600, 23 * 3600 + 1, 86399])),
+                min_size=1, max_size=12))
+def test_catch_up_matches_replay(spark, rows):
+    import datetime as dt
+    import tempfile
+
+    from loadwright.plans.order_table import incremental_catch_up
+
+    base = dt.datetime(2026, 6, 1)
+    data = [(f"o{i:02d}", base + dt.timedelta(days=d, seconds=s)) for i, (d, s) in enumerate(rows)]
+    folder = tempfile.mkdtemp(prefix="catchup-")
+    spark.createDataFrame(data, "order_uid string, modified_on timestamp_ntz").write.parquet(f"{folder}/order_target.parquet")
+    got = {r["order_uid"]: (r["reads"], r["first_run"]) for r in incremental_catch_up(spark, folder).collect()}
+    want = {}
+    mark = dt.datetime(2026, 6, 1)
+    for k in range(30):
+        run = dt.datetime(2026, 6, 2) + dt.timedelta(days=k)
+        for uid, m in data:
+            if mark <= m < run:
+                reads, first = want.get(uid, (0, run.date()))
+                want[uid] = (reads + 1, first)
+        mark = run - dt.timedelta(minutes=60)
+    assert got == want
