@@ -250,3 +250,33 @@ def test_catch_up_matches_replay(spark, rows):
                 want[uid] = (reads + 1, first)
         mark = run - dt.timedelta(minutes=60)
     assert got == want
+
+
+attr_value = st.one_of(st.none(), st.text(alphabet="ABC-0", max_size=4), st.integers(-3, 3), st.sampled_from([1.0, 2.5]), st.booleans())
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.dictionaries(st.sampled_from(["cost_center", "priority", "incoterm", "x"]), attr_value, max_size=3)),
+                min_size=1, max_size=8))
+def test_attribute_group_types(spark, objects):
+    import json
+
+    from loadwright.operators.mapping import expand_attribute_group
+
+    rows = [(i, json.dumps(o) if o is not None else None) for i, o in enumerate(objects)]
+    df = spark.createDataFrame(rows, "id int, attrs string").withColumn("v", F.try_parse_json("attrs"))
+    out = expand_attribute_group(df, F.col("v"), [("cost_center", "string"), ("priority", "bigint"), ("incoterm", "string")])
+    got = {r["id"]: (r["cost_center"], r["priority"], r["incoterm"]) for r in out.collect()}
+
+    def typed(o, key, kind):
+        if not isinstance(o, dict) or key not in o:
+            return None
+        v = o[key]
+        if kind == "string":
+            return v if isinstance(v, str) else None
+        if isinstance(v, bool) or not isinstance(v, (int, float)):
+            return None
+        return int(v) if float(v).is_integer() else None
+
+    want = {i: (typed(o, "cost_center", "string"), typed(o, "priority", "int"), typed(o, "incoterm", "string")) for i, o in enumerate(objects)}
+    assert got == want
