@@ -38,7 +38,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, doc_id: str = "doc_id",
             return pa.RecordBatch.from_arrays([batch["id"].take(columns[0]), *columns[1:]], [doc_id, "piece", "start", "length", "ids"])
 
         for i, value in enumerate(tw.text_array(batch["text"])):
-            ids = encode(value.as_py().split()) + last
+            ids = encode(value.as_py()) + last
             for piece, at in enumerate(range(0, len(ids), step)):
                 part = ids[at : at + step]
                 for row, item in zip(rows, (i, piece, at // 4, len(part) // 4, part), strict=True):

@@ -7,9 +7,8 @@ words in turn. Most words of a table are frequent ones, which this way are encod
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable
+from array import array
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -21,36 +20,43 @@ PLAIN = regex.compile(r"[!-~¡-ÿ]+")
 
 
 class WordEncoder:
-    """Encodes texts given as bytes; a word's ids are kept as little-endian unsigned 32-bit numbers."""
+    """Encodes texts given as bytes; ids are kept as little-endian unsigned 32-bit numbers, by word and by piece of a word."""
 
     def __init__(self, path: str) -> None:
         self.whole = Tokenizer.from_file(path)
         self.model = self.whole.model
         self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
-    def _encode(self, word: bytes) -> bytes:
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            written = piece if piece.isascii() else self.to_bytes.pre_tokenize_str(piece)[0][0]
+            ids = array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
+            if len(self.pieces) >= CACHED_WORDS:
+                self.pieces.clear()
+            self.pieces[piece] = ids
+        return ids
+
+    def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if PLAIN.fullmatch(text) and "<|" not in text:
-            ids = []
-            for piece in PIECES.findall(text.lower()):
-                if not piece.isascii():
-                    piece = self.to_bytes.pre_tokenize_str(piece)[0][0]
-                ids += [token.id for token in self.model.tokenize(piece)]
-        else:
-            ids = self.whole.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def encode(self, words: Iterable[bytes]) -> bytes:
-        """The ids of a text's words."""
-        known = self.known
+            text = text.lower()
+            return self._piece(text) if text.isalpha() else b"".join([self._piece(p) for p in PIECES.findall(text)])
+        return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text."""
+        words = (text if b"<|" in text else text.lower()).split()  # in capitals, a special token's name is plain text
+        known = self.words
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            new = {w: self._encode(w) for w in {w for w in words if w not in known}}
+            new = {w: self._word(w) for w in {w for w in words if w not in known}}
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
-                new = {w: self._encode(w) for w in set(words)}
+                new = {w: self._word(w) for w in set(words)}
             known.update(new)
             return b"".join([known[w] for w in words])
 
