@@ -65,9 +65,13 @@ def extract(text: Column, path: str) -> Column:
     return F.get_json_object(text, path)
 
 
+#: Digits with an optional sign, fraction and exponent.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def numeric_text(text: Column) -> Column:
     """Double from a JSON number's text or from numeric text such as ``12.50``.
 
-    ``12,50`` or words give NULL instead of an error.
+    ``12,50``, words, ``NaN`` and the like give NULL instead of an error.
     """
-    return text.try_cast("double")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))

@@ -94,14 +94,14 @@ def lineage_edges(steps: DataFrame, services: DataFrame, routes: DataFrame, file
     return edges.withColumns({"source_level": F.col("source_level").cast("int"), "target_level": F.col("target_level").cast("int")}).distinct()
 
 
-def lineage_closure(edges: DataFrame, checkpoint: bool = True, max_rounds: int = 10_000) -> DataFrame:
+def lineage_closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """All upstream objects of every object with the fewest hops (breadth-first, one join per hop).
 
     ``edges`` has ``from_oid`` and ``to_oid``. Each round extends the newest
     paths by one edge and keeps only pairs not seen before, so the loop ends
     after the longest shortest path; an object on a cycle reaches itself. The
-    known pairs are checkpointed every round to keep plans short; the driver
-    only reads one count per round.
+    new pairs are checkpointed every round to keep plans short; the driver only
+    learns whether there were any.
     """
     spark: SparkSession = edges.sparkSession
     if checkpoint:
@@ -112,16 +112,13 @@ def lineage_closure(edges: DataFrame, checkpoint: bool = True, max_rounds: int =
     if checkpoint:
         known = known.checkpoint()
         frontier = known
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(e, frontier["upstream_oid"] == e["__to"], "inner").select(
             "object_oid", F.col("__from").alias("upstream_oid"), (F.col("hops") + 1).alias("hops")
         ).dropDuplicates(["object_oid", "upstream_oid"])
         new = step.join(known.select("object_oid", "upstream_oid"), ["object_oid", "upstream_oid"], "left_anti")
         new = new.checkpoint() if checkpoint else new.cache()
         if new.isEmpty():
-            break
+            return known.withColumn("hops", F.col("hops").cast("int"))
         known = known.unionByName(new)
-        if checkpoint:
-            known = known.checkpoint()
         frontier = new
-    return known.withColumn("hops", F.col("hops").cast("int"))

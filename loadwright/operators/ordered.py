@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadwright.session import work_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -24,17 +26,20 @@ def _sort_cols(order_by: Sequence[Column | str]) -> list[Column]:
 def global_row_index(df: DataFrame, order_by: Sequence[Column | str], index_col: str = "_index", partitions: int | None = None) -> DataFrame:
     """Adds the 0-based position of each row in the total order ``order_by``.
 
-    Rows are range-partitioned and sorted within partitions; each partition's
-    row count is a tiny aggregate whose running total is joined back. No step
-    puts all rows in one task. ``order_by`` must be a total order (break ties).
+    Rows are range-partitioned and sorted within partitions, and saved once with
+    their places there: a second pass could sample other partition bounds. Each
+    partition's row count is a tiny aggregate whose running total is joined
+    back. No step puts all rows in one task. ``order_by`` must be a total order
+    (break ties).
     """
+    work_root(df.sparkSession)
     cols = _sort_cols(order_by)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     ids = ranged.withColumn("__mid", F.monotonically_increasing_id())
     ids = ids.withColumn("__pid", F.shiftright(F.col("__mid"), _ROW_BITS)).withColumn(
         "__rix", F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    )
+    ).checkpoint()
     sizes = ids.groupBy("__pid").agg((F.max("__rix") + 1).alias("__n"))
     offsets = sizes.withColumn(
         "__off", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -81,18 +86,16 @@ def last_good_marks(step_runs: DataFrame, step_col: str = "step_oid") -> DataFra
     return out.select(step_col, F.col("oid").alias("run_oid"), F.col("increment_value").alias("mark"), "start_time")
 
 
-def version_rank(version: Column, width: int = 16) -> Column:
+def version_rank(version: Column) -> Column:
     """Sort key of a semantic version: numeric versions by their parts, then text versions, then NULL.
 
     Parts compare as integers with missing parts counting as 0 (``2.0`` equals
     ``2.0.0``); a version with a non-digit part ranks below every numeric one.
     """
-    parts = F.split(version, r"\.")
-    numeric = F.forall(parts, lambda p: p.rlike(r"^[0-9]+$"))
-    ints = F.transform(parts, lambda p: p.cast("decimal(38,0)"))
-    padded = F.concat(ints, F.array_repeat(F.lit(0).cast("decimal(38,0)"), F.greatest(F.lit(0), F.lit(width) - F.size(ints))))
+    numeric = version.rlike(r"^[0-9]+(\.[0-9]+)*$")
+    ints = F.transform(F.split(F.regexp_replace(version, r"(\.0+)+$", ""), r"\."), lambda p: p.cast("decimal(38,0)"))
     klass = F.when(version.isNull(), F.lit(0)).when(numeric, F.lit(2)).otherwise(F.lit(1))
-    return F.struct(klass.alias("k"), F.when(numeric, padded).alias("parts"))
+    return F.struct(klass.alias("k"), F.when(numeric, ints).alias("parts"))
 
 
 def best_version(df: DataFrame, key: str, version_col: str, id_col: str, prefix: str | None = None) -> DataFrame:

@@ -118,7 +118,7 @@ def run_flow(
             result = step.run(ctx)
         except Exception as exc:  # the failure is logged as the step's outcome
             error = f"{type(exc).__name__}: {exc}"
-            result = StepResult(0, None, [Note(error.splitlines()[0][:500], "error")])
+            result = StepResult(0, None, [Note(error, "error")])
         end = clock()
         row = (
             step_run_oid, step_oid, flow_oid, flow_run_oid, pos, start, end if error is None else end, step.timeout_seconds,

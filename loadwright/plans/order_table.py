@@ -184,6 +184,8 @@ def write_orders_jdbc(spark: SparkSession, tables_dir: str, url: str | None = No
     aggregate), one connection per range, instead of one task reading all rows.
     """
     src = orders(spark, tables_dir)
+    if url is None and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("pass the url of a database that all executors reach")
     url = url or f"jdbc:derby:memory:loadwright_{uuid.uuid4().hex[:12]};create=true"
     driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     write_jdbc_batches(src, url, table_name, rows_per_query, mode="overwrite", properties=driver)

@@ -8,25 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-_OPENED: dict[tuple[int, str], DataFrame] = {}
-
-
-def table(spark: SparkSession, base_dir: str, name: str, reuse: bool = True) -> DataFrame:
-    """The Parquet table ``name`` stored below ``base_dir``.
-
-    With ``reuse`` the DataFrame of an input table is opened once per session
-    (its file listing and footer schema are read once); pass ``reuse=False``
-    for a table that changes while the session runs.
-    """
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    if not reuse:
-        return spark.read.parquet(path)
-    key = (id(spark), path)
-    df = _OPENED.get(key)
-    if df is None or df.sparkSession is not spark:
-        df = spark.read.parquet(path)
-        _OPENED[key] = df
-    return df
+def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` stored below ``base_dir``, with the files it has now."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_table(

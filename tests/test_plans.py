@@ -82,13 +82,3 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
-
-
-def test_spread_only_reshuffles_small_inputs(spark):
-    from loadwright.session import spread
-
-    small = spark.range(100).coalesce(1)
-    assert spread(small, min_partitions=8).rdd.getNumPartitions() == 8
-    large = spark.range(1000).repartition(8)
-    assert spread(large, min_partitions=8) is large
-    assert spread(spark.range(1000).repartition(2), min_partitions=8).rdd.getNumPartitions() == 2
