@@ -2,7 +2,7 @@
 
 Words are runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage return. A batch of
 texts is handled as one byte buffer, so finding and hashing its words takes a few array operations instead of a
-Python loop. Work goes through the texts in chunks of a few megabytes; only a single text longer than a chunk
+Python loop. Work goes through the texts in chunks of a megabyte; only a single text longer than a chunk
 makes a larger one, so memory follows the longest text, not the batch.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: A-Z to a-z, every other byte to itself.

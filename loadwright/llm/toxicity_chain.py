@@ -66,12 +66,9 @@ def _fit(rows: np.ndarray, columns: np.ndarray, width: int, extra: np.ndarray, l
     return values[:width], values[width:-1], float(values[-1])
 
 
-def _telling(rows: np.ndarray, hashes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Features that occur in labelled rows far more often than chance would have it (4 standard deviations)."""
-    known, places = np.unique(hashes, return_inverse=True)
-    with_label = np.bincount(places, weights=labels[rows], minlength=len(known))
-    total, share = np.bincount(places, minlength=len(known)), labels.mean()
-    return known[(with_label >= 3) & (with_label - total * share > 4 * np.sqrt(total * share * (1 - share) + 1e-9))]
+def _telling(total: np.ndarray, with_label: np.ndarray, share: float) -> np.ndarray:
+    """Which features occur in labelled rows far more often than chance would have it (4 standard deviations)."""
+    return (with_label >= 3) & (with_label - total * share > 4 * np.sqrt(total * share * (1 - share) + 1e-9))
 
 
 def fit_chain(examples: DataFrame, categories: Sequence[str], text: str = "text") -> Chain:
@@ -97,20 +94,24 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], text: str = "text"
     if not len(got):
         return Chain(np.empty(0, np.uint64), tuple(Link(c, np.empty(0), np.zeros(i), 0.0) for i, c in enumerate(categories)))
     sets = [np.frombuffer(h, np.uint64) for h in got["hashes"]]
-    rows, hashes = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
-    features = np.unique(np.concatenate([_telling(rows, hashes, y) for y in labels.T]))
-    told = tw.is_in(hashes, features)
-    rows, columns = rows[told], np.searchsorted(features, hashes[told])
-
-    links, earlier = [], np.zeros((len(sets), 0))
-    fold = np.arange(len(sets)) % FOLDS
+    rows = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    known, places, total = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    told = np.zeros(len(known), bool)
+    for y in labels.T:
+        told |= _telling(total, np.bincount(places, weights=y[rows], minlength=len(known)), y.mean())
+    features, used = known[told], told[places]
+    rows, columns = rows[used], (np.cumsum(told) - 1)[places[used]]
+    del known, places, total, sets, got
+
+    links, earlier = [], np.zeros((len(labels), 0))
+    fold = np.arange(len(labels)) % FOLDS
     for category, y in zip(categories, labels.T, strict=True):
         links.append(Link(category, *_fit(rows, columns, len(features), earlier, y)))
-        unseen = np.zeros(len(sets))
+        unseen = np.zeros(len(labels))
         for k in range(FOLDS):
             learn = fold != k
             weights, passed, bias = _fit(np.cumsum(learn)[rows[learn[rows]]] - 1, columns[learn[rows]], len(features), earlier[learn], y[learn])
-            unseen[~learn] = _sigmoid(np.bincount(rows, weights=weights[columns], minlength=len(sets)) + earlier @ passed + bias)[~learn]
+            unseen[~learn] = _sigmoid(np.bincount(rows, weights=weights[columns], minlength=len(labels)) + earlier @ passed + bias)[~learn]
         earlier = np.column_stack([earlier, unseen])
     return Chain(features, tuple(links))
 
