@@ -49,6 +49,19 @@ def global_row_index(df: DataFrame, order_by: Sequence[Column | str], index_col:
     )
 
 
+def with_neighbour(df: DataFrame, by: Sequence[str], order_by: Sequence[str], columns: Sequence[str], alias: str, step: int = -1) -> DataFrame:
+    """Adds ``alias``, a struct of ``columns`` from the row ``step`` places away in the same group; NULL when there is none.
+
+    Like LAG and LEAD, but rows are paired by their position in one distributed
+    order of all groups, so a group of any size is spread over many tasks.
+    ``by`` and ``order_by`` together must be a total order.
+    """
+    placed = global_row_index(df, [*by, *order_by], "__place")
+    other = placed.select((F.col("__place") - step).alias("__place"), F.struct(*by).alias("__group"), F.struct(*columns).alias(alias))
+    same = F.struct(*by).eqNullSafe(F.col("__group"))
+    return placed.join(other, "__place", "left").withColumn(alias, F.when(same, F.col(alias))).drop("__place", "__group")
+
+
 def paginate(df: DataFrame, uid: str, limit: int | None = None, offset: int = 0, order_by: Sequence[Column | str] | None = None, row_col: str = "row_no") -> DataFrame:
     """One sorted page; sorts by ``uid`` when no order is given, ``uid`` breaks ties.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ RUN_LOG_SCHEMA = (
     "step_disabled_flag int, success_flag int, skipped_flag int, invalidated_flag int, error_flag int, "
     "error_message string, error_log_id string, modified_on timestamp_ntz"
 )
-NOTE_SCHEMA = "oid string, flow_run_oid string, step_run_oid string, ordering_id int, message string, message_type string, count_reads int, count_writes int, count_errors int, created_on timestamp_ntz"
+NOTE_SCHEMA = "oid string, flow_run_oid string, step_run_oid string, ordering_id int, message string, message_type string, count_reads int, count_writes int, count_creates int, count_updates int, count_errors int, created_on timestamp_ntz"
 
 
 @dataclass
@@ -39,6 +39,8 @@ class Note:
     message_type: str = "info"
     reads: int | None = None
     writes: int | None = None
+    creates: int | None = None
+    updates: int | None = None
     errors: int | None = None
 
 
@@ -61,11 +63,14 @@ class StepResult:
 
 @dataclass
 class Step:
+    """A step of a flow. ``oid`` is its stored id, under which the run log keeps its marks; without one it is made from the name."""
+
     name: str
     run: Callable[[StepContext], StepResult]
     incremental: bool = False
     stop_flow_on_error: bool = True
     timeout_seconds: int = 300
+    oid: str | None = None
 
 
 def _id(*parts: str) -> str:
@@ -97,16 +102,18 @@ def run_flow(
     flow_run_oid: str,
     history: DataFrame | None = None,
     clock: Callable[[], dt.datetime] = lambda: dt.datetime.now(),
+    outputs: dict | None = None,
 ) -> DataFrame:
     """Runs ``steps`` in order and returns this run's rows of the run log.
 
     ``history`` is an earlier run log to take marks from besides the log at
     ``run_log_path``. A failing step is logged with its error; a stopping step
-    ends the run.
+    ends the run. ``outputs`` receives what the steps pass on, such as the
+    paths of the tables they wrote.
     """
-    outputs: dict = {}
+    outputs = {} if outputs is None else outputs
     for pos, step in enumerate(steps, start=1):
-        step_oid = _id(flow_oid, step.name)
+        step_oid = step.oid or _id(flow_oid, step.name)
         step_run_oid = _id(flow_run_oid, step.name)
         logged = _read_or_none(spark, run_log_path)
         known = logged if history is None else (history.unionByName(logged) if logged is not None else history)
@@ -126,7 +133,7 @@ def run_flow(
             int(error is None), 0, 0, int(error is not None), error, None, end,
         )
         notes = [
-            (_id(step_run_oid, str(i)), flow_run_oid, step_run_oid, i, n.message, n.message_type, n.reads, n.writes, n.errors, end)
+            (_id(step_run_oid, str(i)), flow_run_oid, step_run_oid, i, n.message, n.message_type, n.reads, n.writes, n.creates, n.updates, n.errors, end)
             for i, n in enumerate(result.notes)
         ]
         if notes:
@@ -137,63 +144,75 @@ def run_flow(
     return spark.read.parquet(run_log_path).where(F.col("flow_run_oid") == flow_run_oid)
 
 
-def order_import_steps(tables_dir: str, staging: str) -> list[Step]:
-    """The order import as a flow: extract records incrementally, check them, load the order table, set request statuses."""
+def order_import_steps(tables_dir: str, staging: str, orders: DataFrame | None = None, requests: DataFrame | None = None,
+                       step_oids: Mapping[str, str] | None = None) -> list[Step]:
+    """The order import as a flow: extract records incrementally, check them, load the order table, set request statuses.
+
+    Bodies are parsed once, by the first step; the others work on its saved
+    records. ``orders`` is the order table to update, by default the stored
+    one; pass the table an earlier run wrote to continue from it. ``requests``
+    limits the import to some order requests. ``step_oids`` maps the kinds of
+    steps (E, T and L) to stored step ids. Each step writes a table below
+    ``staging/<flow run>`` and puts its path into the outputs: ``records``,
+    ``checked``, ``quarantine``, ``order_table`` and ``request_status``.
+    """
+    step_oids = step_oids or {}
+
+    def save(ctx: StepContext, name: str, rows: DataFrame) -> DataFrame:
+        path = f"{staging}/{ctx.flow_run_oid}/{name}"
+        rows.write.parquet(path)
+        ctx.outputs[name] = path
+        return ctx.spark.read.parquet(path)
 
     def extract(ctx: StepContext) -> StepResult:
-        requests = R.order_requests(ctx.spark, tables_dir).where(F.col("status") != R.CANCELED)
+        changed = (R.order_requests(ctx.spark, tables_dir) if requests is None else requests).where(F.col("status") != R.CANCELED)
         if ctx.last_mark is not None:
-            requests = requests.where(F.col("modified_on") >= F.lit(ctx.last_mark).cast("timestamp_ntz"))
-        mark = requests.agg(F.max("modified_on").alias("m")).collect()[0]["m"]
-        recs = R.order_records(requests).withColumn("flow_run_oid", F.lit(ctx.flow_run_oid))
-        path = f"{staging}/records"
-        recs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("flow_run_oid").parquet(path)
-        n = ctx.spark.read.parquet(path).where(F.col("flow_run_oid") == ctx.flow_run_oid).count()
-        ctx.outputs["records"] = path
-        return StepResult(n, mark.strftime("%Y-%m-%d %H:%M:%S") if mark else ctx.last_mark, [Note(f"{n} order records read", "info", reads=n)])
+            changed = changed.where(F.col("modified_on") >= F.lit(ctx.last_mark).cast("timestamp_ntz"))
+        records = save(ctx, "records", R.all_request_records(changed))
+        n, mark = records.agg(F.count_if("is_record"), F.date_format(F.max("modified_on"), "yyyy-MM-dd HH:mm:ss")).first()
+        return StepResult(n, mark or ctx.last_mark, [Note(f"{n} order records read", "info", reads=n)])
 
     def check(ctx: StepContext) -> StepResult:
-        recs = ctx.spark.read.parquet(ctx.outputs["records"]).where(F.col("flow_run_oid") == ctx.flow_run_oid)
-        checked = order_imports._reasons(R.with_supplier(recs, table(ctx.spark, tables_dir, "partners")))
-        rejects = checked.where(F.size("reasons") > 0).select(
-            "request_oid", "position", "number", "reasons", F.lit(ctx.flow_run_oid).alias("flow_run_oid"))
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("flow_run_oid").parquet(f"{staging}/quarantine")
-        quarantined = ctx.spark.read.parquet(f"{staging}/quarantine").where(F.col("flow_run_oid") == ctx.flow_run_oid)
-        reasons = quarantined.select(
-            F.lit(ctx.step_run_oid).alias("step_run_oid"), F.explode("reasons").alias("reason"))
+        records = ctx.spark.read.parquet(ctx.outputs["records"])
+        checked = save(ctx, "checked", order_imports.check_records(records, table(ctx.spark, tables_dir, "partners")))
+        quarantined = save(ctx, "quarantine", checked.where(F.col("is_record") & (F.size("reasons") > 0)).select(
+            "request_oid", "position", "number", "reasons"))
+        reasons = quarantined.select(F.lit(ctx.step_run_oid).alias("step_run_oid"), F.explode("reasons").alias("reason"))
         messages = group_errors(reasons.withColumn("message", F.concat(F.lit("Rejected: "), F.col("reason"))), ["step_run_oid"], "message")
         notes = [Note(r["message"] + (f" ({r['occurrences']} records)" if r["grouped"] else ""), "error", errors=int(r["occurrences"]))
                  for r in messages.collect()]
-        n = quarantined.count()
-        return StepResult(n, None, notes)
+        return StepResult(quarantined.count(), None, notes)
 
     def load(ctx: StepContext) -> StepResult:
-        nxt = order_imports.import_order_payloads(ctx.spark, tables_dir, run_id=ctx.flow_run_oid,
-                                                  now=ctx.now.strftime("%Y-%m-%d %H:%M:%S"))
-        path = new_work_dir(ctx.spark, "order_target")
-        nxt.write.parquet(path)
-        written = ctx.spark.read.parquet(path).where(F.col("flow_run_oid") == ctx.flow_run_oid).count()
-        return StepResult(written, None, [Note(f"{written} orders written", "success", writes=written)])
+        before = table(ctx.spark, tables_dir, "order_target") if orders is None else orders
+        checked = ctx.spark.read.parquet(ctx.outputs["checked"]).where("is_record")
+        now = F.lit(ctx.now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+        after = save(ctx, "order_table", order_imports.import_newer_orders(checked, before, ctx.flow_run_oid, now))
+        n, written = after.agg(F.count(F.lit(1)), F.count_if(F.col("flow_run_oid") == ctx.flow_run_oid)).first()
+        created = n - before.count()
+        return StepResult(written, None, [Note(f"{written} orders written", "success", writes=written, creates=created, updates=written - created)])
 
     def set_status(ctx: StepContext) -> StepResult:
-        statuses = order_imports.request_status_after_import(ctx.spark, tables_dir)
-        path = f"{staging}/request_status"
-        statuses.withColumn("flow_run_oid", F.lit(ctx.flow_run_oid)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("flow_run_oid").parquet(path)
-        changed = ctx.spark.read.parquet(path).where(
-            (F.col("flow_run_oid") == ctx.flow_run_oid) & (F.col("old_status") != F.col("new_status"))).count()
+        statuses = save(ctx, "request_status", order_imports.request_statuses(ctx.spark.read.parquet(ctx.outputs["checked"])))
+        changed = statuses.where(F.col("old_status") != F.col("new_status")).count()
         return StepResult(changed, None, [Note(f"{changed} request statuses changed", "info", writes=changed)])
 
-    return [Step("extract order records", extract, incremental=True), Step("check order records", check), Step("load orders", load),
-            Step("set request status", set_status)]
+    return [Step("extract order records", extract, incremental=True, oid=step_oids.get("E")), Step("check order records", check, oid=step_oids.get("T")),
+            Step("load orders", load, oid=step_oids.get("L")), Step("set request status", set_status)]
+
+
+def stored_steps(spark: SparkSession, tables_dir: str, flow_oid: str) -> dict[str, str]:
+    """The id of a flow's first enabled step of each type."""
+    steps = table(spark, tables_dir, "flow_steps").where((F.col("flow_oid") == flow_oid) & (F.col("disabled") == 0))
+    first = steps.groupBy("type").agg(F.min_by("oid", F.struct("step_flow_sequence", "oid")).alias("oid"))
+    return {r["type"]: r["oid"] for r in first.collect()}
 
 
 def run_flow_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the order import flow once and returns the run-log rows it appended."""
+    """Runs the order import flow once, from the marks of its stored steps, and returns the run-log rows it appended."""
     work = new_work_dir(spark, "flow-run")
     route = table(spark, tables_dir, "service_routes").where(F.col("route") == R.ORDER_ROUTE).select("flow_oid").first()
     flow_oid = route["flow_oid"] if route else _id("orders")
-    flow_run_oid = _id(flow_oid, work)
-    steps = order_import_steps(tables_dir, f"{work}/staging")
-    return run_flow(spark, flow_oid, steps, f"{work}/step_runs", f"{work}/step_notes", flow_run_oid,
+    steps = order_import_steps(tables_dir, f"{work}/staging", step_oids=stored_steps(spark, tables_dir, flow_oid))
+    return run_flow(spark, flow_oid, steps, f"{work}/step_runs", f"{work}/step_notes", _id(flow_oid, work),
                     history=table(spark, tables_dir, "step_runs").select(*[c.split()[0] for c in RUN_LOG_SCHEMA.split(", ")]))

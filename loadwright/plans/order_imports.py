@@ -20,7 +20,7 @@ from loadwright.operators.runlog import load_counters as audit_counters
 from loadwright.operators.quality import quarantine_invalid as quarantine
 from loadwright.operators.quality import validate_schema as validate
 from loadwright.plans import order_rules as R
-from loadwright.sources.payloads import json_content, payload_records as read_payload_records
+from loadwright.sources.payloads import payload_records as read_payload_records
 from loadwright.sources.tables import table
 
 IMPORT_RUN_ID = "import-2026-07-01"
@@ -42,11 +42,14 @@ def _reasons(records: DataFrame) -> DataFrame:
     return records.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
 
 
+def check_records(records: DataFrame, partners: DataFrame) -> DataFrame:
+    """Order records with their supplier looked up and the reasons to reject them."""
+    return _reasons(R.with_supplier(records, partners))
+
+
 def checked_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importable order records with supplier lookup and their reject reasons."""
-    recs = R.order_records(_importable(spark, tables_dir))
-    recs = R.with_supplier(recs, table(spark, tables_dir, "partners"))
-    return _reasons(recs)
+    return check_records(R.order_records(_importable(spark, tables_dir)), table(spark, tables_dir, "partners"))
 
 
 def order_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,10 +58,13 @@ def order_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs.where(F.size("reasons") > 0).select("request_oid", "position", "number", "reasons")
 
 
-def order_changes(spark: SparkSession, tables_dir: str, run_id: str = IMPORT_RUN_ID, now: str = CLOCK) -> DataFrame:
-    """Accepted records reduced to the last one per number, as rows for the order table."""
-    recs = checked_order_records(spark, tables_dir).where(F.size("reasons") == 0)
-    last = recs.groupBy("number").agg(
+def order_changes(checked: DataFrame, run_id: str, now: Column) -> DataFrame:
+    """Accepted records reduced to the last one per number, as rows for the order table.
+
+    ``received`` (request time, request id, position) tells which record a row comes from.
+    """
+    received = F.struct("created_on", "request_oid", "position")
+    last = checked.where(F.size("reasons") == 0).groupBy("number").agg(
         F.max_by(
             F.struct(
                 R.parse_order_date(F.col("date_text")).alias("order_date"),
@@ -67,15 +73,22 @@ def order_changes(spark: SparkSession, tables_dir: str, run_id: str = IMPORT_RUN
                 F.col("total_text").try_cast("decimal(14,2)").alias("total"),
                 F.col("currency"),
             ),
-            F.struct("created_on", "request_oid", "position"),
-        ).alias("r")
+            received,
+        ).alias("r"),
+        F.max(received).alias("received"),
     )
     return last.select(
         "number", "r.order_date", "r.supplier_uid", "r.status", "r.total", "r.currency",
-        F.lit(run_id).alias("flow_run_oid"), ts(now).alias("modified_on"),
+        F.lit(run_id).alias("flow_run_oid"), now.alias("modified_on"), "received",
     )
 
 
+def _upsert_orders(changes: DataFrame, orders: DataFrame) -> DataFrame:
+    merged = upsert_matching(changes, orders, ["number"], unique=True)
+    uid = F.coalesce(F.col("order_uid"), uuid_text(stable_id(F.lit("order"), F.col("number"))))
+    return merged.withColumn("order_uid", uid).select(*orders.columns)
+
+
 def import_order_payloads(spark: SparkSession, tables_dir: str, run_id: str = IMPORT_RUN_ID, now: str = CLOCK) -> DataFrame:
     """Next state of the order table after importing all order requests.
 
@@ -84,12 +97,54 @@ def import_order_payloads(spark: SparkSession, tables_dir: str, run_id: str = IM
     created with a stable id derived from the number. Written rows carry the
     run id and the clock.
     """
-    target = table(spark, tables_dir, "order_target")
-    changes = order_changes(spark, tables_dir, run_id, now)
-    merged = upsert_matching(changes, target, ["number"], unique=True)
-    return merged.withColumn("order_uid", F.coalesce(F.col("order_uid"), uuid_text(stable_id(F.lit("order"), F.col("number"))))).select(
-        *target.columns
-    )
+    changes = order_changes(checked_order_records(spark, tables_dir), run_id, ts(now)).drop("received")
+    return _upsert_orders(changes, table(spark, tables_dir, "order_target"))
+
+
+def import_newer_orders(checked: DataFrame, orders: DataFrame, run_id: str, now: Column) -> DataFrame:
+    """Next state of an order table that is imported in several parts, in any order.
+
+    The table keeps in ``received`` which record each order was last written
+    from, and only a later record replaces it. Parts that arrive late or twice
+    thus give the table that one import of everything would give. A table
+    without the column starts with no record applied.
+    """
+    changes = order_changes(checked, run_id, now)
+    if "received" not in orders.columns:
+        orders = orders.withColumn("received", F.lit(None).cast(changes.schema["received"].dataType))
+    applied = orders.where(F.col("received").isNotNull()).groupBy(F.col("number").alias("__number")).agg(F.max("received").alias("__applied"))
+    newer = changes.join(applied, changes["number"] == applied["__number"], "left").where(
+        F.col("__applied").isNull() | (F.col("received") > F.col("__applied")))
+    return _upsert_orders(newer.drop("__number", "__applied"), orders)
+
+
+def import_job_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What one import of all order requests appends to the run log: a run entry with counts, and its error notes."""
+    return import_log_entries(checked_order_records(spark, tables_dir), table(spark, tables_dir, "order_target"))
+
+
+def import_log_entries(checked: DataFrame, orders: DataFrame, threshold: int = 5) -> DataFrame:
+    """One ``run`` entry counting the records, and a ``note`` per error; above ``threshold`` errors, one per reason.
+
+    All counts come from one aggregate, so the notes are unfolded from a single row.
+    """
+    existing = orders.select(F.col("number").alias("__number")).distinct()
+    tagged = checked.join(existing, checked["number"] == existing["__number"], "left")
+    accepted, known = F.size("reasons") == 0, F.col("__number").isNotNull()
+    errors = F.array(*[
+        F.struct(F.lit(r).alias("reason"), F.count_if(F.array_contains("reasons", r)).alias("n")) for r in ("number", "date", "total", "supplier")
+    ])
+    counts = tagged.agg(
+        F.count(F.lit(1)).alias("reads"), F.count_if(accepted & ~known).alias("creates"), F.count_if(accepted & known).alias("updates"),
+        F.count_if(~accepted).alias("rejects"), errors.alias("errors"))
+    n_errors = F.aggregate("errors", F.lit(0).cast("bigint"), lambda total, e: total + e["n"])
+    run = counts.select(F.lit("run").alias("entry"), (F.col("creates") + F.col("updates") > 0).alias("success"), "reads", "creates", "updates", "rejects")
+    notes = counts.select(n_errors.alias("total"), F.explode("errors").alias("e")).where(F.col("e.n") > 0)
+    grouped = F.col("total") > threshold
+    notes = notes.select(
+        F.lit("note").alias("entry"), F.col("e.reason").alias("reason"),
+        F.explode(F.when(grouped, F.array("e.n")).otherwise(F.array_repeat(F.lit(1).cast("bigint"), F.least("e.n", F.lit(threshold)).cast("int")))).alias("occurrences"))
+    return run.unionByName(notes, allowMissingColumns=True)
 
 
 def order_import_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,6 +496,20 @@ SELECT coalesce(o.order_uid, CASE WHEN o.number IS NULL THEN
 FROM order_target o FULL OUTER JOIN last l ON l.number = o.number
 """
 
+IMPORT_JOB_RUN_LOG_SQL = _IMPORTABLE + f""",
+checked AS (
+  SELECT r.number IN (SELECT number FROM order_target) AS known, number_missing AS e1, NOT date_ok AS e2, NOT {_TOTAL_OK} AS e3, coalesce(c.n > 1, false) AS e4
+  FROM records r LEFT JOIN {_CANDIDATES} c ON c.partner_no = r.supplier_no),
+errors AS (
+  SELECT 'number' AS reason FROM checked WHERE e1 UNION ALL SELECT 'date' FROM checked WHERE e2
+  UNION ALL SELECT 'total' FROM checked WHERE e3 UNION ALL SELECT 'supplier' FROM checked WHERE e4)
+SELECT 'run' AS entry, count(*) FILTER (WHERE NOT (e1 OR e2 OR e3 OR e4)) > 0 AS success, count(*) AS reads,
+  count(*) FILTER (WHERE NOT (e1 OR e2 OR e3 OR e4) AND NOT known) AS creates, count(*) FILTER (WHERE NOT (e1 OR e2 OR e3 OR e4) AND known) AS updates,
+  count(*) FILTER (WHERE e1 OR e2 OR e3 OR e4) AS rejects, NULL AS reason, NULL AS occurrences FROM checked
+UNION ALL SELECT 'note', NULL, NULL, NULL, NULL, NULL, reason, 1 FROM errors WHERE (SELECT count(*) FROM errors) <= 5
+UNION ALL SELECT 'note', NULL, NULL, NULL, NULL, NULL, reason, count(*) FROM errors WHERE (SELECT count(*) FROM errors) > 5 GROUP BY reason
+"""
+
 _SOURCE = _ALL + """,
 src AS (SELECT number, status, row_number() OVER (ORDER BY created_on, request_oid, position) AS seq FROM records)
 """
@@ -560,26 +629,22 @@ def request_status_after_import(spark: SparkSession, tables_dir: str) -> DataFra
     old_status, new_status, records, rejected.
     """
     requests = R.order_requests(spark, tables_dir)
-    distinct = requests.select("oid", "status").distinct()
-    recs = checked_order_records(spark, tables_dir)
-    per_request = recs.groupBy("request_oid").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.size("reasons") > 0).alias("rejected")
+    importable = requests.withColumn("http_body", F.when(F.col("status") != R.CANCELED, F.col("http_body")))
+    return request_statuses(check_records(R.all_request_records(importable), table(spark, tables_dir, "partners")))
+
+
+def request_statuses(checked: DataFrame) -> DataFrame:
+    """The status after the import for each request of checked rows that include the requests without records."""
+    per_request = checked.groupBy("request_oid").agg(
+        F.max("request_status").alias("old_status"), F.bool_or("readable").alias("readable"),
+        F.count_if("is_record").alias("records"), F.count_if(F.col("is_record") & (F.size("reasons") > 0)).alias("rejected"),
     )
-    readable = requests.where(
-        F.col("http_body").isNotNull() & json_content(F.col("http_content_type")) & J.parse(F.col("http_body")).isNotNull()
-    ).select(F.col("oid").alias("__readable")).distinct()
-    out = (distinct.join(per_request, distinct["oid"] == per_request["request_oid"], "left")
-           .join(readable, distinct["oid"] == readable["__readable"], "left"))
     new_status = (
-        F.when(F.col("status") == R.CANCELED, F.col("status"))
-        .when(F.col("__readable").isNull() | (F.coalesce(F.col("rejected"), F.lit(0)) > 0), F.lit(R.FAILED))
-        .otherwise(F.lit(99))
-    )
-    return out.select(
-        F.col("oid").alias("request_oid"), F.col("status").alias("old_status"), new_status.cast("int").alias("new_status"),
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+        F.when(F.col("old_status") == R.CANCELED, F.col("old_status"))
+        .when(~F.col("readable") | (F.col("rejected") > 0), F.lit(R.FAILED))
+        .otherwise(F.lit(R.DONE))
     )
+    return per_request.select("request_oid", "old_status", new_status.cast("int").alias("new_status"), "records", "rejected")
 
 
 REQUEST_STATUS_AFTER_IMPORT_SQL = _IMPORTABLE.replace(

@@ -17,6 +17,7 @@ DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
 ORDER_ROUTE = "orders"
 CANCELED = 90
 FAILED = 70
+DONE = 99
 
 
 def number_text() -> Column:
@@ -52,8 +53,12 @@ def total_numeric_ok() -> Column:
 
 def order_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests of the ``orders`` route."""
-    requests = table(spark, tables_dir, "web_requests")
-    routes = table(spark, tables_dir, "service_routes").where(F.col("route") == ORDER_ROUTE).select(F.col("oid").alias("__route"))
+    return on_order_route(table(spark, tables_dir, "web_requests"), table(spark, tables_dir, "service_routes"))
+
+
+def on_order_route(requests: DataFrame, routes: DataFrame) -> DataFrame:
+    """The requests whose route is ``orders``."""
+    routes = routes.where(F.col("route") == ORDER_ROUTE).select(F.col("oid").alias("__route"))
     return requests.join(routes, requests["route_oid"] == routes["__route"], "left_semi")
 
 
@@ -98,6 +103,16 @@ def order_records(requests: DataFrame, extra: list[Column | str] | None = None)
     return payload_records(requests, select=order_fields(extra))
 
 
+def all_request_records(requests: DataFrame) -> DataFrame:
+    """Order records as by ``order_records``, plus a row for each request without any.
+
+    ``is_record`` tells them apart, ``readable`` whether the body could be read;
+    ``request_status`` and ``modified_on`` come from the request.
+    """
+    extra = [F.col("status").alias("request_status"), "modified_on", "readable", "is_record"]
+    return payload_records(requests, select=order_fields(extra), outer=True)
+
+
 # Reference SQL (DuckDB dialect): the order records of request bodies, one row per record, copies read
 # once. ``{requests}`` is replaced by the request rows to read (a table name or a subquery).
 ORDER_RECORDS_SQL = """

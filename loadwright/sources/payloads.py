@@ -47,6 +47,7 @@ def payload_records(
     body_col: str = "http_body",
     content_type_col: str | None = "http_content_type",
     dedupe: bool = True,
+    outer: bool = False,
 ) -> DataFrame:
     """Records of JSON bodies, one row each.
 
@@ -62,14 +63,18 @@ def payload_records(
     ``select`` picks the output columns (default: request_oid, position and
     the texts of the declared fields). Copies are then dropped on
     (request_oid, position).
+
+    ``outer`` also keeps a row for each request without a record. Rows then
+    offer ``readable`` (the body was read as JSON) and ``is_record``.
     """
     body = F.col(body_col)
-    df = requests
+    is_json = body.isNotNull()
     if content_type_col is not None:
-        df = df.where(json_content(F.col(content_type_col)))
-    df = df.where(body.isNotNull())
-    parsed = J.parse(body)
-    df = df.withColumn("_v", parsed).where(F.col("_v").isNotNull())
+        is_json = json_content(F.col(content_type_col)) & is_json
+    if outer:
+        df = requests.withColumn("_v", F.when(is_json, J.parse(body)))
+    else:
+        df = requests.where(is_json).withColumn("_v", J.parse(body)).where(F.col("_v").isNotNull())
     if key:
         keyed = F.expr(f"variant_get(_v, '$[\\'{key}\\']')")
         payload = F.coalesce(keyed, F.col("_v"))
@@ -85,12 +90,13 @@ def payload_records(
         .when(J.is_object(F.col("_p")), F.array(F.struct(F.col("_p").alias("v"), F.col("_pt").alias("t"))))
     )
     request_cols = [c for c in requests.columns]
-    exploded = df.select(*request_cols, F.posexplode(elements).alias("position", "_e"))
+    explode = F.posexplode_outer if outer else F.posexplode
+    exploded = df.select(*request_cols, F.col("_v").isNotNull().alias("_readable"), explode(elements).alias("position", "_e"))
     variant_struct = _struct_type(fields, "variant")
     text_struct = _struct_type(fields, "string")
     recs = (
         exploded.withColumn("f", F.try_variant_get(F.col("_e.v"), "$", variant_struct))
-        .where(F.col("f").isNotNull())
+        .where(F.col("f").isNotNull() | (F.coalesce("position", F.lit(0)) == 0 if outer else F.lit(False)))
         .select(
             F.col(id_col).alias("request_oid"),
             F.col("position").cast("int").alias("position"),
@@ -99,6 +105,7 @@ def payload_records(
             F.col("_e.t").alias("rec_json"),
             F.col("f"),
             F.from_json(F.col("_e.t"), text_struct).alias("t"),
+            *([F.col("_readable").alias("readable"), F.col("f").isNotNull().alias("is_record")] if outer else []),
         )
     )
     if select is None:

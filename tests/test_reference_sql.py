@@ -6,7 +6,7 @@ import pytest
 
 from loadwright.plans import catalog, notes, order_table, partners, request_log, run_log
 from loadwright.plans import order_imports as OI
-from loadwright.plans import integrity, order_lines, run_health, uploads
+from loadwright.plans import integrity, order_history, order_lines, run_health, uploads
 from tests.sqlcompare import compare, duck
 
 CASES = {
@@ -83,13 +83,14 @@ CASES.update({
         "payload_records", "lookup_replace", "lookup_add", "duplicate_keys", "generate_ids", "supplier_lookup_misses",
         "replay_failed_requests", "order_payload_rejects", "order_import_outcomes", "load_counters", "import_order_payloads",
         "insert_or_update", "replace_rows", "insert_ignore", "cast_to_schema", "quarantine_invalid", "flatten_complex",
-        "expand_attribute_group", "nested_child_rows", "validate_schema", "request_status_after_import",
+        "expand_attribute_group", "nested_child_rows", "validate_schema", "request_status_after_import", "import_job_run_log",
     ]
 })
 CASES.update({
     "dangling_references": (integrity.dangling_references, integrity.DANGLING_REFERENCES_SQL),
     "ambiguous_partner_numbers": (integrity.ambiguous_partner_numbers, integrity.AMBIGUOUS_PARTNER_NUMBERS_SQL),
     "import_order_lines": (order_lines.import_order_lines, order_lines.IMPORT_ORDER_LINES_SQL),
+    "order_history": (order_history.order_history, order_history.ORDER_HISTORY_SQL),
     "step_incidents": (run_health.step_incidents, run_health.STEP_INCIDENTS_SQL),
     "steps_behind_source": (run_health.steps_behind_source, run_health.STEPS_BEHIND_SOURCE_SQL),
     "settle_stuck_requests": (run_health.settle_stuck_requests, run_health.SETTLE_STUCK_REQUESTS_SQL),
