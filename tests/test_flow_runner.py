@@ -6,7 +6,10 @@ import datetime as dt
 import itertools
 import tempfile
 
-from loadwright.plans.flow_runner import Note, Step, StepResult, run_flow
+from pyspark.sql import functions as F
+
+from loadwright.plans import order_imports, order_rules as R
+from loadwright.plans.flow_runner import Note, Step, StepResult, order_import_steps, run_flow
 
 
 def _clock():
@@ -38,3 +41,25 @@ def test_marks_and_stop_on_error(spark):
     run_flow(spark, "flow-1", steps, log, notes, "run-2", clock=_clock())
     assert seen == [None, "mark-1"]
     assert spark.read.parquet(notes).where("message_type = 'error'").count() == 2
+
+
+def test_second_run_reads_only_changes_and_equals_a_full_import(spark, sf001):
+    work = tempfile.mkdtemp(prefix="flow-orders-")
+    requests = R.order_requests(spark, sf001)
+    middle = requests.agg(F.percentile_approx("modified_on", 0.5)).first()[0]
+    logs = f"{work}/log", f"{work}/notes"
+
+    def run(part, run_id, orders=None):
+        outputs = {}
+        steps = order_import_steps(sf001, f"{work}/staging", orders=orders, requests=part, step_oids={"E": "stored-step"})
+        log = run_flow(spark, "flow-1", steps, *logs, run_id, outputs=outputs).orderBy("flow_run_pos").collect()
+        assert [r["error_message"] for r in log] == [None] * 4
+        return log, spark.read.parquet(outputs["order_table"])
+
+    first, orders = run(requests.where(F.col("modified_on") <= middle), "run-1")
+    second, orders = run(requests, "run-2", orders)
+    assert first[0]["step_oid"] == "stored-step" and first[0]["increment_value"] == middle.strftime("%Y-%m-%d %H:%M:%S")
+    full = order_imports.import_order_payloads(spark, sf001)
+    assert second[0]["result_count"] < order_imports.checked_order_records(spark, sf001).count()
+    columns = [c for c in full.columns if c not in ("flow_run_oid", "modified_on")]
+    assert orders.count() == full.count() and orders.select(columns).exceptAll(full.select(columns)).isEmpty()
