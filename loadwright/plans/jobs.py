@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from loadwright.operators.incremental import incremental_by_time
+from loadwright.operators.loads import update_from
 from loadwright.operators.mapping import stamp_run_ids
 from loadwright.operators.ordered import last_good_marks
 from loadwright.operators.quality import kept_rows, removed_rows
-from loadwright.plans import notes, order_imports, order_table, partners, request_log
-from loadwright.plans.flow_runner import RUN_LOG_SCHEMA
+from loadwright.plans import notes, order_imports, order_rules as R, order_table, partners, request_log, run_log
+from loadwright.plans.flow_runner import NOTE_SCHEMA, RUN_LOG_SCHEMA, order_import_steps, run_flow
 from loadwright.sources.sqltext import write_statements
 from loadwright.sources.tables import table
 
@@ -145,6 +146,60 @@ def check_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> list
     return notes_written
 
 
+def import_log_job(spark: SparkSession, tables_dir: str, run_log_path: str, notes_path: str, run_id: str, step_oid: str) -> None:
+    """Appends what one full order import has to say to a stored run log: its run entry, and its notes under the same run id.
+
+    An import that accepts no record is logged as failed.
+    """
+    entries = order_imports.import_job_run_log(spark, tables_dir).collect()  # one run and a few notes
+    run, now = next(e for e in entries if e["entry"] == "run"), dt.datetime.now()
+    notes = [(f"{run_id}/{i}", run_id, run_id, i, f"Rejected: {e['reason']} ({e['occurrences']} records)", "error", None, None, None, None, e["occurrences"], now)
+             for i, e in enumerate(e for e in entries if e["entry"] == "note")]
+    counts = (f"{run_id}/{len(notes)}", run_id, run_id, len(notes), "Order import", "info", run["reads"], run["creates"] + run["updates"],
+              run["creates"], run["updates"], run["rejects"], now)
+    spark.createDataFrame([*notes, counts], NOTE_SCHEMA).write.mode("append").parquet(notes_path)
+    row = (run_id, step_oid, "orders", run_id, 1, now, now, 300, run["creates"] + run["updates"], None, 0, 0, int(run["success"]), 0, 0,
+           int(not run["success"]), None if run["success"] else "no record accepted", None, now)
+    spark.createDataFrame([row], RUN_LOG_SCHEMA).write.mode("append").parquet(run_log_path)
+
+
+def load_counters_job(spark: SparkSession, tables_dir: str, notes_path: str, run_id: str) -> None:
+    """Appends one note per order request with the records it read, created, updated and rejected."""
+    counters = order_imports.load_counters(spark, tables_dir)
+    counters.select(
+        F.concat_ws("/", F.lit(run_id), "request_oid").alias("oid"), F.lit(run_id).alias("flow_run_oid"), F.lit(run_id).alias("step_run_oid"),
+        F.lit(0).alias("ordering_id"), F.concat(F.lit("Request "), "request_oid").alias("message"), F.lit("info").alias("message_type"),
+        *[F.col(c).cast("int").alias(f"count_{c}") for c in ("reads", "writes", "creates", "updates", "errors")],
+        F.localtimestamp().alias("created_on"),
+    ).write.mode("append").parquet(notes_path)
+
+
+def replay_job(spark: SparkSession, tables_dir: str, out_dir: str, run_id: str) -> dict[str, str]:
+    """Imports the records of failed order requests again; returns the paths of the tables written.
+
+    The requests are noted as being processed before the import starts. After it,
+    ``web_requests`` is the next request log, where each has the status of its
+    new import.
+    """
+    failed = R.order_requests(spark, tables_dir).where(F.col("status") == R.FAILED)
+    failed.select(F.col("oid").alias("request_oid"), F.lit(R.PROCESSING).alias("status")).distinct().write.parquet(f"{out_dir}/processing")
+    written: dict[str, str] = {"processing": f"{out_dir}/processing"}
+    steps = order_import_steps(tables_dir, out_dir, requests=failed)
+    log = run_flow(spark, "replay", steps, f"{out_dir}/step_runs", f"{out_dir}/step_notes", run_id, outputs=written)
+    errors = [r["error_message"] for r in log.where("error_flag = 1").collect()]
+    if errors:
+        raise FlowStopped(errors[0])
+    statuses = spark.read.parquet(written["request_status"]).select(F.col("request_oid").alias("oid"), F.col("new_status").alias("status"))
+    written["web_requests"] = f"{out_dir}/web_requests"
+    update_from(table(spark, tables_dir, "web_requests"), statuses, ["oid"], ["status"]).write.parquet(written["web_requests"])
+    return written
+
+
+def rewind_marks_job(spark: SparkSession, tables_dir: str, out_dir: str, since: str) -> None:
+    """Writes the run log in which the busiest flow's runs since a date are invalidated, so that its steps read from older marks."""
+    run_log.rewound_run_log(spark, tables_dir, since).write.parquet(f"{out_dir}/step_runs")
+
+
 def invalidate_runs_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Writes the run log with every flow's latest run invalidated, as a new table."""
     from loadwright.operators import runlog

@@ -16,6 +16,7 @@ from loadwright.sources.tables import table
 DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
 ORDER_ROUTE = "orders"
 CANCELED = 90
+PROCESSING = 20
 FAILED = 70
 DONE = 99
 

@@ -59,13 +59,22 @@ def busiest_flow(runs: DataFrame) -> DataFrame:
     return counts.agg(F.max(F.struct("__n", "flow_oid")).alias("__b")).select(F.col("__b.flow_oid").alias("flow_oid"))
 
 
+def _busiest_flow_since(runs: DataFrame, since: str) -> tuple[DataFrame, DataFrame]:
+    """The busiest flow's step runs, and the ids of its flow runs that started since a date."""
+    of_flow = runs.join(F.broadcast(busiest_flow(runs)), "flow_oid", "left_semi")
+    run_starts = of_flow.groupBy("flow_run_oid").agg(F.min("start_time").alias("__start"))
+    return of_flow, run_starts.where(F.col("__start") >= ts(since)).select("flow_run_oid")
+
+
+def rewound_run_log(spark: SparkSession, tables_dir: str, since: str = "2026-06-01 00:00:00") -> DataFrame:
+    """The whole run log after the busiest flow's runs since a date are invalidated."""
+    runs = table(spark, tables_dir, "step_runs")
+    return RL.invalidate_runs(runs, _busiest_flow_since(runs, since)[1])
+
+
 def rewind_marks_after_invalidation(spark: SparkSession, tables_dir: str, since: str = "2026-06-01 00:00:00") -> DataFrame:
     """Invalidate the busiest flow's runs started since a date; report each step's restored mark."""
-    runs = step_runs(spark, tables_dir)
-    flow = busiest_flow(runs)
-    of_flow = runs.join(F.broadcast(flow), "flow_oid", "left_semi")
-    run_starts = of_flow.groupBy("flow_run_oid").agg(F.min("start_time").alias("__start"))
-    scope = run_starts.where(F.col("__start") >= ts(since)).select("flow_run_oid")
+    of_flow, scope = _busiest_flow_since(step_runs(spark, tables_dir), since)
     changed = RL.invalidate_runs(of_flow, scope)
     before = of_flow.select("oid", F.col("invalidated_flag").alias("__was"))
     flagged = changed.join(before, "oid").withColumn("__new", (F.col("invalidated_flag") == 1) & (F.col("__was") != 1))

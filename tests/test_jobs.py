@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from loadwright.plans import jobs, order_imports
+from loadwright.plans import jobs, order_imports, run_log
 
 
 def test_purge_job_writes_remaining_log(spark, sf001):
@@ -70,3 +70,35 @@ def test_activity_import_and_gates(spark, sf001):
     assert spark.read.parquet(f"{out}/check_notes").count() == 2
     jobs.invalidate_runs_job(spark, sf001, out)
     assert spark.read.parquet(f"{out}/step_runs").count() == spark.read.parquet(f"{sf001}/step_runs.parquet").count()
+
+
+def test_replay_imports_failed_requests_again(spark, sf001):
+    out = tempfile.mkdtemp(prefix="replay-")
+    written = jobs.replay_job(spark, sf001, out, "replay-1")
+    before, after = spark.read.parquet(f"{sf001}/web_requests.parquet"), spark.read.parquet(written["web_requests"])
+    replayed = spark.read.parquet(written["processing"])
+    assert replayed.count() > 0 and {r["status"] for r in replayed.collect()} == {20}
+    statuses = after.join(replayed.drop("status"), after["oid"] == replayed["request_oid"], "left_semi")
+    assert {r["status"] for r in statuses.select("status").distinct().collect()} <= {70, 99}
+    others = [df.join(replayed, df["oid"] == replayed["request_oid"], "left_anti").select("oid", "status") for df in (before, after)]
+    assert after.count() == before.count() and others[0].exceptAll(others[1]).isEmpty()
+    orders = spark.read.parquet(written["order_table"])
+    records = order_imports.replay_failed_requests(spark, sf001)
+    numbers = orders.where("flow_run_oid = 'replay-1'").select("number")
+    assert numbers.count() > 0 and numbers.join(records, "number", "left_anti").isEmpty()
+
+
+def test_import_log_counters_and_rewound_marks_are_stored(spark, sf001):
+    out = tempfile.mkdtemp(prefix="log-")
+    jobs.import_log_job(spark, sf001, f"{out}/runs", f"{out}/notes", "run-1", "step-1")
+    run = spark.read.parquet(f"{out}/runs").first()
+    counts = spark.read.parquet(f"{out}/notes").where("message_type = 'info'").first()
+    assert run["success_flag"] == 1 and run["result_count"] == counts["count_writes"] == counts["count_creates"] + counts["count_updates"]
+    jobs.load_counters_job(spark, sf001, f"{out}/notes", "run-2")
+    stored = spark.read.parquet(f"{out}/notes").where("flow_run_oid = 'run-2'")
+    assert stored.count() == order_imports.load_counters(spark, sf001).count()
+    jobs.rewind_marks_job(spark, sf001, out, "2026-06-01 00:00:00")
+    changed = spark.read.parquet(f"{out}/step_runs").agg(F.sum("invalidated_flag")).first()[0]
+    before = spark.read.parquet(f"{sf001}/step_runs.parquet").agg(F.sum("invalidated_flag")).first()[0]
+    report = run_log.rewind_marks_after_invalidation(spark, sf001)
+    assert changed - before == report.agg(F.sum("invalidated_runs")).first()[0]
