@@ -33,8 +33,3 @@ def incremental_by_query(df: DataFrame, time_col: str, current_mark: DataFrame,
     if last_mark is not None:
         cond = cond & (F.col(time_col) > ts(last_mark))
     return rows.where(cond)
-
-
-def replay_payloads(payloads: DataFrame, where: Column, new_run_id: str, run_col: str = "run_id") -> DataFrame:
-    """Selects stored payloads (such as failed ones) to import again under a new run id."""
-    return payloads.where(where).withColumn(run_col, F.lit(new_run_id))

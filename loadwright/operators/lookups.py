@@ -134,8 +134,3 @@ def related_aggregates(parent: DataFrame, key: str, children: Sequence[ChildAggr
         if child.defaults:
             out = out.withColumns({n: F.coalesce(F.col(n), F.lit(v)) for n, v in child.defaults.items()})
     return out
-
-
-def trace_source_rows(rejected: DataFrame, source: DataFrame, keys: Sequence[str], source_cols: Sequence[str]) -> DataFrame:
-    """Finds the original row of each rejected row by its carried position keys."""
-    return rejected.join(source.select(*keys, *source_cols), list(keys), "left")

@@ -15,11 +15,13 @@ from loadwright.operators.loads import replace_rows as replace_rows_op
 from loadwright.operators.loads import upsert_matching
 from loadwright.operators.lookups import lookup_values
 from loadwright.operators.mapping import expand_attribute_group as expand_attributes
+from loadwright.operators.mapping import nested_child_rows as split_children
 from loadwright.operators.quality import FieldRule, duplicate_keys as duplicate_key_rows
 from loadwright.operators.runlog import load_counters as audit_counters
 from loadwright.operators.quality import quarantine_invalid as quarantine
 from loadwright.operators.quality import validate_schema as validate
 from loadwright.plans import order_rules as R
+from loadwright.sources.payloads import ORDER_SCALARS, scalar_text
 from loadwright.sources.payloads import payload_records as read_payload_records
 from loadwright.sources.tables import table
 
@@ -187,7 +189,7 @@ def payload_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request body as one row per order record, declared properties only, values as text."""
     return _all_records(spark, tables_dir, [
         "request_oid", "position",
-        *[F.col(f"t.{f}").alias(f) for f in ("Number", "Date", "SupplierNo", "Country", "Status", "Total", "Currency")],
+        *[scalar_text(f).alias(f) for f in ORDER_SCALARS],
         J.present(F.col("f.Number")).alias("has_number"),
     ])
 
@@ -313,14 +315,14 @@ def nested_child_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_oid", "position", R.number_text().alias("number"),
         F.try_variant_get(F.col("f.Lines"), "$", "array<variant>").alias("__lines"),
     ])
-    lines = recs.select("request_oid", "position", "number", F.posexplode("__lines").alias("line_index", "l"))
+    lines = split_children(recs, ["request_oid", "position", "number"], F.col("__lines"), "line_index", "l")
     l = F.col("l")
     pos = F.try_variant_get(l, "$.Pos", "variant")
     mat = F.try_variant_get(l, "$.Material", "variant")
     qty = F.try_variant_get(l, "$.Qty", "variant")
     price = F.try_variant_get(l, "$.Price", "variant")
     return lines.select(
-        "request_oid", "position", "number", F.col("line_index").cast("int").alias("line_index"),
+        "request_oid", "position", "number", "line_index",
         _integer(pos).alias("pos"),
         F.when(J.json_kind(mat) == "string", F.try_variant_get(mat, "$", "string")).alias("material"),
         _integer(qty).alias("qty"),

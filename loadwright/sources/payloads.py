@@ -34,6 +34,12 @@ def json_content(content_type: Column) -> Column:
     return F.coalesce(F.lower(F.trim(content_type)).startswith("application/json"), F.lit(False))
 
 
+def scalar_text(field: str) -> Column:
+    """A record's field as text. Large decimals are written out, where ``t`` has them with an exponent."""
+    text, value = F.col(f"t.`{field}`"), F.col(f"f.`{field}`")
+    return F.when(text.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$") & (J.json_kind(value) == "number"), F.try_variant_get(value, "$", "string")).otherwise(text)
+
+
 def _struct_type(fields: Sequence[str], type_name: str) -> str:
     return "struct<" + ",".join(f"`{f}`:{type_name}" for f in fields) + ">"
 
@@ -109,7 +115,7 @@ def payload_records(
         )
     )
     if select is None:
-        select = ["request_oid", "position"] + [F.col(f"t.`{f}`").alias(f) for f in fields if f in ORDER_SCALARS]
+        select = ["request_oid", "position"] + [scalar_text(f).alias(f) for f in fields if f in ORDER_SCALARS]
     out = recs.select(*select)
     if dedupe:
         out = _distinct_records(out)

@@ -91,3 +91,10 @@ def test_payload_shapes(spark):
     got = sorted(tuple(r) for r in out.collect())
     assert got == [("arr", 0, "1", True), ("arr", 1, "2", True), ("keyed", 0, "4", True), ("keyed_obj", 0, "5", True),
                    ("nulls", 0, None, True), ("nulls", 1, None, False), ("obj", 0, "3", True)]
+
+
+def test_large_decimals_keep_their_digits(spark):
+    body = '[{"Total": 12345678.9}, {"Total": 12.0}, {"Total": "1.5E7"}, {"Total": -98765432.25}]'
+    df = spark.createDataFrame([("r", "application/json", body)], "oid string, http_content_type string, http_body string")
+    got = {r["position"]: r["Total"] for r in payload_records(df).collect()}
+    assert got == {0: "12345678.9", 1: "12.0", 2: "1.5E7", 3: "-98765432.25"}
