@@ -1,4 +1,4 @@
-"""Declared-type casts record failures instead of failing the job; formula helpers."""
+"""Declared-type casts record failures instead of failing the job; formulas in calculated columns."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from loadwright.functions import formulas as FX
 from loadwright.operators.casting import FieldSpec, cast_to_schema
+from loadwright.operators.mapping import derive_columns
 
 
 def test_failed_casts_are_listed(spark):
@@ -26,9 +26,9 @@ def test_failed_casts_are_listed(spark):
 
 
 def test_formulas(spark):
-    row = spark.createDataFrame([("ab'c", "05.03.2026", '{"a": [1, 2]}')], "s string, d string, j string").select(
-        FX.left(F.col("s"), 2).alias("l"), FX.substitute(F.col("s"), "'", "''").alias("sub"),
-        FX.date(F.col("d")).alias("dt"), FX.json_extract(F.col("j"), "$.a[:]").alias("js"),
-        FX.calc(F.col("s").isNull(), F.lit("y"), F.lit("n")).alias("c"),
-    ).collect()[0]
+    rows = spark.createDataFrame([("ab'c", "05.03.2026", '{"a": [1, 2]}')], "s string, d string, j string")
+    row = derive_columns(rows, {
+        "l": F.left("s", F.lit(2)), "sub": F.replace("s", F.lit("'"), F.lit("''")), "dt": F.try_to_date("d", "dd.MM.yyyy"),
+        "js": F.get_json_object("j", "$.a"), "c": F.when(F.col("s").isNull(), "y").otherwise("n"),
+    }).first()
     assert (row["l"], row["sub"], row["dt"], row["js"], row["c"]) == ("ab", "ab''c", dt.date(2026, 3, 5), "[1,2]", "n")
