@@ -56,6 +56,15 @@ def test_model_is_a_distribution(spark):
     assert sum(10 ** v for k, v in got.items() if k >= 100) <= 1 + 1e-6
 
 
+def test_context_tells_words_of_one_class_apart(spark):
+    """Words that begin alike share a class, so only the choice within the class can know which of them follows which word."""
+    usual, crossed = ("red stone", "blue storm"), ("red storm", "blue stone")
+    learn = [(i, f"{i} {usual[i % 2]}") for i in range(400)]
+    docs = spark.createDataFrame([*learn, *((1000 + i, f"0 {t}") for i, t in enumerate(usual + crossed))], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in class_maxent.score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert got[1000] + got[1001] > got[1002] + got[1003] + 0.2
+
+
 def test_toxicity_on_unseen_documents(spark, labelled):
     learn = labelled.where("crc32(cast(doc_id as string)) % 3 <> 0")
     chain = toxicity_chain.fit_chain(learn, ["toxic"])
