@@ -33,7 +33,6 @@ BEGINNINGS = 4096
 FEATURES = 8192  # for each of the templates
 TEMPLATES = 4
 CHOICES = 2  # a class, then a bucket
-SAMPLE_TEXTS = 2_000  # training texts from which word classes are formed, at most
 FREQUENT_SHARE = 2**20  # a word is broadcast if it makes up more than one part in so many; there can't be more such words
 ROUNDS = 2
 TOKENS_PER_STEP = 1 << 14
@@ -113,27 +112,48 @@ def log_chances(weights: np.ndarray, shares: np.ndarray, tokens: Tokens) -> np.n
     return out
 
 
+def _added(arrays: DataFrame) -> list[tuple[int, np.ndarray]]:
+    """The sum of all float32 arrays ``sums`` of each ``block``."""
+
+    def add(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(s.as_py(), np.float32).astype(np.float64) for s in table["sums"])
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    return [(block, np.frombuffer(sums, np.float32)) for block, sums in arrays.groupBy("block").applyInArrow(add, "block bigint, sums binary").collect()]
+
+
 def _form_classes(texts: DataFrame) -> np.ndarray:
-    """Class of each word beginning: clusters of beginnings by the sampled documents they occur in."""
+    """Class of each word beginning: clusters of beginnings by the documents they occur in.
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        counts = []
-        column = tw.text_array(batch["text"])
-        for start, stop in tw.row_ranges(column):
-            words = tw.Words(column[start:stop], lower=True)
-            groups = _beginnings(words)
-            counts += [np.bincount(groups[a:b], minlength=BEGINNINGS).astype(np.uint16).tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary())], ["counts"])
-
-    rows = sorted(r[0] for r in map_batches(texts, run, "counts binary").collect())
-    if not rows:
+    Each document has a random direction, drawn from its text's hash; a beginning is the mean of its documents' directions.
+    Tasks add up theirs, so each sends one array of a fixed size.
+    """
+    blocks = 16
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, weight = np.zeros((BEGINNINGS, 64)), np.zeros(BEGINNINGS)
+        for batch in batches:
+            column = tw.text_array(batch["text"])
+            directions = np.unpackbits(batch["hash"].to_numpy().view(np.uint8).reshape(-1, 8), axis=1).astype(np.float32) * 2 - 1
+            for start, stop in tw.row_ranges(column):
+                words = tw.Words(column[start:stop], lower=True)
+                groups = _beginnings(words)
+                weight += np.bincount(groups, minlength=BEGINNINGS)
+                for at in range(0, stop - start, 256):
+                    first = words.first[at : at + 257]
+                    rows = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                    counts = np.bincount(rows * BEGINNINGS + groups[first[0] : first[-1]], minlength=(len(first) - 1) * BEGINNINGS)
+                    shares = np.sqrt(counts.astype(np.float32)).reshape(-1, BEGINNINGS)
+                    places += shares.T @ (directions[start + at : start + at + len(first) - 1] / np.sqrt(np.maximum(1, np.diff(first)))[:, None].astype(np.float32))
+        if weight.any():
+            data = [part.astype(np.float32).tobytes() for part in np.split(np.column_stack([places, weight]), blocks)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int64()), pa.array(data, pa.binary())], ["block", "sums"])
+
+    found = sorted(_added(texts.select("text", F.xxhash64("text").alias("hash")).mapInArrow(run, "block bigint, sums binary")), key=lambda x: x[0])
+    if not found:
         return np.ones(BEGINNINGS, np.int64)
-    draw = np.random.default_rng(5)
-    places, weight = np.zeros((BEGINNINGS, 64)), np.zeros(BEGINNINGS)
-    for row in rows:  # a random direction for each document; a beginning is the mean of its documents' directions
-        counts = np.frombuffer(row, np.uint16)
-        places += np.sqrt(counts)[:, None] / np.sqrt(max(1, counts.sum())) * draw.normal(size=64)
-        weight += counts
+    sums = np.concatenate([x for _, x in found]).reshape(BEGINNINGS, -1).astype(np.float64)
+    places, weight = sums[:, :-1], sums[:, -1]
     places /= np.linalg.norm(places, axis=1, keepdims=True) + 1e-9
     centres = places[np.argsort(-weight, kind="stable")[: CLASSES - 1]]
     for _ in range(20):
@@ -213,17 +233,13 @@ def train_choices(texts: DataFrame, classes: np.ndarray, shares: np.ndarray, rou
             data = [np.column_stack([w * m[:, None], m]).astype(np.float32).tobytes() for w, m in parts]
             yield pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int64()), pa.array(data, pa.binary())], ["block", "sums"])
 
-    def add(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(s.as_py(), np.float32).astype(np.float64) for s in table["sums"])
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
     for i in range(rounds):
         shared = texts.sparkSession.sparkContext.broadcast(weights)
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == i)
         weights = weights.copy()
         rows = weights.reshape(-1, CLASSES)
-        for block, sums in part.mapInArrow(train, "block bigint, sums binary").groupBy("block").applyInArrow(add, "block bigint, sums binary").collect():
-            found = np.frombuffer(sums, np.float32).reshape(-1, CLASSES + 1)
+        for block, sums in _added(part.mapInArrow(train, "block bigint, sums binary")):
+            found = sums.reshape(-1, CLASSES + 1)
             size, seen = len(found), found[:, -1] > 0
             rows[block * size : (block + 1) * size][seen] = found[seen, :-1] / found[seen, -1:]
     return weights
@@ -238,7 +254,7 @@ def score_texts(documents: DataFrame, learn: Column, doc_id: str = "doc_id", tex
     """
     source = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     training = source.where("learn").select("text")
-    classes = _form_classes(training.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS))
+    classes = _form_classes(training)
     counts = saved(count_tokens(training, classes))
     kind = F.col("key").bitwiseAND(F.lit(int(CELL_BITS)))
     sizes = np.zeros((3, CELLS))

@@ -6,11 +6,13 @@ import collections
 import math
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loadwright.llm import class_maxent, passage_quality, queries, toxicity_chain
+from loadwright.llm import textwords as tw
 
 ODD = [(900, None, 1), (901, "", 1), (901, "", 1), (None, "word " * 20_000, 1)]
 
@@ -65,6 +67,17 @@ def test_context_tells_words_of_one_class_apart(spark):
     assert got[1000] + got[1001] > got[1002] + got[1003] + 0.2
 
 
+def test_classes_form_from_all_texts(spark, monkeypatch):
+    """Words of a single text among thousands get a class by their own text, also if they fill it."""
+    seen, count = [], class_maxent.count_tokens
+    monkeypatch.setattr(class_maxent, "count_tokens", lambda texts, classes: seen.append(classes) or count(texts, classes))
+    rare = [f"{c}{c}{c}" for c in "abcdefghijkl"]
+    texts = [f"one two {i}" for i in range(6000)] + [f"{w} " * (65_536 if w == "aaa" else 1000) for w in rare]
+    class_maxent.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(True))
+    words = tw.Words(tw.text_array(pa.array([" ".join(rare)])))
+    assert len(set(seen[0][class_maxent._beginnings(words)])) == len(rare)
+
+
 def test_toxicity_on_unseen_documents(spark, labelled):
     learn = labelled.where("crc32(cast(doc_id as string)) % 3 <> 0")
     chain = toxicity_chain.fit_chain(learn, ["toxic"])
