@@ -15,7 +15,6 @@ from loadwright.llm.tables import map_batches, saved, without
 from loadwright.llm.token_ids import encoder
 
 GROUP_PIECES = 50_000
-PATIENCE = 40  # bins in a row that the search can't empty before it ends
 BATCH_BYTES = 16 << 20
 
 
@@ -75,51 +74,62 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def _best_step(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, source: int, capacity: int) -> tuple[int, list[int], int, int | None] | None:
+    """The step that takes most out of a bin: what it gains, the items that leave, their new bin, and the item that comes back."""
+    of_item = fill[bins]
+    others = np.flatnonzero((of_item < capacity) & (of_item >= fill[source]) & (bins != source))
+    if not len(others):
+        return None
+    sizes, room = lengths[others], capacity - of_item[others]
+    reach = np.zeros(capacity + 1, np.int64)  # the most that can come for an item of each length; for nothing at 0
+    np.maximum.at(reach, sizes, sizes + room)
+    reach[0] = room.max()
+
+    own = np.flatnonzero(bins == source)
+    own = own[np.argsort(lengths[own], kind="stable")]
+    own = own[np.append([True, True], lengths[own][2:] != lengths[own][:-2])[: len(own)]]  # two of each length give every pair
+    left, right = np.triu_indices(len(own), 1)
+    leaving = np.concatenate([lengths[own], lengths[own[left]] + lengths[own[right]]])
+    back = np.searchsorted(np.maximum.accumulate(reach), leaving)  # the shortest item that makes enough room
+    best = int(np.argmax(leaving - back))
+    gain, length = int(leaving[best] - back[best]), int(back[best])
+    if gain <= 0:
+        return None
+    items = [int(own[best])] if best < len(own) else [int(own[left[best - len(own)]]), int(own[right[best - len(own)]])]
+    fits = np.flatnonzero((room >= gain) & ((sizes == length) | (length == 0)))
+    other = int(others[fits[np.argmin(room[fits])]])
+    return gain, items, int(bins[other]), other if length else None
+
+
 def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Local search that empties bins: from the emptiest bin, documents move out or are exchanged for shorter ones.
 
-    A step moves one document into another bin's room, or exchanges one or two for a shorter one there. It makes
-    the fuller bin fuller, so the sum of squared fills always rises and the search ends.
+    A step moves one or two documents into another bin's room, or exchanges them for a shorter one there. It makes
+    the fuller bin fuller, so the sum of squared fills always rises and the search ends: when no bin with room has
+    a step left, or when there can't be fewer bins.
     """
     bins = bins.copy()
     fill = np.bincount(bins, weights=lengths).astype(np.int64)
-    stuck = np.zeros(len(fill), bool)
-    fewest, failures = math.ceil(lengths.sum() / capacity), 0
-    while np.count_nonzero(fill) > fewest and failures < PATIENCE:
-        open_bins = np.flatnonzero((fill > 0) & ~stuck)
-        if not len(open_bins):
-            break
-        source = open_bins[np.argmin(fill[open_bins])]
-        failures += 1
-        while fill[source]:
-            own = np.flatnonzero(bins == source)
-            others = np.flatnonzero((bins != source) & (fill[bins] < capacity) & (fill[bins] >= fill[source]))
-            room, sizes = capacity - fill[bins[others]], lengths[others]
-            leaving = [(int(lengths[i]), (i,)) for i in own]
-            leaving += [(int(lengths[i] + lengths[j]), (i, j)) for k, i in enumerate(own[:40]) for j in own[k + 1 : 40]]
-            best = (0, (), None)
-            for size, items in leaving:
-                if size <= best[0]:
-                    continue
-                if len(items) == 1 and len(others) and room.max() >= size:
-                    best = (size, items, (int(bins[others[np.argmin(np.where(room >= size, room, capacity + 1))]]), None))
-                    continue
-                gain = size - sizes
-                gain[gain > room] = 0
-                if len(gain) and gain.max() > best[0]:
-                    k = int(gain.argmax())
-                    best = (int(gain[k]), items, (int(bins[others[k]]), int(others[k])))
-            if best[2] is None:
-                stuck[source] = True
-                break
-            gain, items, (target, back) = best
-            bins[list(items)] = target
-            if back is not None:
-                bins[back] = source
-            fill[source] -= gain
-            fill[target] += gain
-        else:
-            failures = 0
+    fewest = max(math.ceil(lengths.sum() / capacity), np.count_nonzero(2 * lengths > capacity))
+    gained = True
+    while gained and np.count_nonzero(fill) > fewest:
+        gained = False
+        loose = np.flatnonzero(fill[bins] < capacity)  # full bins stay as they are
+        sizes, places = lengths[loose], bins[loose]
+        untried = (fill > 0) & (fill < capacity)
+        while np.count_nonzero(fill) > fewest and untried.any():
+            source = int(np.argmin(np.where(untried, fill, capacity)))
+            while fill[source] and (step := _best_step(sizes, places, fill, source, capacity)):
+                gain, items, target, back = step
+                places[items] = target
+                if back is not None:
+                    places[back] = source
+                fill[source] -= gain
+                fill[target] += gain
+                untried[target] &= fill[target] < capacity
+                gained = True
+            untried[source] = False
+        bins[loose] = places
     return bins
 
 

@@ -149,6 +149,13 @@ def test_search_empties_bins():
     assert np.bincount(swaps, weights=[5, 5, 6, 4]).max() <= 11
 
 
+@pytest.mark.parametrize(("seed", "fewest"), [(0, 113), (1, 112), (2, 111)])
+def test_search_tries_every_bin(seed, fewest):
+    lengths = np.random.default_rng(seed).integers(200, 500, 300)
+    bins = sequence_packing.empty_bins(lengths, sequence_packing.best_fit(lengths, 1000), 1000)
+    assert len(np.unique(bins)) <= fewest and np.bincount(bins, weights=lengths).max() <= 1000
+
+
 def test_shards(spark):
     keys = spark.createDataFrame([(i if i % 50 else None, i % 3, "x") for i in range(3000)], "k long, v int, slot string")
     rows = sharding.assign_shards(keys, "k", 8, grown=9, order=["v"]).collect()
