@@ -17,7 +17,7 @@ from loadwright.llm import textwords as tw
 from loadwright.llm.tables import map_batches, without
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_echo_words")
-SYMBOLS = b"#[*$%&|<>]"
+SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 
 #: Rule name and the condition that fails a text; a rule's bit is its place in this list, so new rules go last.
@@ -76,7 +76,7 @@ def _measure(texts: pa.Array) -> Iterator[dict[str, np.ndarray]]:
 def measure_texts(documents: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the measurements of each whole text, as longs.
 
-    ``n_words``; ``word_chars``, characters in words; ``n_symbols``, characters of ``#[*$%&|<>]``; ``n_lines``, lines
+    ``n_words``; ``word_chars``, characters in words; ``n_symbols``, characters of ``#*$%&|<>``; ``n_lines``, lines
     with a word; ``n_dup_lines``, those equal to an earlier one; ``n_repeat_words``, words in 8-word windows found
     twice or more in the text; ``n_upper``, letters A-Z; ``n_echo_words``, words equal to the one before. A null
     text counts as an empty one: all zero. Every row gives a row; ``keep`` columns named like a measurement are

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm import textwords as tw
-from loadwright.llm.tables import without
+from loadwright.llm.tables import unused_name, without
 
 PERIOD, COVER = 13, (0, 1, 3, 9)
 BLOCK_BYTES = 8 << 20
@@ -65,7 +65,7 @@ def _requests(block: int, hashes: list[np.ndarray], buckets: int) -> pa.Table:
     ordered = ordered[~third]
     bucket = (ordered >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     own, first = np.unique(bucket, return_index=True)
-    ends = [*first[1:], len(ordered)]
+    ends = np.append(first[1:], len(ordered))[: len(first)]  # none for a block without hashes
     data = [ordered[a:b].tobytes() for a, b in zip(first, ends, strict=True)]
     return pa.table({"bucket": pa.array(own.astype(np.int64)), "block": pa.array([block] * len(own), pa.int64()), "hashes": pa.array(data, pa.binary())})
 
@@ -98,10 +98,11 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", window: i
     total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
     buckets = max(1, math.ceil(total / 6 * len(COVER) / PERIOD / RANGE_HASHES))  # a word takes about six bytes
-    names = [c for c in without(documents, "n_words", "n_removed", "block").columns]
+    names = without(documents, "n_words", "n_removed").columns
+    block = unused_name(documents, "block")
     identity = [F.col(f"`{f.name}`") for f in documents.schema.fields if f.dataType.typeName() in ("string", "long", "integer")]
-    source = documents.select(*[F.col(f"`{c}`") for c in names], F.pmod(F.xxhash64(*identity), F.lit(blocks)).alias("block"))
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema.fields if f.name != "block") + "n_words bigint, n_removed bigint"
+    source = documents.select(*[F.col(f"`{c}`") for c in names], F.pmod(F.xxhash64(*identity), F.lit(blocks)).alias(block))
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in source.schema.fields if f.name != block) + "n_words bigint, n_removed bigint"
 
     def send_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return _requests(key[0].as_py(), [_anchors(w, w.hashes(), window)[1] for w in _parts(tw.text_array(table[text]))], buckets)
@@ -127,7 +128,7 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", window: i
         columns |= {"n_words": pa.array(np.concatenate([[], *n_words]), pa.int64()), "n_removed": pa.array(np.concatenate([[], *n_removed]), pa.int64())}
         return pa.table(columns)
 
-    grouped = source.groupBy("block")
+    grouped = source.groupBy(block)
     anchors = grouped.applyInArrow(send_anchors, HASHES).groupBy("bucket").applyInArrow(_answer, HASHES)
     windows = grouped.cogroup(anchors.groupBy("block")).applyInArrow(send_windows, HASHES).groupBy("bucket").applyInArrow(_answer, HASHES)
     return grouped.cogroup(windows.groupBy("block")).applyInArrow(clean, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm import textwords as tw
-from loadwright.llm.tables import map_batches, saved, without
+from loadwright.llm.tables import map_batches, saved, unused_name, without
 from loadwright.llm.token_ids import encoder
 
 GROUP_PIECES = 50_000
@@ -142,8 +142,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     rows = saved(without(pieces, "sequence_id", "offset"))
     groups = max(1, math.ceil(rows.count() / GROUP_PIECES))
-    names = rows.columns
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    names, group = rows.columns, unused_name(rows, "group")
+    dealt = rows.withColumn(group, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         lengths = table["length"].to_numpy()
@@ -156,7 +156,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return out.append_column("sequence_id", pa.array((key[0].as_py() << 32) + bins[order])).append_column("offset", pa.array(offsets.astype(np.int64)))
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields) + "sequence_id bigint, offset bigint"
-    return dealt.groupBy("group").applyInArrow(pack, schema)
+    return dealt.groupBy(group).applyInArrow(pack, schema)
 
 
 def sequence_ids(packed: DataFrame) -> DataFrame:

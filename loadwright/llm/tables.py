@@ -22,6 +22,14 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(f"`{c.replace('`', '``')}`") for c in df.columns if c.lower() not in taken])
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores before it for as long as a column of the table has it, in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The table as written below the shared folder of ``spark.checkpoint.dir``, so that later steps never redo it."""
     work_root(df.sparkSession)

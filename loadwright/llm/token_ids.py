@@ -47,8 +47,13 @@ class WordEncoder:
         return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a text."""
-        words = (text if b"<|" in text else text.lower()).split()  # in capitals, a special token's name is plain text
+        """The ids of a text.
+
+        Lower case saves encoding a word twice, unless capitals matter: a special token's name in capitals is plain
+        text, and some accents that stand apart (their first byte is CC or CD) only join small letters.
+        """
+        as_written = b"<|" in text or b"\xcc" in text or b"\xcd" in text
+        words = (text if as_written else text.lower()).split()
         known = self.words
         try:
             return b"".join([known[w] for w in words])

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from loadwright.llm import benchmark_overlap, quality_ledger, repeated_passages, sequence_packing, sharding, simhash_trees, url_rules
+from loadwright.llm import benchmark_overlap, quality_ledger, repeated_passages, sequence_packing, sharding, simhash_trees, token_ids, url_rules
 from loadwright.llm.components import components
 from loadwright.llm.url_rules import Rule
 
@@ -58,6 +58,18 @@ def test_repeated_passages(documents):
     assert collections.Counter(map(tuple, got)) == collections.Counter(want)
 
 
+def test_tables_without_repeated_passages(spark):
+    long = [" ".join(f"{name}{i}" for i in range(50)) for name in "abc"]
+    for texts in (long, [None, None], ["few words", "", None], [*long, None]):
+        table = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, block int")
+        got = repeated_passages.remove_repeated_passages(table, joint=" ").collect()
+        assert sorted((r["doc_id"], r["text"], r["block"], r["n_removed"]) for r in got) == [(i, t or "", 7, 0) for i, t in enumerate(texts)]
+    copies = spark.createDataFrame([(0, long[0]), (1, f"x {long[0]}"), (2, long[1])], "doc_id long, text string")
+    once = repeated_passages.remove_repeated_passages(copies, joint=" ").drop("n_words", "n_removed")
+    again = repeated_passages.remove_repeated_passages(once, joint=" ")
+    assert {r["doc_id"]: r["text"] for r in again.collect()} == {0: "", 1: "x", 2: long[1]}
+
+
 def test_near_duplicates(documents):
     got = simhash_trees.near_duplicates(documents).collect()
     texts = collections.defaultdict(set)
@@ -141,6 +153,21 @@ def test_packing_round_trip(documents):
     assert sum(len(s) for s in sequences.values()) == packed.agg(F.sum("length")).first()[0]
 
 
+def test_ids_of_separate_accents():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, own, rng = tokenizers.Tokenizer.from_file(path), token_ids.WordEncoder(path), random.Random(5)
+    letters = [*"ABHJTWYhjtwy eÅé.", *map(chr, range(0x300, 0x370))]
+    texts = [a + b for a in "HJTWYhjtwyK" for b in letters] + ["".join(rng.choices(letters, k=30)) for _ in range(300)]
+    for text in texts:
+        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_packing_keeps_other_columns(spark):
+    rows = spark.createDataFrame([("a", 5), ("b", 3), (None, 4)], "group string, length long")
+    assert sorted(r["group"] or "" for r in sequence_packing.pack_pieces(rows, 8).collect()) == ["", "a", "b"]
+
+
 def test_search_empties_bins():
     lengths = np.array([6, 4, 4, 3, 3])  # longest first leaves 6+4, 4+3+3 or worse; from one document a bin, two bins stay
     bins = sequence_packing.empty_bins(lengths, np.arange(5), 10)
@@ -192,7 +219,7 @@ def test_quality_ledger(documents):
         seen = collections.Counter(tuple(w[i : i + 8]) for i in range(len(w) - 7))
         again = {j for i in range(len(w) - 7) if seen[tuple(w[i : i + 8])] > 1 for j in range(i, i + 8)}
         lines = [x for x in text.split("\n") if x.strip(" \t\n\r\v\f")]
-        want = (len(w), sum(len(x.decode()) for x in w), sum(c in "#[*$%&|<>]" for c in text), len(lines) - len(set(lines)), len(again))
+        want = (len(w), sum(len(x.decode()) for x in w), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(again))
         assert tuple(r[m] for m in quality_ledger.MEASURES[:5]) == want
     alone = {r["rule"]: (r["failed"], r["only_this"]) for r in quality_ledger.ablation(ledger, quality_ledger.POLICIES["v2"]).collect()}
     bits = {name: 1 << i for i, name in enumerate(quality_ledger.RULES)}
