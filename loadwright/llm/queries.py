@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm import benchmark_overlap, class_maxent, passage_quality, quality_ledger, repeated_passages, sequence_packing, sharding, simhash_trees, toxicity_chain, url_rules
+from loadwright.llm import benchmark_overlap, bit_planes, class_maxent, passage_quality, quality_ledger, repeated_passages, sequence_packing, sharding, simhash_trees, toxicity_chain, url_rules, vector_codes
 from loadwright.llm.tables import read
 from loadwright.llm.url_rules import Rule
+from loadwright.session import new_work_dir
 
 PAGE_RULES = (
     Rule("org/", "allow"),
@@ -120,3 +122,21 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     sizes = read(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
     return sharding.assign_shards(sizes, "doc_id", 24, grown=25, order=["size", "text_crc32"])
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read from files of bit planes that were just written."""
+    store = new_work_dir(spark, "token-ids")
+    bit_planes.write_ids(read(spark, folder, "documents"), store, word_tokenizer(), end=2)
+    length = (F.octet_length("ids") / 4).cast("long")
+    return bit_planes.read_ids(spark, store).select("doc_id", "start", length.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every embedding, the error of all with its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.encode_vectors(read(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.regexp_replace(F.hex("codes"), "(..)00", "$1"))  # each of the 256 entries takes the lower byte
+    joined = coded.join(by_label, coded["label"].eqNullSafe(by_label["same"]))
+    return joined.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
