@@ -6,6 +6,10 @@ the roles are conditional aggregates per (flow, object).
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,3 +126,57 @@ def lineage_closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
             return known.withColumn("hops", F.col("hops").cast("int"))
         known = known.unionByName(new)
         frontier = new
+
+
+def _missing_column(row: DataFrame, expression: str) -> str | None:
+    """The first column that an SQL expression needs and the rows lack."""
+    log = logging.getLogger("SQLQueryContextLogger")
+    before, log.disabled = log.disabled, True  # a missing column is what is asked for here, no error to report
+    try:
+        row.selectExpr(expression)
+    except AnalysisException as problem:
+        if not (problem.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        return problem.getMessageParameters()["objectName"].split("`")[1]
+    finally:
+        log.disabled = before
+    return None
+
+
+def expression_columns(spark: SparkSession, expression: str, types: Mapping[str, str] | None = None) -> list[str]:
+    """The columns that an SQL expression reads, as Spark's own analysis finds them.
+
+    ``types`` names those of columns other than texts, where the expression needs one, such as an array; a wrong type is an error.
+    """
+    found: list[str] = []
+    while True:
+        row = spark.range(1).select(*[F.lit(None).cast((types or {}).get(c, "string")).alias(c) for c in found])
+        name = _missing_column(row, expression)
+        if name is None:
+            return found
+        found.append(name)
+
+
+def column_lineage(steps: DataFrame, mapping: str = "mapping", types: Mapping[str, str] | None = None) -> DataFrame:
+    """For each column, every column that it is derived from, in any number of steps.
+
+    ``steps`` has ``from_object_oid``, ``to_object_oid`` and a map of target columns to SQL expressions over the
+    source's columns; each different expression is analysed once. Gives ``object_oid``, ``column_name``, ``source_object_oid``,
+    ``source_column``, ``hops`` (the fewest steps between them) and ``origin``: whether the source column itself comes
+    from no column. A column on a cycle lists itself. ``types`` are as in ``expression_columns``.
+    """
+    spark = steps.sparkSession
+    mapped = steps.select("from_object_oid", "to_object_oid", F.explode(mapping).alias("column_name", "expression"))
+    expressions = [r[0] for r in mapped.select("expression").distinct().collect() if r[0] is not None]  # of a control table
+    read = spark.createDataFrame([(e, expression_columns(spark, e, types)) for e in expressions], "expression string, columns array<string>")
+    edges = mapped.join(read, "expression").withColumn("column", F.explode("columns")).select(
+        F.struct(F.col("from_object_oid").alias("object"), "column").alias("from_oid"),
+        F.struct(F.col("to_object_oid").alias("object"), F.col("column_name").alias("column")).alias("to_oid"),
+    ).distinct()
+    closure = lineage_closure(edges)
+    derived = edges.select(F.col("to_oid").alias("upstream_oid"), F.lit(False).alias("origin")).distinct()
+    return closure.join(derived, "upstream_oid", "left").select(
+        F.col("object_oid.object").alias("object_oid"), F.col("object_oid.column").alias("column_name"),
+        F.col("upstream_oid.object").alias("source_object_oid"), F.col("upstream_oid.column").alias("source_column"),
+        "hops", F.coalesce("origin", F.lit(True)).alias("origin"),
+    )

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.values import month_start
+from loadwright.operators.error_families import family_table, message_families
 from loadwright.operators.mapping import transpose_columns as transpose
 from loadwright.operators.ordered import newest_n
 from loadwright.operators.quality import affected_rows as affected, group_errors as group
 from loadwright.operators.runlog import stitched_record as stitch
+from loadwright.session import new_work_dir
 from loadwright.sources.tables import table
 
 COUNTERS = ["count_reads", "count_writes", "count_creates", "count_updates", "count_deletes", "count_errors", "count_warnings"]
@@ -33,6 +35,22 @@ def group_errors(spark: SparkSession, tables_dir: str, threshold: int = 5) -> Da
     return group(errors, ["step_run_oid"], "message", threshold).select("step_run_oid", "message", "occurrences", "grouped")
 
 
+def store_error_families(messages: DataFrame, folder: str) -> DataFrame:
+    """Write ``messages`` with the template of their family, and the table of ``families``, to a new folder; returns the former."""
+    message_families(messages).write.parquet(f"{folder}/messages")
+    stored = messages.sparkSession.read.parquet(f"{folder}/messages")
+    family_table(stored).write.parquet(f"{folder}/families")
+    return stored
+
+
+def error_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The family of every error message of step runs and notes, so that messages differing only in values count as one."""
+    runs = table(spark, tables_dir, "step_runs").where("error_flag = 1").select("oid", F.col("error_message").alias("message"))
+    errors = distinct_notes(spark, tables_dir, ["oid", "message", "message_type"]).where("message_type = 'error'").select("oid", "message")
+    both = runs.withColumn("table_name", F.lit("step_runs")).unionByName(errors.withColumn("table_name", F.lit("step_notes")))
+    return store_error_families(both, new_work_dir(spark, "error-families")).select("table_name", "oid", "template")
+
+
 def affected_rows(spark: SparkSession, tables_dir: str, sample: int = 10) -> DataFrame:
     """Per error or warning note: sample size and all failing row numbers."""
     notes = table(spark, tables_dir, "step_notes").where(F.col("message_type").isin("error", "warning"))

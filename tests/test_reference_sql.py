@@ -6,7 +6,7 @@ import pytest
 
 from loadwright.plans import catalog, notes, order_table, partners, request_log, run_log
 from loadwright.plans import order_imports as OI
-from loadwright.plans import integrity, order_history, order_lines, run_health, uploads
+from loadwright.plans import integrity, order_history, order_lines, repeats, run_health, uploads
 from tests.sqlcompare import compare, duck
 
 CASES = {
@@ -90,6 +90,7 @@ CASES.update({
     "dangling_references": (integrity.dangling_references, integrity.DANGLING_REFERENCES_SQL),
     "ambiguous_partner_numbers": (integrity.ambiguous_partner_numbers, integrity.AMBIGUOUS_PARTNER_NUMBERS_SQL),
     "import_order_lines": (order_lines.import_order_lines, order_lines.IMPORT_ORDER_LINES_SQL),
+    "numbers_loaded_before": (repeats.numbers_loaded_before, repeats.NUMBERS_LOADED_BEFORE_SQL),
     "order_history": (order_history.order_history, order_history.ORDER_HISTORY_SQL),
     "step_incidents": (run_health.step_incidents, run_health.STEP_INCIDENTS_SQL),
     "steps_behind_source": (run_health.steps_behind_source, run_health.STEPS_BEHIND_SOURCE_SQL),
