@@ -60,6 +60,17 @@ def to_json_text(value: Column) -> Column:
     return F.to_json(value)
 
 
+#: What stands before a JSON document's next number: whole strings, and anything else but digits and signs.
+_BEFORE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+#: Numbers that Spark's JSON functions write in another way: with a trailing zero, an exponent, or very large, small or long ones.
+REWRITTEN_NUMBER = r"(?<=[:,\[\s])-?([0-9]+\.[0-9]*0(?![0-9])|[0-9]+(\.[0-9]+)?[eE]|[0-9]{7,}\.|0\.000|[0-9.]{16,}|(?<=-)0)"
+
+
+def numbers_as_texts(text: Column) -> Column:
+    """A JSON text with every number in quotes, which keeps its digits as they are written."""
+    return F.regexp_replace(text, _BEFORE_NUMBER + r"(-?[0-9][0-9.eE+-]*)", '$1"$2"')
+
+
 def extract(text: Column, path: str) -> Column:
     """``JsonExtract(column, path)``: the value at a JSONPath as text."""
     return F.get_json_object(text, path)

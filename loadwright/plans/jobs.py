@@ -17,25 +17,34 @@ from loadwright.operators.incremental import incremental_by_time
 from loadwright.operators.loads import update_from
 from loadwright.operators.mapping import stamp_run_ids
 from loadwright.operators.ordered import last_good_marks
-from loadwright.operators.quality import kept_rows, removed_rows
+from loadwright.operators.quality import evaluate_view, kept_rows, removed_rows
 from loadwright.plans import notes, order_imports, order_rules as R, order_table, partners, request_log, run_log
 from loadwright.plans.flow_runner import NOTE_SCHEMA, RUN_LOG_SCHEMA, order_import_steps, run_flow
 from loadwright.sources.sqltext import write_statements
-from loadwright.sources.tables import table
+from loadwright.sources.tables import publish, read_current, table
 
 
 def purge_job(spark: SparkSession, tables_dir: str, out_dir: str, today: str = request_log.TODAY, days_to_keep: int = 90,
               batch: int | None = None) -> DataFrame:
-    """Writes the request log without its expired rows to ``out_dir/web_requests`` and returns the deleted rows."""
+    """Publishes the request log without its expired rows in ``out_dir/web_requests`` and returns the deleted rows.
+
+    The next purge goes on from there. Readers get the log in force from ``read_current``.
+    """
     from loadwright.operators.loads import retention_cutoff, retention_purge
     from loadwright.functions.values import date
 
-    remaining, deleted = retention_purge(table(spark, tables_dir, "web_requests"), "created_on",
+    log = read_current(spark, f"{out_dir}/web_requests")
+    remaining, deleted = retention_purge(table(spark, tables_dir, "web_requests") if log is None else log, "created_on",
                                          retention_cutoff(date(today), days_to_keep), "oid", batch=batch)
-    remaining.write.mode("errorifexists").parquet(f"{out_dir}/web_requests")
+    publish(remaining, f"{out_dir}/web_requests")
     return deleted
 
 
+def check_run_view_job(spark: SparkSession, tables_dir: str) -> int:
+    """Computes every column of the run-duration view; fails with the first calculation error, else returns the row count."""
+    return evaluate_view(run_log.run_duration_view(spark, tables_dir)).first()[0]
+
+
 def export_pages_job(spark: SparkSession, tables_dir: str, out_dir: str, limit: int = 1000) -> int:
     """Writes one JSON document per page of orders (nulls kept); returns the number of pages."""
     pages = order_table.export_orders_json(spark, tables_dir, limit).cache()
@@ -108,16 +117,20 @@ class FlowStopped(RuntimeError):
 
 
 def activity_import_job(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[int, int]:
-    """Writes the typed activity rows of all uploads to staging and one error note per unreadable upload.
+    """Imports all uploaded activity workbooks: the staged ``activities`` of each upload, the ``activity_table``, the rows without an
+    id in ``quarantine``, and in ``notes`` one error per unreadable upload.
 
-    The workbooks are decoded once (cached) for both outputs. Returns (rows, notes).
+    The workbooks are decoded once (cached) for all outputs. Returns (staged rows, notes).
     """
-    from loadwright.plans.uploads import activity_sheet_rows, typed_activities, workbook_problems
+    from loadwright.plans.uploads import activity_sheet_rows, latest_activities, typed_activities, workbook_problems
 
     decoded, events = activity_sheet_rows(spark, tables_dir)
     decoded = decoded.cache()
     try:
         typed_activities(decoded, events).write.parquet(f"{out_dir}/activities")
+        latest_activities(decoded, events, table(spark, tables_dir, "file_uploads")).write.parquet(f"{out_dir}/activity_table")
+        staged = spark.read.parquet(f"{out_dir}/activities")
+        staged.where("coalesce(activity_id, '') = ''").withColumn("reason", F.lit("no activity id")).write.parquet(f"{out_dir}/quarantine")
         workbook_problems(decoded).write.parquet(f"{out_dir}/notes")
     finally:
         decoded.unpersist()

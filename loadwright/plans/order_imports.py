@@ -21,6 +21,7 @@ from loadwright.operators.runlog import load_counters as audit_counters
 from loadwright.operators.quality import quarantine_invalid as quarantine
 from loadwright.operators.quality import validate_schema as validate
 from loadwright.plans import order_rules as R
+from loadwright.session import new_work_dir
 from loadwright.sources.payloads import ORDER_SCALARS, scalar_text
 from loadwright.sources.payloads import payload_records as read_payload_records
 from loadwright.sources.tables import table
@@ -376,6 +377,13 @@ def approx_distinct_numbers_per_route(spark: SparkSession, tables_dir: str) -> D
 
 
 def _number_status_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and status of all records, stored first: loads read their source several times, bodies are parsed once."""
+    path = new_work_dir(spark, "record-status")
+    _parsed_number_status(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _parsed_number_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _all_records(spark, tables_dir, [
         "request_oid", "position", "created_on", R.number_text().alias("number"), F.col("t.Status").alias("status"),
     ]).select("number", "status", F.col("created_on").alias("__t"), F.col("request_oid").alias("__r"), F.col("position").alias("__p"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions import json as J
 from loadwright.operators.declared import ImportObject, ObjectField, checked_records, latest_accepted
+from loadwright.operators.loads import split_creates_updates
 from loadwright.plans import order_rules as R
 from loadwright.sources.payloads import payload_records
 from loadwright.sources.tables import table
@@ -43,17 +44,28 @@ def import_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_order(latest_accepted(checked_order_lines(spark, tables_dir), ORDER_LINES, ORDER), table(spark, tables_dir, "order_target"))
 
 
-def import_order_lines_job(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
-    """Writes ``order_lines`` and ``rejected_lines`` below a new folder; returns the counts of lines read, rejected and rows created.
+def import_order_lines_job(spark: SparkSession, tables_dir: str, output_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Writes ``order_lines``, ``rejected_lines`` and a log entry in ``step_notes`` below a new folder, and returns the entry.
 
-    Bodies are parsed once: the checked lines are saved first and both outputs come from them.
+    ``current`` is the line table so far, empty if None; imported lines replace those of their number and position. The entry counts lines
+    read and rejected, and rows created and updated. Bodies are parsed once: the checked lines are saved first and all outputs come from them.
     """
     checked_order_lines(spark, tables_dir).write.parquet(f"{output_dir}/checked_lines")
     checked = spark.read.parquet(f"{output_dir}/checked_lines")
     checked.where(F.size("reasons") > 0).write.parquet(f"{output_dir}/rejected_lines")
-    _with_order(latest_accepted(checked, ORDER_LINES, ORDER), table(spark, tables_dir, "order_target")).write.parquet(f"{output_dir}/order_lines")
-    created = spark.read.parquet(f"{output_dir}/order_lines").agg(F.count(F.lit(1)).alias("n"))
-    return checked.agg(F.count(F.lit(1)).alias("reads"), F.count_if(F.size("reasons") > 0).alias("rejects")).withColumn("creates", created.scalar())
+    imported = _with_order(latest_accepted(checked, ORDER_LINES, ORDER), table(spark, tables_dir, "order_target"))
+    before = imported.limit(0) if current is None else current
+    tagged = split_creates_updates(imported, before, ["number", "pos"], op_col="op")
+    tagged.unionByName(before.join(imported, ["number", "pos"], "left_anti").withColumn("op", F.lit("keep"))).write.parquet(f"{output_dir}/imported_lines")
+    lines = spark.read.parquet(f"{output_dir}/imported_lines")
+    lines.drop("op").write.parquet(f"{output_dir}/order_lines")
+    written = lines.agg(F.count_if(F.col("op") == "create").alias("count_creates"), F.count_if(F.col("op") == "update").alias("count_updates"))
+    read = checked.agg(F.count(F.lit(1)).alias("count_reads"), F.count_if(F.size("reasons") > 0).alias("count_errors"))
+    row = {**read.first().asDict(), **written.first().asDict()}
+    note = {"message": "Order line import", "message_type": "info", **row, "count_writes": row["count_creates"] + row["count_updates"]}
+    entry = spark.createDataFrame([note], "message string, message_type string, " + ", ".join(f"{c} bigint" for c in note if c.startswith("count_")))
+    entry.withColumn("created_on", F.localtimestamp()).write.parquet(f"{output_dir}/step_notes")
+    return spark.read.parquet(f"{output_dir}/step_notes")
 
 
 # Reference SQL (DuckDB dialect) over views named like the tables.

@@ -206,17 +206,19 @@ def read_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_run_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count of the run-duration view, computing every column.
+    """Row count of the run-duration view, computing every column; no row if a value can't be computed.
 
-    Strict arithmetic: a finished run of zero whole seconds makes
-    ``rows_per_second`` a division by zero, the evaluation fails and the
-    result has no row.
+    ``check_run_view_job`` fails with the error instead.
     """
+    return evaluate_view(run_duration_view(spark, tables_dir), on_error="empty")
+
+
+def run_duration_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duration and rows a second of every finished run. Under strict arithmetic, a run of zero whole seconds is a division by zero."""
     finished = step_runs(spark, tables_dir).where(F.col("end_time").isNotNull())
-    view = finished.select(
+    return finished.select(
         "oid", "result_count", whole_seconds_between(F.col("start_time"), F.col("end_time")).alias("duration_seconds"),
     ).withColumn("rows_per_second", F.col("result_count") / F.col("duration_seconds"))
-    return evaluate_view(view, on_error="empty")
 
 
 def incremental_by_query(spark: SparkSession, tables_dir: str, last_mark: str | None = "2026-06-20 00:00:00") -> DataFrame:

@@ -35,9 +35,9 @@ def json_content(content_type: Column) -> Column:
 
 
 def scalar_text(field: str) -> Column:
-    """A record's field as text. Large decimals are written out, where ``t`` has them with an exponent."""
-    text, value = F.col(f"t.`{field}`"), F.col(f"f.`{field}`")
-    return F.when(text.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$") & (J.json_kind(value) == "number"), F.try_variant_get(value, "$", "string")).otherwise(text)
+    """A record's field as text, numbers with the digits that the body has."""
+    text, written = F.col(f"t.`{field}`"), F.get_json_object("written", f"$['{field}']")
+    return F.when(F.col("written").isNotNull() & (J.json_kind(F.col(f"f.`{field}`")) == "number"), written).otherwise(text)
 
 
 def _struct_type(fields: Sequence[str], type_name: str) -> str:
@@ -61,6 +61,7 @@ def payload_records(
 
     - ``rec``: the record as a variant;
     - ``rec_json``: the record as JSON text;
+    - ``written``: the same with numbers as texts, in bodies where Spark would write some in another way, else NULL;
     - ``f``: a struct with one variant per declared field (SQL NULL when the
       key is absent, a variant null when it holds JSON null);
     - ``t``: a struct with one text per declared field (strings unquoted,
@@ -84,16 +85,21 @@ def payload_records(
     if key:
         keyed = F.expr(f"variant_get(_v, '$[\\'{key}\\']')")
         payload = F.coalesce(keyed, F.col("_v"))
-        payload_text = F.when(keyed.isNotNull(), F.get_json_object(body, f"$.{key}")).otherwise(body)
+        inside = keyed.isNotNull()
     else:
-        payload = F.col("_v")
-        payload_text = body
-    df = df.withColumn("_p", payload).withColumn("_pt", payload_text)
+        payload, inside = F.col("_v"), F.lit(False)
+
+    def payload_text(text: Column) -> Column:
+        return F.when(inside, F.get_json_object(text, f"$.{key}")).otherwise(text) if key else text
+
+    quoted = F.when(body.rlike(J.REWRITTEN_NUMBER), payload_text(J.numbers_as_texts(body)))
+    df = df.withColumns({"_p": payload, "_pt": payload_text(body), "_pw": quoted})
     as_array = F.try_variant_get(F.col("_p"), "$", "array<variant>")
-    texts = F.from_json(F.col("_pt"), "array<string>")
+    texts, written = (F.from_json(F.col(c), "array<string>") for c in ("_pt", "_pw"))
     elements = (
-        F.when(as_array.isNotNull(), F.zip_with(as_array, texts, lambda v, t: F.struct(v.alias("v"), t.alias("t"))))
-        .when(J.is_object(F.col("_p")), F.array(F.struct(F.col("_p").alias("v"), F.col("_pt").alias("t"))))
+        F.when(as_array.isNotNull(), F.transform(F.arrays_zip(as_array.alias("v"), texts.alias("t")), lambda e, i: F.struct(
+            e["v"].alias("v"), e["t"].alias("t"), F.get(written, i).alias("w"))))
+        .when(J.is_object(F.col("_p")), F.array(F.struct(F.col("_p").alias("v"), F.col("_pt").alias("t"), F.col("_pw").alias("w"))))
     )
     request_cols = [c for c in requests.columns]
     explode = F.posexplode_outer if outer else F.posexplode
@@ -109,6 +115,7 @@ def payload_records(
             *[F.col(c) for c in request_cols],
             F.col("_e.v").alias("rec"),
             F.col("_e.t").alias("rec_json"),
+            F.col("_e.w").alias("written"),
             F.col("f"),
             F.from_json(F.col("_e.t"), text_struct).alias("t"),
             *([F.col("_readable").alias("readable"), F.col("f").isNotNull().alias("is_record")] if outer else []),

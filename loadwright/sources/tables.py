@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +35,23 @@ def read_table(
     if order_by:
         df = df.orderBy(*order_by)
     return df
+
+
+def publish(rows: DataFrame, folder: str) -> None:
+    """Write a table's next version below its folder, then name it as the current one.
+
+    Readers that use ``read_current`` see either the old version or the whole new one. Old versions stay until someone deletes them.
+    """
+    version = f"version-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{folder}/{version}")
+    named = rows.sparkSession.createDataFrame([(time.time_ns(), version)], "written_at bigint, version string")
+    named.coalesce(1).write.mode("append").parquet(f"{folder}/current")
+
+
+def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The version of a table that was published last, None before the first."""
+    try:
+        newest = spark.read.parquet(f"{folder}/current").orderBy("written_at", ascending=False).first()
+    except AnalysisException:
+        return None
+    return spark.read.parquet(f"{folder}/{newest['version']}")

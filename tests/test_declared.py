@@ -19,9 +19,14 @@ def test_declared_object_rejects_wrong_types_and_keeps_the_last_record(spark):
 
 def test_line_import_job_writes_what_it_counts(spark, sf001, tmp_path):
     counts = order_lines.import_order_lines_job(spark, sf001, f"{tmp_path}/lines").first()
-    assert counts.creates == order_lines.import_order_lines(spark, sf001).count() > 0
-    assert counts.rejects == spark.read.parquet(f"{tmp_path}/lines/rejected_lines").count()
-    assert counts.reads >= counts.creates + counts.rejects
+    assert counts.count_creates == order_lines.import_order_lines(spark, sf001).count() > 0 == counts.count_updates
+    assert counts.count_errors == spark.read.parquet(f"{tmp_path}/lines/rejected_lines").count()
+    assert counts.count_reads >= counts.count_creates + counts.count_errors
+    lines = spark.read.parquet(f"{tmp_path}/lines/order_lines")
+    others = lines.limit(1).withColumn("number", F.lit("only here"))
+    again = order_lines.import_order_lines_job(spark, sf001, f"{tmp_path}/again", lines.limit(100).unionByName(others)).first()
+    assert (again.count_updates, again.count_creates) == (100, counts.count_creates - 100)
+    assert spark.read.parquet(f"{tmp_path}/again/order_lines").count() == lines.count() + 1
 
 
 def test_settled_log_holds_the_new_statuses(spark, sf001, tmp_path):

@@ -5,18 +5,29 @@ from __future__ import annotations
 import json
 import tempfile
 
+import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from loadwright.plans import jobs, order_imports, run_log
+from loadwright.plans.uploads import import_activity_table
+from loadwright.sources.tables import read_current
 
 
 def test_purge_job_writes_remaining_log(spark, sf001):
     out = tempfile.mkdtemp(prefix="purge-")
     deleted = jobs.purge_job(spark, sf001, out, batch=100)
-    remaining = spark.read.parquet(f"{out}/web_requests")
+    remaining = read_current(spark, f"{out}/web_requests")
     total = spark.read.parquet(f"{sf001}/web_requests.parquet").count()
     assert remaining.count() + deleted.count() == total
-    assert deleted.count() <= 100
+    assert 0 < deleted.count() <= 100
+    more = jobs.purge_job(spark, sf001, out)  # goes on from the purged log
+    assert read_current(spark, f"{out}/web_requests").count() + more.count() == total - 100
+
+
+def test_view_errors_reach_the_caller(spark, sf001):
+    with pytest.raises(ArithmeticException):
+        jobs.check_run_view_job(spark, sf001)
 
 
 def test_export_and_statement_files(spark, sf001):
@@ -62,6 +73,9 @@ def test_activity_import_and_gates(spark, sf001):
     assert rows > 0 and problems > 0
     uploads = spark.read.parquet(f"{sf001}/file_uploads.parquet").count()
     assert spark.read.parquet(f"{out}/activities").select("upload_oid").distinct().count() + problems <= uploads
+    activities = spark.read.parquet(f"{out}/activity_table")
+    assert activities.count() == activities.select("activity_id").distinct().count() == import_activity_table(spark, sf001).count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == spark.read.parquet(f"{out}/activities").where("coalesce(activity_id, '') = ''").count()
     with pytest.raises(jobs.FlowStopped):
         jobs.sql_checks_job(spark, sf001, out)
     assert spark.read.parquet(f"{out}/check_messages").count() > 0

@@ -83,3 +83,16 @@ def test_reader_matches_model(spark, generated):
                 except ValueError:
                     pass
             assert a == b, (k, f, a, b)
+
+
+def test_numbers_keep_their_digits(spark):
+    written = ["12.50", "1e3", "-0", "0.00010", "123456789.5", "7", "12.5", "1.0E+2", "12345678901234567890.12", "0.1"]
+    records = [f'{{"Number": {n}, "Status": "a \\" 1.50, 2e5", "Total" :{n}}}' for n in written]
+    bodies = [*records, f'{{"orders": [{",".join(records)}]}}', f'[{" , ".join(records)}]', '{"Number": "10.50", "Date": "01.02.2020"}']
+    df = spark.createDataFrame([(str(i), b, "application/json") for i, b in enumerate(bodies)], "oid string, http_body string, http_content_type string")
+    rows = payload_records(df).collect()
+    got = {(int(r["request_oid"]), r["position"]): (r["Number"], r["Total"], r["Status"]) for r in rows}
+    want = {(i, 0): n for i, n in enumerate(written)} | {(len(written) + k, i): n for k in (0, 1) for i, n in enumerate(written)}
+    assert got == {k: (n, n, 'a " 1.50, 2e5') for k, n in want.items()} | {(len(written) + 2, 0): ("10.50", None, None)}
+    long = '{"Number": 1.50, "Remark": "' + "x\\\\" * 40_000 + '"}'
+    assert payload_records(df.limit(1).withColumn("http_body", F.lit(long))).first()["Number"] == "1.50"
