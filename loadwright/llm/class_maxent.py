@@ -35,6 +35,7 @@ TEMPLATES = 4
 CHOICES = 2  # a class, then a bucket
 FREQUENT_SHARE = 2**20  # a word is broadcast if it makes up more than one part in so many; there can't be more such words
 ROUNDS = 2
+FAN_IN = 256
 TOKENS_PER_STEP = 1 << 14
 END = np.uint64(0)
 
@@ -113,13 +114,18 @@ def log_chances(weights: np.ndarray, shares: np.ndarray, tokens: Tokens) -> np.n
 
 
 def _added(arrays: DataFrame) -> list[tuple[int, np.ndarray]]:
-    """The sum of all float32 arrays ``sums`` of each ``block``."""
+    """The sum of all float32 arrays ``sums`` of each ``block``, added up in levels: no group gets more than ``FAN_IN`` arrays."""
 
     def add(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(s.as_py(), np.float32).astype(np.float64) for s in table["sums"])
-        return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-    return [(block, np.frombuffer(sums, np.float32)) for block, sums in arrays.groupBy("block").applyInArrow(add, "block bigint, sums binary").collect()]
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int64()), "task": pa.array([key[1].as_py()], pa.int64()), "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    level = arrays.withColumn("task", F.spark_partition_id().cast("long"))
+    while True:
+        grouped = level.withColumn("task", F.floor(F.col("task") / FAN_IN)).groupBy("block", "task")
+        level = saved(grouped.applyInArrow(add, "block bigint, task bigint, sums binary"))
+        if not level.agg(F.max("task")).first()[0]:
+            return [(r["block"], np.frombuffer(r["sums"], np.float32)) for r in level.collect()]
 
 
 def _form_classes(texts: DataFrame) -> np.ndarray:

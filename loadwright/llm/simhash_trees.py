@@ -1,19 +1,17 @@
 """Near-duplicate documents by SimHash, found with vantage-point trees.
 
-A tree splits fingerprints by their Hamming distance to a vantage point. Two fingerprints within r bits of each
-other have distances to it that differ by at most r, so a search passes by a side farther away than that, and a
-fingerprint close to a boundary also visits the shard behind it.
+Of two fingerprints at most 3 bits apart, one of the four quarters is equal. So each fingerprint is sent to four places, one for each
+quarter's value, however many there are; a value that very many share is divided again by the other 48 bits.
 
-Distances between unrelated fingerprints crowd around half the bits, where a radius of 3 touches most boundaries.
-So there is one tree for each half of the bits: of two fingerprints at most 3 bits apart, one half differs in at most 1 bit.
-Searching both trees at radius 1 finds every pair; whole fingerprints decide.
+Within a value, trees find the pairs. A tree splits fingerprints by their Hamming distance to a vantage point. Two
+fingerprints within r bits of each other have distances to it that differ by at most r, so a search passes by a side farther away
+than that, and a fingerprint close to a boundary is also compared with the side behind it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +23,9 @@ from loadwright.llm import textwords as tw
 from loadwright.llm.components import components
 from loadwright.llm.tables import map_batches, saved
 
-HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32))
-WHOLE = np.uint64(2**64 - 1)
 SEED = 42
-SHARD_SIZE = 20_000  # fingerprints at home in a shard, about
-SAMPLE_SIZE = 8_192  # fingerprints from which the upper levels of the trees are built, at most
+SHARD_SIZE = 100_000  # fingerprints that a task searches at once, about
+VALUE_SIZE = 1 << 20  # fingerprints with one value of a quarter that are searched together, at most
 LEAF_SIZE = 128
 
 
@@ -55,22 +51,15 @@ def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-class Node(NamedTuple):
-    vantage: np.uint64
-    radius: int
-    inner: Node | int  # an int is a shard's number
-    outer: Node | int
+def _distance(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    return np.bitwise_count(a ^ b).astype(np.int64)
 
 
-def _distance(a: np.ndarray, b: np.ndarray | np.uint64, mask: np.uint64) -> np.ndarray:
-    return np.bitwise_count((a ^ b) & mask)
-
-
-def _split(points: np.ndarray, mask: np.uint64) -> tuple[np.uint64, int] | None:
+def _split(points: np.ndarray) -> tuple[np.uint64, int] | None:
     """A vantage point and radius with points on either side: of a few points, the one that sets them farthest apart."""
     best = None
     for vantage in points[:: max(1, len(points) // 8)][:8]:
-        distance = _distance(points, vantage, mask)
+        distance = _distance(points, vantage)
         radius = int(np.median(distance))
         radius = radius if (distance > radius).any() else radius - 1
         if radius >= 0 and (distance > radius).any():
@@ -79,42 +68,15 @@ def _split(points: np.ndarray, mask: np.uint64) -> tuple[np.uint64, int] | None:
     return best and best[1:]
 
 
-def _grow(points: np.ndarray, mask: np.uint64, depth: int, shards: Iterator[int]) -> Node | int:
-    found = _split(points, mask) if depth and len(points) > 1 else None
-    if found is None:
-        return next(shards)
-    inside = _distance(points, found[0], mask) <= found[1]
-    return Node(*found, _grow(points[inside], mask, depth - 1, shards), _grow(points[~inside], mask, depth - 1, shards))
-
-
-def _shards(node: Node | int) -> list[int]:
-    return [node] if isinstance(node, int) else _shards(node.inner) + _shards(node.outer)
-
-
-def _visits(node: Node | int, points: np.ndarray, home: np.ndarray, mask: np.uint64, reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per shard, the points that live there or come within ``reach`` of it, and which of them live there."""
-    if isinstance(node, int):
-        yield node, points, home
-        return
-    distance = _distance(points, node.vantage, mask).astype(np.int64)
-    inside = distance <= node.radius
-    for side, at_home, near in ((node.inner, inside, distance - reach <= node.radius), (node.outer, ~inside, distance + reach > node.radius)):
-        if near.any():
-            yield from _visits(side, points[near], (home & at_home)[near], mask, reach)
-
-
-def _links(members: np.ndarray, visitors: np.ndarray, mask: np.uint64, reach: int, bits: int) -> Iterator[np.ndarray]:
+def _links(members: np.ndarray, visitors: np.ndarray, bits: int) -> Iterator[np.ndarray]:
     """Pairs (fingerprint, a smaller or equal one linked to it) that join all that is linked; members are visitors too."""
-    found = _split(members, mask) if len(members) > LEAF_SIZE else None
-    if found is None and len(members) > LEAF_SIZE and mask != WHOLE:  # equal in this half: go on with all bits
-        mask, reach = WHOLE, bits
-        found = _split(members, mask)
+    found = _split(members) if len(members) > LEAF_SIZE else None
     if found is not None:
-        own, other = (_distance(x, found[0], mask).astype(np.int64) for x in (members, visitors))
-        yield from _links(members[own <= found[1]], visitors[other - reach <= found[1]], mask, reach, bits)
-        yield from _links(members[own > found[1]], visitors[other + reach > found[1]], mask, reach, bits)
+        own, other = (_distance(x, found[0]) for x in (members, visitors))
+        yield from _links(members[own <= found[1]], visitors[other - bits <= found[1]], bits)
+        yield from _links(members[own > found[1]], visitors[other + bits > found[1]], bits)
         return
-    close = _distance(members[:, None], visitors[None, :], WHOLE) <= bits
+    close = np.bitwise_count(members[:, None] ^ visitors[None, :]) <= bits
     if np.count_nonzero(close) == len(members):
         return  # each only finds itself
     rows, columns = np.nonzero(close)
@@ -130,29 +92,45 @@ def _links(members: np.ndarray, visitors: np.ndarray, mask: np.uint64, reach: in
     yield np.stack([visitors[moved], roots[moved]])
 
 
+def _pieces(points: np.ndarray, size: int, pieces: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each piece of ``size`` bits: the piece's number with its value, and the bits that are left without it."""
+    ones = np.uint64((1 << size) - 1)
+    for i in range(pieces):
+        low, high = np.uint64(i * size), np.uint64((i + 1) * size)
+        above = points >> high if high < 64 else np.zeros_like(points)
+        yield (points >> low & ones) | np.uint64(i << size), above << low | points & np.uint64((1 << int(low)) - 1)
+
+
 def link_fingerprints(prints: DataFrame, bits: int = 3) -> DataFrame:
     """(``node``, ``root``) for distinct 64-bit ``fingerprint`` longs linked, directly or in steps, at ``bits`` bits or fewer."""
-    total = prints.count()
-    sample = np.array([r[0] for r in prints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_SIZE).collect()], np.int64).view(np.uint64)
-    depth = max(0, math.ceil(math.log2(max(1, total) / SHARD_SIZE)))
-    numbers, reach = iter(range(1 << 62)), bits // 2
-    trees = [(_grow(sample, mask, depth, numbers), mask) for mask in HALVES]
-    halves = {shard: mask for tree, mask in trees for shard in _shards(tree)}
+    shards = max(1, math.ceil(4 * prints.count() / SHARD_SIZE))
+    quarter = F.explode(F.array(*[F.shiftrightunsigned("fingerprint", 16 * i).bitwiseAND(F.lit(0xFFFF)) + (i << 16) for i in range(4)]))
+    crowded = prints.select(quarter.alias("value")).groupBy("value").count().where(F.col("count") > VALUE_SIZE)
+    large = np.sort(np.array([r[0] for r in crowded.collect()], np.uint64))  # there are 262,144 values at most
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         points = batch["fingerprint"].to_numpy(zero_copy_only=False).view(np.uint64)
-        for tree, mask in trees:
-            for shard, near, home in _visits(tree, points, np.ones(len(points), bool), mask, reach):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), shard)), pa.array(near.view(np.int64)), pa.array(home)], ["shard", "fingerprint", "home"])
-
-    def search(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        points = table["fingerprint"].to_numpy().view(np.uint64)
-        found = list(_links(points[table["home"].to_numpy()], points, halves[key[0].as_py()], reach, bits))
-        pairs = np.concatenate([np.empty((2, 0), np.uint64), *found], axis=1).view(np.int64)
+        for value, rest in _pieces(points, 16, 4):
+            again = tw.is_in(value, large)
+            sent = [(value[~again], points[~again])]
+            sent += [(value[again] | (piece + np.uint64(1)) << np.uint64(18), points[again]) for piece, _ in _pieces(rest[again], 12, 4)]
+            for values, own in sent:
+                shard = (tw.mix(values) % np.uint64(shards)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(values.view(np.int64)), pa.array(own.view(np.int64))], ["shard", "value", "fingerprint"])
+
+    def search(table: pa.Table) -> pa.Table:
+        values, points = table["value"].to_numpy(), table["fingerprint"].to_numpy().view(np.uint64)
+        order = np.argsort(values, kind="stable")
+        firsts = np.append(np.flatnonzero(np.diff(values[order], prepend=-1)), len(order))
+        found = [np.empty((2, 0), np.uint64)]
+        for i in np.flatnonzero(np.diff(firsts) > 1).tolist():
+            own = points[order[firsts[i] : firsts[i + 1]]]
+            found += _links(own, own, bits)
+        pairs = np.concatenate(found, axis=1).view(np.int64)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
-    shards = map_batches(prints, send, "shard bigint, fingerprint bigint, home boolean")
-    return components(shards.groupBy("shard").applyInArrow(search, "a bigint, b bigint"))
+    dealt = map_batches(prints, send, "shard bigint, value bigint, fingerprint bigint")
+    return components(dealt.groupBy("shard").applyInArrow(search, "a bigint, b bigint"))
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, bits: int = 3) -> DataFrame:

@@ -79,17 +79,24 @@ def test_near_duplicates(documents):
         hashes = [xxhash.xxh64_intdigest(x, 42) for x in runs]
         texts[r["doc_id"]].add(f"{sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes)):016x}")
     assert len(got) == documents.count() and all(r["fingerprint"] in texts[r["doc_id"]] for r in got)
+    for r in got:  # the least id reachable over links
+        reached, new = set(), {r["fingerprint"]}
+        while new:
+            reached |= new
+            new = {x["fingerprint"] for x in got if any((int(x["fingerprint"], 16) ^ int(y, 16)).bit_count() <= 3 for y in new)} - reached
+        assert r["component_id"] == min((x["doc_id"] for x in got if x["fingerprint"] in reached and x["doc_id"] is not None), default=None)
     one = simhash_trees.one_of_each_group(documents)
     assert one.count() == len({r["group"] for r in got}) and one.columns == documents.columns
 
 
-def test_links_are_those_of_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("value_size", [3, 1 << 20])
+def test_links_are_those_of_brute_force(spark, monkeypatch, value_size):
     rng = np.random.default_rng(1)
-    monkeypatch.setattr(simhash_trees, "SHARD_SIZE", 100)
-    monkeypatch.setattr(simhash_trees, "LEAF_SIZE", 8)
+    monkeypatch.setattr(simhash_trees, "SHARD_SIZE", 1000)
+    monkeypatch.setattr(simhash_trees, "VALUE_SIZE", value_size)  # values that more fingerprints share are divided again
     base = rng.integers(0, 2**63, 400, dtype=np.uint64)
     near = base[:200] ^ (np.uint64(1) << rng.integers(0, 64, 200, dtype=np.uint64)) ^ (np.uint64(1) << rng.integers(0, 64, 200, dtype=np.uint64))
-    prints = np.unique(np.concatenate([base, near, near[:100] ^ np.uint64(7), np.arange(64, dtype=np.uint64)]))
+    prints = np.unique(np.concatenate([base, near, near[:100] ^ np.uint64(7), np.arange(700, dtype=np.uint64) * np.uint64(0x10101000000)]))
     root = {int(p): int(p) for p in prints.view(np.int64)}
 
     def find(x: int) -> int:

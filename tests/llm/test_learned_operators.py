@@ -6,6 +6,7 @@ import collections
 import math
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ def test_language_model_beats_unigrams_on_unseen_texts(spark, folder):
     assert sum(r["score"] for r in rows) / tokens > sum(r["base_score"] for r in rows) / tokens + 0.3
 
 
+def test_arrays_are_added_in_levels(spark, monkeypatch):
+    monkeypatch.setattr(class_maxent, "FAN_IN", 3)
+    rows = spark.range(0, 40, numPartitions=20).selectExpr("id % 2 as block", "cast(id as float) as x")
+    arrays = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"block": b["block"], "sums": [np.float32([x, 1]).tobytes() for x in b["x"].to_pylist()]}) for b in batches), "block bigint, sums binary")
+    assert {b: s.tolist() for b, s in class_maxent._added(arrays)} == {0: [380, 20], 1: [400, 20]}
+
+
 def test_language_model_counts(spark):
     texts = [(1, "A b a", 1), (2, "c", 1), (3, "a z", 0), *ODD]
     docs = spark.createDataFrame(texts, "doc_id long, text string, n_tokens int")
