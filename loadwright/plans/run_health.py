@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.values import ts
 from loadwright.operators.declared import ColumnRule, column_violations
+from loadwright.operators.incremental import missed_by_daily_loads
 from loadwright.sources.tables import table
 
 CLOCK = "2026-07-01 00:00:00"
@@ -105,6 +106,16 @@ def validate_log_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.unionByName(notes.distinct())
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str, first: str = "2026-01-02", last: str = "2026-07-01") -> DataFrame:
+    """Log rows that daily incremental loads never read because they arrived late, and the offset that would have caught them."""
+    names = ("step_runs", "web_requests")
+    rows = [table(spark, tables_dir, n).select(F.lit(n).alias("table_name"), "oid", "modified_on").distinct() for n in names]
+    arrived = rows[0].unionByName(rows[1]).join(table(spark, tables_dir, "arrivals"), ["table_name", "oid"])
+    missed = missed_by_daily_loads(arrived, "modified_on", "landed_at", first, last)
+    return missed.select("table_name", "oid", "modified_on", "landed_at", "missed_by", "offset_minutes")
+
+
+
 # Reference SQL (DuckDB dialect) over views named like the tables.
 STEP_INCIDENTS_SQL = """
 WITH r AS (
@@ -153,3 +164,15 @@ VALIDATE_LOG_SCHEMA_SQL = " UNION ALL ".join(
     + [f"SELECT DISTINCT 'step_notes', oid, '{c}', 'maxLength' FROM step_notes WHERE length({c}) > {n}"
        for c, n in (("message", 400), ("message_code", 10), ("message_type", 20))]
 )
+
+LATE_ARRIVALS_SQL = """
+WITH r AS (
+  SELECT 'step_runs' AS table_name, oid, modified_on FROM step_runs UNION SELECT 'web_requests', oid, modified_on FROM web_requests),
+a AS (SELECT r.*, landed_at FROM r JOIN arrivals a ON a.oid = r.oid AND a.table_name = r.table_name),
+loads AS (SELECT CAST(d AS TIMESTAMP) AS due, CAST(d AS TIMESTAMP) - INTERVAL 1 DAY AS mark FROM range(DATE '2026-01-02', DATE '2026-07-02', INTERVAL 1 DAY) t(d)),
+first AS (SELECT a.oid, a.table_name, min(due) AS due FROM a JOIN loads ON due > landed_at GROUP BY ALL)
+SELECT a.table_name, a.oid, modified_on, landed_at, CAST(f.due AS DATE) AS missed_by,
+  CAST(ceil(epoch_us(f.due - INTERVAL 1 DAY - modified_on) / 60000000) AS BIGINT) AS offset_minutes
+FROM a JOIN first f ON f.oid = a.oid AND f.table_name = a.table_name
+WHERE NOT EXISTS (SELECT 1 FROM loads l WHERE landed_at < l.due AND (l.due = TIMESTAMP '2026-01-02' OR modified_on >= l.mark))
+"""

@@ -95,6 +95,7 @@ CASES.update({
     "step_incidents": (run_health.step_incidents, run_health.STEP_INCIDENTS_SQL),
     "steps_behind_source": (run_health.steps_behind_source, run_health.STEPS_BEHIND_SOURCE_SQL),
     "settle_stuck_requests": (run_health.settle_stuck_requests, run_health.SETTLE_STUCK_REQUESTS_SQL),
+    "late_arrivals": (run_health.late_arrivals, run_health.LATE_ARRIVALS_SQL),
     "validate_log_schema": (run_health.validate_log_schema, run_health.VALIDATE_LOG_SCHEMA_SQL),
     "best_version": (catalog.best_version, catalog.BEST_VERSION_SQL),
     "lineage_closure": (catalog.lineage_closure, catalog.LINEAGE_CLOSURE_SQL),
