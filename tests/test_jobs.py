@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
-from loadwright.plans import jobs, order_imports, run_log
+from loadwright.plans import jobs, order_imports, order_undo, run_log
 from loadwright.plans.uploads import import_activity_table
 from loadwright.sources.tables import read_current
 
@@ -116,3 +116,12 @@ def test_import_log_counters_and_rewound_marks_are_stored(spark, sf001):
     before = spark.read.parquet(f"{sf001}/step_runs.parquet").agg(F.sum("invalidated_flag")).first()[0]
     report = run_log.rewind_marks_after_invalidation(spark, sf001)
     assert changed - before == report.agg(F.sum("invalidated_runs")).first()[0]
+
+
+def test_undone_orders_take_valid_values(spark, sf001, tmp_path):
+    undone = order_undo.undo_imports_job(spark, sf001, f"{tmp_path}/undo")
+    restored = undone.where("request_oid is not null")
+    after = spark.read.parquet(f"{tmp_path}/undo/order_target")
+    assert 0 < restored.count() <= undone.count() < after.count() == spark.read.parquet(f"{sf001}/order_target.parquet").count()
+    columns = ["order_uid", *order_undo.RESTORED]
+    assert restored.select(columns).exceptAll(after.select(columns)).isEmpty()

@@ -6,7 +6,7 @@ import pytest
 
 from loadwright.plans import catalog, notes, order_table, partners, request_log, run_log
 from loadwright.plans import order_imports as OI
-from loadwright.plans import integrity, order_history, order_lines, repeats, run_health, uploads
+from loadwright.plans import integrity, order_history, order_lines, order_undo, repeats, run_health, uploads
 from tests.sqlcompare import compare, duck
 
 CASES = {
@@ -96,6 +96,7 @@ CASES.update({
     "steps_behind_source": (run_health.steps_behind_source, run_health.STEPS_BEHIND_SOURCE_SQL),
     "settle_stuck_requests": (run_health.settle_stuck_requests, run_health.SETTLE_STUCK_REQUESTS_SQL),
     "late_arrivals": (run_health.late_arrivals, run_health.LATE_ARRIVALS_SQL),
+    "undo_invalidated_imports": (order_undo.undo_invalidated_imports, order_undo.UNDO_INVALIDATED_IMPORTS_SQL),
     "validate_log_schema": (run_health.validate_log_schema, run_health.VALIDATE_LOG_SCHEMA_SQL),
     "best_version": (catalog.best_version, catalog.BEST_VERSION_SQL),
     "lineage_closure": (catalog.lineage_closure, catalog.LINEAGE_CLOSURE_SQL),
