@@ -96,9 +96,9 @@ def payload_records(
     df = df.withColumns({"_p": payload, "_pt": payload_text(body), "_pw": quoted})
     as_array = F.try_variant_get(F.col("_p"), "$", "array<variant>")
     texts, written = (F.from_json(F.col(c), "array<string>") for c in ("_pt", "_pw"))
+    written = F.coalesce(written, F.array().cast("array<string>"))  # zipped, as a function over the elements would parse the body for each of them
     elements = (
-        F.when(as_array.isNotNull(), F.transform(F.arrays_zip(as_array.alias("v"), texts.alias("t")), lambda e, i: F.struct(
-            e["v"].alias("v"), e["t"].alias("t"), F.get(written, i).alias("w"))))
+        F.when(as_array.isNotNull(), F.arrays_zip(as_array.alias("v"), texts.alias("t"), written.alias("w")))
         .when(J.is_object(F.col("_p")), F.array(F.struct(F.col("_p").alias("v"), F.col("_pt").alias("t"), F.col("_pw").alias("w"))))
     )
     request_cols = [c for c in requests.columns]
