@@ -6,7 +6,7 @@ import pytest
 
 from loadwright.plans import catalog, notes, order_table, partners, request_log, run_log
 from loadwright.plans import order_imports as OI
-from loadwright.plans import integrity, order_history, order_lines, order_undo, repeats, run_health, uploads
+from loadwright.plans import integrity, order_history, order_lines, order_undo, payload_schema, repeats, reruns, run_health, uploads
 from tests.sqlcompare import compare, duck
 
 CASES = {
@@ -98,6 +98,8 @@ CASES.update({
     "late_arrivals": (run_health.late_arrivals, run_health.LATE_ARRIVALS_SQL),
     "undo_invalidated_imports": (order_undo.undo_invalidated_imports, order_undo.UNDO_INVALIDATED_IMPORTS_SQL),
     "validate_log_schema": (run_health.validate_log_schema, run_health.VALIDATE_LOG_SCHEMA_SQL),
+    "runs_on_invalidated_data": (reruns.runs_on_invalidated_data, reruns.RUNS_ON_INVALIDATED_DATA_SQL),
+    "infer_payload_schema": (payload_schema.infer_payload_schema, payload_schema.INFER_PAYLOAD_SCHEMA_SQL),
     "best_version": (catalog.best_version, catalog.BEST_VERSION_SQL),
     "lineage_closure": (catalog.lineage_closure, catalog.LINEAGE_CLOSURE_SQL),
     "upload_integrity_check": (uploads.upload_integrity_check, uploads.UPLOAD_INTEGRITY_CHECK_SQL),
