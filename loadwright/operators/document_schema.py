@@ -88,7 +88,8 @@ def infer_schema(documents: DataFrame, text: Column, id_col: str, by: Sequence[s
     Each document is parsed once, where it is read, into one entry per path. Only these entries are shuffled, however long the document
     is, and a large group is added up before it is brought together.
     """
-    profiles = documents.select(id_col, *by, F.pandas_udf(_profiles, PROFILE)(text).alias("profile")).where("profile is not null").distinct()
+    profile = F.pandas_udf(_profiles, PROFILE).asNondeterministic()  # else the filter below would parse every document a second time
+    profiles = documents.select(id_col, *by, profile(text).alias("profile")).where("profile is not null").distinct()
     paths = profiles.select(*by, F.inline("profile")).groupBy(*by, "parent", "path").agg(
         *[F.sum(c).alias(c) for c in ("occurrences", "holders", "objects")], F.bit_or("types").alias("types"), F.max("max_length").alias("max_length"))
     parents = paths.groupBy(*[F.col(c).alias(f"_{c}") for c in by], F.col("path").alias("_path")).agg(F.sum("objects").alias("_objects"))
