@@ -13,7 +13,8 @@ def merge_price_list(prices: DataFrame, new_list: DataFrame) -> DataFrame:
     Both have ``material``, ``valid_from``, ``valid_to`` (outside the period) and ``price``. Where several new periods
     touch one of the table, the latest counts, then the highest price.
     """
-    return merge_where(new_list, prices, "s.material = t.material", ["price"], prefer=["valid_from", "price"], period=Period("valid_from", "valid_to"))
+    return merge_where(
+        new_list, prices, "s.material = t.material", ["price"], prefer=["valid_from", "price"], period=Period("valid_from", "valid_to"), equal=["material"])
 
 
 def write_price_list(prices: DataFrame, new_list: DataFrame, path: str) -> DataFrame:

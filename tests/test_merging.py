@@ -7,7 +7,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadwright.operators import merging
 from loadwright.operators.merging import Period, merge_where
 
 FOREVER = dt.date(9999, 12, 31)
@@ -51,3 +53,16 @@ def test_any_condition(spark):
         merge_where(source.unionAll(source.selectExpr("low", "high + 1", "name")), target, "t.level between s.low and s.high", ["name"]).collect()
     with pytest.raises(ValueError, match="missing"):
         merge_where(source, target, "true", ["price"])
+
+
+@pytest.mark.parametrize("group_rows", [0, 40, 1000])
+def test_periods_of_equal_keys_whether_crowded_or_not(spark, monkeypatch, group_rows):
+    """Rows compared within their key, in cells, or partly both give the pairs that the condition alone gives."""
+    monkeypatch.setattr(merging, "GROUP_ROWS", group_rows)
+    old, new = [
+        spark.createDataFrame(made_up_periods(seed, 150), "k int, a date, b date, price double").withColumn("k", F.expr("if(price < 10, 3, k)"))
+        for seed in (3, 4)]
+    period = Period("a", "b")
+    want = merge_where(new, old, "s.k = t.k", ["price"], prefer=["a", "price"], period=period)
+    got = merge_where(new, old, "true", ["price"], prefer=["a", "price"], period=period, equal=["k"])
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
