@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 TYPES = ("array", "boolean", "integer", "null", "number", "object", "string")
 _BIT = {name: 1 << i for i, name in enumerate(TYPES)}
 _INTEGER, _NUMBER = object(), object()  # stand for numbers, whose values don't matter here
+HANDED_ON_DOCUMENTS = 100  # profiles that a task gathers before it hands them on, which bounds its memory
 PROFILE = "array<struct<parent:string,path:string,occurrences:bigint,holders:bigint,objects:bigint,types:int,max_length:int>>"
 
 
@@ -75,7 +76,8 @@ def document_profile(text: str | None) -> list[dict] | None:
 
 def _profiles(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in texts:
-        yield pd.Series([document_profile(text) for text in batch], dtype=object)
+        for start in range(0, len(batch), HANDED_ON_DOCUMENTS):
+            yield pd.Series([document_profile(text) for text in batch[start : start + HANDED_ON_DOCUMENTS]], dtype=object)
 
 
 def infer_schema(documents: DataFrame, text: Column, id_col: str, by: Sequence[str]) -> DataFrame:

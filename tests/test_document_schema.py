@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from loadwright.operators.document_schema import infer_schema
+from loadwright.operators.document_schema import _profiles, infer_schema
 
 
 def schema_of(spark, rows):
@@ -51,3 +52,9 @@ def test_repeated_names_dotted_names_and_invalid_texts(spark):
 
 def test_no_documents(spark):
     assert schema_of(spark, []) == {}
+
+
+def test_profiles_are_handed_on_a_few_at_a_time():
+    handed_on = list(_profiles(iter([pd.Series(["{}"] * 250), pd.Series(["[]", None])])))
+    assert [len(part) for part in handed_on] == [100, 100, 50, 2]
+    assert handed_on[-1][0][0]["path"] == "$" and handed_on[-1][1] is None
