@@ -163,6 +163,7 @@ def write_ids(
                     writer.add(own)
             table = pa.table({"id": pa.chunked_array(ids), "length": pa.array(lengths, pa.int64())})
             writer.close(table)
+        encoder(tokenizer).end_task()
         yield pa.RecordBatch.from_pydict({"part": [part], "file": [name], "documents": [len(lengths)], "ids": [sum(lengths)]})
 
     files, path = _open(folder)

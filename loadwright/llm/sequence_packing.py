@@ -50,7 +50,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, doc_id: str = "doc_id",
             yield flush()
 
     source = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    return map_batches(source, run, f"`{doc_id}` {kind}, piece int, start bigint, length bigint, ids binary")
+    return map_batches(source, run, f"`{doc_id}` {kind}, piece int, start bigint, length bigint, ids binary", lambda: encoder(tokenizer).end_task())
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:

@@ -36,12 +36,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply a function from one Arrow batch to several over all partitions."""
+def map_batches(
+    df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str, at_end: Callable[[], None] | None = None,
+) -> DataFrame:
+    """Apply a function from one Arrow batch to several over all partitions, and call ``at_end`` after each partition with rows."""
 
     def run(batches):
+        worked = False
         for batch in batches:
             if batch.num_rows:
+                worked = True
                 yield from function(batch)
+        if worked and at_end is not None:
+            at_end()
 
     return df.mapInArrow(run, schema)

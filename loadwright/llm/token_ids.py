@@ -13,6 +13,7 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 CACHED_WORDS = 600_000
+KEPT_WORDS = 100_000  # a larger cache is dropped when its task ends, as the worker may go on to other work
 #: How the tokenizer cuts a word, as its file states it.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Latin words need no normalising but lower case; the rest, and words that may hold a special token, take the whole way.
@@ -65,6 +66,12 @@ class WordEncoder:
             known.update(new)
             return b"".join([known[w] for w in words])
 
+    def end_task(self) -> None:
+        """Give back the memory of a large cache, most of which rare words take."""
+        for cache in (self.words, self.pieces):
+            if len(cache) > KEPT_WORDS:
+                cache.clear()
+
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:

@@ -170,6 +170,17 @@ def test_ids_of_separate_accents():
         assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_large_token_cache_is_dropped_after_a_task(monkeypatch):
+    pytest.importorskip("tokenizers")
+    own = token_ids.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = own.encode(b"one two three")
+    own.end_task()
+    assert len(own.words) == 3
+    monkeypatch.setattr(token_ids, "KEPT_WORDS", 2)
+    own.end_task()
+    assert not own.words and not own.pieces and own.encode(b"one two three") == ids
+
+
 def test_packing_keeps_other_columns(spark):
     rows = spark.createDataFrame([("a", 5), ("b", 3), (None, 4)], "group string, length long")
     assert sorted(r["group"] or "" for r in sequence_packing.pack_pieces(rows, 8).collect()) == ["", "a", "b"]
