@@ -181,6 +181,19 @@ def test_large_token_cache_is_dropped_after_a_task(monkeypatch):
     assert not own.words and not own.pieces and own.encode(b"one two three") == ids
 
 
+def test_token_cache_keeps_each_word_once_and_its_limit(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, own, rng = tokenizers.Tokenizer.from_file(path), token_ids.WordEncoder(path), random.Random(7)
+    own.encode("river, river. Über".encode())
+    assert not own.pieces.keys() & {"river", "über"}
+    monkeypatch.setattr(token_ids, "CACHED_WORDS", 20)
+    for _ in range(300):
+        text = "".join(rng.choices([*"abstABST  .,!-'\"<|>_7½ª×ßÀéñ", "'s", "n't", " <|endoftext|>"], k=60))
+        assert np.frombuffer(own.encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, ascii(text)
+        assert len(own.words) <= 20 and len(own.pieces) <= 20
+
+
 def test_packing_keeps_other_columns(spark):
     rows = spark.createDataFrame([("a", 5), ("b", 3), (None, 4)], "group string, length long")
     assert sorted(r["group"] or "" for r in sequence_packing.pack_pieces(rows, 8).collect()) == ["", "a", "b"]
